@@ -390,6 +390,17 @@ def run_ingest_plan_attributes(spark: SparkSession, base_dir: str, store: str |
     return _run_ingest_one(spark, base_dir, "PlanAttributes", store)
 
 
+def run_publish_feed_topics(spark: SparkSession, base_dir: str, log: str | None = None) -> DataFrame:
+    """Publish every distinct data line to its file's topic in a message log, with each
+    file's header kept beside its load; returns the published messages."""
+    from ledgerlake.sources.message_log import publish_to_log
+
+    log = log or work_folder(spark, "topics", fresh=True)
+    feed = _feed(spark, base_dir)
+    published = publish_to_log(spark, publishable_messages(feed), file_layouts(feed), log)
+    return published.select("topic", *LINE_KEY, "value")
+
+
 def run_ingest_all_feeds(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Load every file of every load; report accepted and rejected lines per dataset."""
     store = store or work_folder(spark, "ingest_all", fresh=True)

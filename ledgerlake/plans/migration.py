@@ -215,10 +215,10 @@ SELECT SSN, FIRST_NAME, MIDDLE_NAME, LAST_NAME, CREDIT_CARD_NO, CUST_STREET, CUS
        CUST_COUNTRY, CUST_ZIP, CUST_PHONE, CUST_EMAIL, LAST_UPDATED FROM (
   SELECT SSN,
          list_aggr(list_transform(string_split(FIRST_NAME, ' '),
-             w -> upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS FIRST_NAME,
+             lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS FIRST_NAME,
          lower(MIDDLE_NAME) AS MIDDLE_NAME,
          list_aggr(list_transform(string_split(LAST_NAME, ' '),
-             w -> upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS LAST_NAME,
+             lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS LAST_NAME,
          CREDIT_CARD_NO, APT_NO || ' ' || STREET_NAME AS CUST_STREET, CUST_CITY, CUST_STATE,
          CUST_COUNTRY, CUST_ZIP, substring(CUST_PHONE, 1, 3) || '-' || substring(CUST_PHONE, 4, 4) AS CUST_PHONE,
          CUST_EMAIL, LAST_UPDATED,
