@@ -189,6 +189,29 @@ def feed_file_layouts(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+FEED_LAYOUTS_CTE = """
+WITH h AS (SELECT load_id, file_name, decode(any_value(value)) AS raw FROM feed_lines
+           WHERE line_no = 0 GROUP BY load_id, file_name),
+t AS (SELECT load_id, file_name,
+             CASE WHEN starts_with(raw, chr(65279)) THEN substr(raw, 2) ELSE raw END AS header FROM h),
+l AS (SELECT load_id, file_name, split_part(file_name, '.', 1) AS topic,
+             CASE WHEN contains(header, ',') THEN ',' ELSE chr(9) END AS delimiter, header FROM t)
+"""
+
+FEED_FILE_LAYOUTS_SQL = FEED_LAYOUTS_CTE + """
+, d AS (SELECT load_id, file_name, count(DISTINCT line_no) AS n FROM feed_lines WHERE line_no > 0
+        GROUP BY load_id, file_name)
+SELECT l.load_id, l.file_name, split_part(l.topic, '_', 1) AS dataset, l.topic, l.delimiter,
+       string_split(l.header, l.delimiter) AS columns, coalesce(d.n, 0) AS data_lines
+FROM l LEFT JOIN d ON d.load_id = l.load_id AND d.file_name = l.file_name
+"""
+
+FEED_HEADER_DRIFT_SQL = FEED_LAYOUTS_CTE + """
+SELECT split_part(topic, '_', 1) AS dataset, string_split(header, delimiter) AS columns, count(*) AS files
+FROM l GROUP BY 1, 2
+"""
+
+
 def feed_header_drift(feed_lines: DataFrame) -> DataFrame:
     """Per dataset, each distinct ordered column list and how many files carry it."""
     return file_layouts(feed_lines).groupBy("dataset", "columns").agg(F.count(F.lit(1)).alias("files"))

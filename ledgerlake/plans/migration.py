@@ -108,6 +108,19 @@ def clean_customer(df: DataFrame) -> DataFrame:
     return df.select(*clean_customer_columns())
 
 
+CLEAN_CUSTOMER_SQL = """
+SELECT SSN,
+       list_aggr(list_transform(string_split(FIRST_NAME, ' '), lambda w: upper(w[1]) || lower(w[2:])),
+                 'string_agg', ' ') AS FIRST_NAME,
+       lower(MIDDLE_NAME) AS MIDDLE_NAME,
+       list_aggr(list_transform(string_split(LAST_NAME, ' '), lambda w: upper(w[1]) || lower(w[2:])),
+                 'string_agg', ' ') AS LAST_NAME,
+       CREDIT_CARD_NO, APT_NO || ' ' || STREET_NAME AS CUST_STREET, CUST_CITY, CUST_STATE, CUST_COUNTRY, CUST_ZIP,
+       substring(CUST_PHONE, 1, 3) || '-' || substring(CUST_PHONE, 4, 4) AS CUST_PHONE, CUST_EMAIL, LAST_UPDATED
+FROM cdw_sapp_customer
+"""
+
+
 TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
     BRANCH: clean_branch,
     CREDITCARD: clean_card_txn,
@@ -276,6 +289,22 @@ def customer_version_history(customers: DataFrame) -> DataFrame:
     )
 
 
+CUSTOMER_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT * FROM cdw_sapp_customer WHERE SSN IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY SSN, LAST_UPDATED) = 1),
+h AS (SELECT *, lead(LAST_UPDATED) OVER (PARTITION BY SSN ORDER BY LAST_UPDATED) AS VALID_TO FROM v)
+SELECT SSN, LAST_UPDATED AS VALID_FROM, VALID_TO, VALID_TO IS NULL AS IS_CURRENT,
+       list_aggr(list_transform(string_split(FIRST_NAME, ' '), lambda w: upper(w[1]) || lower(w[2:])),
+                 'string_agg', ' ') AS FIRST_NAME,
+       lower(MIDDLE_NAME) AS MIDDLE_NAME,
+       list_aggr(list_transform(string_split(LAST_NAME, ' '), lambda w: upper(w[1]) || lower(w[2:])),
+                 'string_agg', ' ') AS LAST_NAME,
+       CREDIT_CARD_NO, APT_NO || ' ' || STREET_NAME AS CUST_STREET, CUST_CITY, CUST_STATE, CUST_ZIP,
+       substring(CUST_PHONE, 1, 3) || '-' || substring(CUST_PHONE, 4, 4) AS CUST_PHONE, CUST_EMAIL
+FROM h
+"""
+
+
 def write_history(history: DataFrame, path: str) -> None:
     """Replace the history table at ``path``; the same input always writes the same table."""
     history.write.mode("overwrite").parquet(path)
