@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.functions import delimited as dl
 from ledgerlake.session import work_folder
-from ledgerlake.sources.collections import collection_exists, read_collection, write_collection
+from ledgerlake.sources.collections import collection_exists, read_collection, run_concurrently, write_collection
 from ledgerlake.sources.tables import FEED_LINES, read_table
 
 FEED_SCHEMA = "load_id string, file_name string, line_no bigint, value binary, fetched_at timestamp"
@@ -301,26 +301,39 @@ def ingest(
 
     Writes, replacing the partitions of the loads present: each dataset's accepted rows to
     the collection named after it, rejected lines with their reason to ``_rejects``, and
-    every file's layout to ``_layouts``. The parsed lines are checkpointed once (cutting
-    the lineage in the shared checkpoint folder) so each write reads them instead of
-    re-parsing. A file belongs to a dataset by the part of its name before the first '.'
-    and '_', or, with ``by_prefix``, when its name starts with the dataset name.
-
-    Returns the checkpointed parsed lines and the written collections, read back.
+    every file's layout to ``_layouts``. The parsed lines are persisted (memory, spilling
+    to disk) so the writes, submitted as concurrent jobs, read them instead of re-parsing;
+    a lost executor's share is recomputed from the short scan-and-parse lineage. A file
+    belongs to a dataset by the part of its name before the first '.' and '_', or, with
+    ``by_prefix``, when its name starts with the dataset name.
+
+    Returns the per-dataset accepted and rejected counts (one row per dataset present) and
+    the written collections, read back.
     """
-    from ledgerlake.session import checkpoint_root
+    from pyspark import StorageLevel
 
-    checkpoint_root(spark)
     layouts, parsed = parse_feed(feed_lines)
-    write_layouts(layouts, store)
-    parsed = parsed.checkpoint(eager=True)
-    write_collection(rejected_lines(parsed), store, REJECTS, partition_by=("dataset", "load_id"))
-    collections = {}
-    for dataset in datasets or list(DATASET_COLUMNS):
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed.count()  # fill the cache once, before the concurrent writes read it
+    wanted = datasets or list(DATASET_COLUMNS)
+
+    def dataset_writer(dataset: str):
         member = F.col("file_name").startswith(dataset) if by_prefix else F.col("dataset") == dataset
-        write_collection(accepted_rows(parsed.where(member), dataset), store, dataset)
-        collections[dataset] = read_dataset(spark, store, dataset)
-    return parsed, collections
+        return lambda: write_collection(accepted_rows(parsed.where(member), dataset), store, dataset)
+
+    try:
+        run_concurrently(
+            [
+                lambda: write_layouts(layouts, store),
+                lambda: write_collection(rejected_lines(parsed), store, REJECTS, partition_by=("dataset", "load_id")),
+                *[dataset_writer(d) for d in wanted],
+            ]
+        )
+        counts = ingest_summary(parsed).collect()
+    finally:
+        parsed.unpersist()
+    summary = spark.createDataFrame(counts, "dataset string, accepted bigint, rejected bigint")
+    return summary, {d: read_dataset(spark, store, d) for d in wanted}
 
 
 def read_dataset(spark: SparkSession, store: str, dataset: str) -> DataFrame:
@@ -427,5 +440,5 @@ def run_publish_feed_topics(spark: SparkSession, base_dir: str, log: str | None
 def run_ingest_all_feeds(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Load every file of every load; report accepted and rejected lines per dataset."""
     store = store or work_folder(spark, "ingest_all", fresh=True)
-    parsed, _ = ingest(spark, _feed(spark, base_dir), store)
-    return ingest_summary(parsed)
+    summary, _ = ingest(spark, _feed(spark, base_dir), store)
+    return summary

@@ -13,6 +13,8 @@ deployment with a document database swaps these two functions for its connector.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,3 +73,20 @@ def read_collection(spark: SparkSession, store: str, name: str, schema: StructTy
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 16) -> list[object]:
+    """Run independent Spark actions (writes) as concurrent jobs of one session.
+
+    Small writes are dominated by per-job latency; submitted together they share the
+    executors. Every task runs to the end; the first failure is then raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+    return [f.result() for f in futures]

@@ -42,7 +42,7 @@ from pyspark.sql.types import (
 from ledgerlake.functions import delimited as dl
 from ledgerlake.plans import feeds
 from ledgerlake.plans.marketplace import is_smoker
-from ledgerlake.sources.collections import collection_exists, write_collection
+from ledgerlake.sources.collections import collection_exists, run_concurrently, write_collection
 from ledgerlake.sources.tables import FEED_LINES, table_path
 
 LINE_KEY = feeds.LINE_KEY
@@ -160,24 +160,29 @@ class FeedBatchProcessor:
         parsed = feeds.parse_data_lines(to_parse.join(all_layouts.select(*FILE_KEY), FILE_KEY, "left_semi"), all_layouts)
         parsed = parsed.persist()
         try:
-            self._write_parsed(parsed, stamp)
+            parsed.count()  # fill the cache once, before the concurrent writes read it
+            run_concurrently(self._write_parsed(parsed, stamp) + [lambda: self._write_arrivals(deliveries, prior_first, stamp)])
         finally:
             parsed.unpersist()
 
-        self._write_arrivals(deliveries, prior_first, stamp)
-
-    def _write_parsed(self, parsed: DataFrame, stamp) -> None:
+    def _write_parsed(self, parsed: DataFrame, stamp) -> list:
+        """Writers for the lines parsed in this batch: collections, rejects, report deltas."""
         store = self.store
         stamped = parsed.withColumn("batch_id", stamp)
-        write_collection(
-            feeds.rejected_lines(parsed).withColumn("batch_id", stamp), store, REJECTS,
-            partition_by=("dataset", "load_id", "batch_id"),
-        )
+        writers = [
+            lambda: write_collection(
+                feeds.rejected_lines(parsed).withColumn("batch_id", stamp), store, REJECTS,
+                partition_by=("dataset", "load_id", "batch_id"),
+            ),
+            lambda: write_collection(
+                feeds.ingest_summary(parsed).withColumn("batch_id", stamp), store, AGG_INGEST, partition_by=("batch_id",)
+            ),
+        ]
         for dataset in feeds.DATASET_COLUMNS:
             rows = feeds.accepted_rows(stamped.where(F.col("dataset") == dataset), dataset).withColumn("batch_id", stamp)
-            write_collection(rows, store, dataset, partition_by=("load_id", "batch_id"))
-        summary = feeds.ingest_summary(parsed).withColumn("batch_id", stamp)
-        write_collection(summary, store, AGG_INGEST, partition_by=("batch_id",))
+            writers.append(
+                lambda rows=rows, dataset=dataset: write_collection(rows, store, dataset, partition_by=("load_id", "batch_id"))
+            )
 
         insurance = feeds.accepted_rows(stamped.where(F.col("file_name").startswith("insurance")), "insurance")
         region_counts = (
@@ -186,7 +191,7 @@ class FeedBatchProcessor:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_smoker()).alias("smokers"))
             .withColumn("batch_id", stamp)
         )
-        write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",))
+        writers.append(lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",)))
 
         benefits = feeds.accepted_rows(
             stamped.where(F.col("file_name").startswith("BenefitsCostSharing")), "BenefitsCostSharing"
@@ -197,7 +202,8 @@ class FeedBatchProcessor:
             .agg(F.count("BenefitName").alias("BenefitName"))
             .withColumn("batch_id", stamp)
         )
-        write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",))
+        writers.append(lambda: write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",)))
+        return writers
 
     def _write_arrivals(self, deliveries: DataFrame, prior_first: DataFrame, stamp) -> None:
         """Per (dataset, hour) deltas of new and repeated deliveries.
