@@ -64,6 +64,16 @@ def decoded(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def encode_line(text: Column) -> Column:
+    """A line's text as UTF-8 bytes, the payload of a message."""
+    return F.encode(text, "UTF-8")
+
+
+def decode_payload(value: Column) -> Column:
+    """A message payload back to text; NULL for bytes that are not UTF-8 (never raises)."""
+    return decoded(value)
+
+
 def strip_bom(text: Column) -> Column:
     """Remove one leading byte-order mark."""
     return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)

@@ -32,3 +32,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lazily read one Parquet table from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+PROJECT_TABLES = (BRANCH, CREDITCARD, CUSTOMER, SERVICE_AREA, BENEFITS, INSURANCE, FEED_LINES)
+
+
+def register_views(spark: SparkSession, base_dir: str, names: tuple[str, ...] = PROJECT_TABLES) -> list[str]:
+    """Name each table as a temporary view so it can be queried with ``spark.sql``."""
+    registered = []
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
