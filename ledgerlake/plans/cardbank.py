@@ -276,6 +276,71 @@ WHERE CUST_STATE IS NOT NULL GROUP BY CUST_STATE
 """
 
 
+def card_spend_by_type_and_state(txn: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer's current state and transaction type: transactions and total value.
+
+    Transactions are pre-aggregated per (SSN, type) before the join, so a customer with a
+    very large share of the transactions reaches the join as a handful of rows; the
+    customer side is one row per SSN. Transactions whose SSN has no customer, or whose
+    customer's current state is NULL, are left out.
+    """
+    per_customer = (
+        txn.withColumn("TRANSACTION_TYPE", transaction_type_column(txn))
+        .where(F.col("CUST_SSN").isNotNull() & F.col("TRANSACTION_TYPE").isNotNull())
+        .groupBy(F.col("CUST_SSN").alias("SSN"), "TRANSACTION_TYPE")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("TRANSACTION_VALUE").alias("v"))
+    )
+    states = current_customer_fields(customers, "CUST_STATE").where(F.col("CUST_STATE").isNotNull())
+    return (
+        per_customer.join(states, "SSN", "inner")
+        .groupBy("CUST_STATE", "TRANSACTION_TYPE")
+        .agg(F.sum("n").alias("transactions"), F.coalesce(F.sum("v"), F.lit(0.0)).alias("total_value"))
+    )
+
+
+CARD_SPEND_BY_TYPE_AND_STATE_SQL = """
+WITH cur AS (SELECT SSN, CUST_STATE FROM cdw_sapp_customer
+             QUALIFY row_number() OVER (PARTITION BY SSN ORDER BY LAST_UPDATED DESC) = 1)
+SELECT cur.CUST_STATE, t.TANSACTION_TYPE AS TRANSACTION_TYPE, count(*) AS transactions,
+       coalesce(sum(t.TRANSACTION_VALUE), 0.0) AS total_value
+FROM cdw_sapp_creditcard t JOIN cur ON cur.SSN = t.CUST_SSN
+WHERE cur.CUST_STATE IS NOT NULL AND t.TANSACTION_TYPE IS NOT NULL
+GROUP BY cur.CUST_STATE, t.TANSACTION_TYPE
+"""
+
+
+def branch_daily_peaks(txn: DataFrame) -> DataFrame:
+    """Per branch, the real calendar day(s) with the greatest total value (ties kept).
+
+    Daily totals (cents, exact) are one row per branch-day; the top day per branch comes
+    from the salted top-k, so a branch with a large share of the rows is not ranked in one
+    task. Transactions without a real date are left out.
+    """
+    day = calendar_date("YEAR", "MONTH", "DAY")
+    daily = (
+        non_null_keys(txn, ["BRANCH_CODE"])
+        .withColumn("txn_date", day)
+        .where(F.col("txn_date").isNotNull())
+        .groupBy("BRANCH_CODE", "txn_date")
+        .agg(F.count(F.lit(1)).alias("transactions"), cents_total().alias("total_value"))
+    )
+    top = top_k_with_ties(daily, ["BRANCH_CODE"], "total_value", 1, "_rank", salt_cols=["txn_date"])
+    return top.select("BRANCH_CODE", "txn_date", "transactions", "total_value")
+
+
+BRANCH_DAILY_PEAKS_SQL = """
+WITH d AS (
+  SELECT BRANCH_CODE, make_date(YEAR, MONTH, DAY) AS txn_date, count(*) AS transactions,
+         coalesce(CAST(round(sum(CAST(TRANSACTION_VALUE AS DECIMAL(38,10))), 2) AS DOUBLE), 0.0) AS total_value
+  FROM cdw_sapp_creditcard
+  WHERE BRANCH_CODE IS NOT NULL AND YEAR IS NOT NULL AND MONTH BETWEEN 1 AND 12 AND DAY >= 1
+    AND DAY <= day(last_day(make_date(YEAR, MONTH, 1)))
+  GROUP BY 1, 2)
+SELECT BRANCH_CODE, txn_date, transactions, total_value FROM d
+QUALIFY rank() OVER (PARTITION BY BRANCH_CODE ORDER BY total_value DESC) = 1
+"""
+
+
 # --- lookups ------------------------------------------------------------------------
 
 
@@ -352,6 +417,14 @@ def run_card_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return card_running_balance(read_table(spark, base_dir, CREDITCARD))
 
 
+def run_card_spend_by_type_and_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return card_spend_by_type_and_state(read_table(spark, base_dir, CREDITCARD), read_table(spark, base_dir, CUSTOMER))
+
+
+def run_branch_daily_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return branch_daily_peaks(read_table(spark, base_dir, CREDITCARD))
+
+
 def run_customers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers_by_state(read_table(spark, base_dir, CUSTOMER))
 

@@ -17,6 +17,8 @@ CASES = [
     (cardbank.run_card_running_balance, cardbank.CARD_RUNNING_BALANCE_SQL),
     (cardbank.run_branch_month_over_month, cardbank.BRANCH_MONTH_OVER_MONTH_SQL),
     (cardbank.run_customers_by_state, cardbank.CUSTOMERS_BY_STATE_SQL),
+    (cardbank.run_card_spend_by_type_and_state, cardbank.CARD_SPEND_BY_TYPE_AND_STATE_SQL),
+    (cardbank.run_branch_daily_peaks, cardbank.BRANCH_DAILY_PEAKS_SQL),
     (feeds.run_feed_lines_delivered_once, feeds.FEED_LINES_DELIVERED_ONCE_SQL),
     (feeds.run_publish_feed_topics, feeds.PUBLISH_FEED_TOPICS_SQL),
     (feeds.run_feed_file_layouts, feeds.FEED_FILE_LAYOUTS_SQL),
