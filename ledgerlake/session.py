@@ -72,3 +72,40 @@ def work_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+# Target size of one task's input and of one shuffle partition.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                           minimum: int = 200, maximum: int = 200_000) -> int:
+    """Initial shuffle partitions so that each holds about ``target_bytes`` of input.
+
+    AQE then coalesces partitions that turn out small (after filters and partial
+    aggregation), so erring high costs little while erring low spills or fails.
+    """
+    wanted = -(-int(input_bytes) // int(target_bytes))
+    return max(minimum, min(maximum, wanted))
+
+
+def configure_for_input(spark: SparkSession, input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Size scan splits and shuffle partitions for an input of ``input_bytes`` (runtime
+    SQL settings only; returns what was set)."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes, target_bytes)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes * 4),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (from the file system's metadata)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())

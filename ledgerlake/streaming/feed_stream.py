@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -92,6 +92,11 @@ SCHEMAS = {
 }
 
 
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to the hour in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def read_state(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A state table (empty with its schema when nothing was written yet)."""
     schema = SCHEMAS[name]
@@ -219,7 +224,7 @@ class FeedBatchProcessor:
         ranked = deliveries.withColumn("_rn", F.row_number().over(earliest_first)).join(prior_first, LINE_KEY, "left")
         is_new = (F.col("_rn") == 1) & (F.col("prior_first").isNull() | (F.col("fetched_at") < F.col("prior_first")))
         dataset = dl.dataset_of(F.col("file_name"))
-        hour = F.date_trunc("hour", "fetched_at")
+        hour = utc_hour(F.col("fetched_at"))
         own = ranked.select(
             dataset.alias("dataset"),
             hour.alias("hour"),
@@ -227,7 +232,7 @@ class FeedBatchProcessor:
             F.when(is_new, 0).otherwise(1).alias("r"),
         )
         moved = ranked.where(is_new & F.col("prior_first").isNotNull()).select(
-            dataset.alias("dataset"), F.date_trunc("hour", "prior_first").alias("hour"), F.lit(-1).alias("n"), F.lit(1).alias("r")
+            dataset.alias("dataset"), utc_hour(F.col("prior_first")).alias("hour"), F.lit(-1).alias("n"), F.lit(1).alias("r")
         )
         deltas = (
             own.unionByName(moved)

@@ -87,3 +87,18 @@ def test_subscribed_topics_replay_published_lines(spark, sf0001, tmp_path):
     assert got.where(F.col("line_no") == 0).count() == 0
     headers = spark.read.parquet(os.path.join(log, "_headers"))
     assert headers.where(F.col("topic") == "insurance").count() == 1
+
+
+def test_partition_sizing(spark, sf001):
+    from ledgerlake.session import configure_for_input, folder_bytes, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 200_000
+    assert shuffle_partitions_for(1024**4) == 4096
+    assert folder_bytes(spark, sf001) > 0
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        settings = configure_for_input(spark, 10 * 1024**3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == settings["spark.sql.shuffle.partitions"] == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
