@@ -105,3 +105,21 @@ alphabet = st.sampled_from(['a', 'b', ',', '"', '\t', ' ', 'é'])
 @given(st.lists(st.text(alphabet, max_size=12), min_size=1, max_size=25), st.sampled_from([",", "\t"]))
 def test_split_matches_brute_force(spark, lines, d):
     assert split_rows(spark, lines, d) == [tokenize(x, d) for x in lines]
+
+
+field_text = st.text(st.sampled_from(['a', 'Z', ',', '"', ' ', '\t', 'ü', '1']), max_size=8)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=1, max_size=6), min_size=1, max_size=20), st.sampled_from([",", "\t"]))
+def test_parsing_undoes_csv_formatting(spark, records, d):
+    import csv
+    import io
+
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, delimiter=d, quotechar='"', doublequote=True, lineterminator="",
+                   quoting=csv.QUOTE_MINIMAL).writerow(fields)
+        lines.append(buf.getvalue())
+    assert split_rows(spark, lines, d) == records
