@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
@@ -36,6 +36,11 @@ MESSAGE_SCHEMA = StructType(
 )
 
 
+def message_key() -> Column:
+    """The message key: the line identity as text, ``load_id/file_name/line_no``."""
+    return F.concat_ws("/", F.col("load_id"), F.col("file_name"), F.col("line_no").cast("string"))
+
+
 def committed_loads(spark: SparkSession, log: str) -> DataFrame:
     """Load ids whose publication has committed (one row each)."""
     if not collection_exists(spark, log, COMMITS):
@@ -57,9 +62,7 @@ def publish_to_log(spark: SparkSession, messages: DataFrame, headers: DataFrame,
     if not new_loads:
         return spark.createDataFrame([], MESSAGE_SCHEMA)
     fresh = messages.where(F.col("load_id").isin(new_loads))
-    keyed = fresh.withColumn(
-        "key", F.concat_ws("/", F.col("load_id"), F.col("file_name"), F.col("line_no").cast("string"))
-    ).select("key", "file_name", "line_no", "value", "topic", "load_id")
+    keyed = fresh.withColumn("key", message_key()).select("key", "file_name", "line_no", "value", "topic", "load_id")
     write_collection(keyed, log, MESSAGES, partition_by=("topic", "load_id"))
     write_collection(headers.where(F.col("load_id").isin(new_loads)), log, HEADERS)
     commits = spark.createDataFrame([(x, True) for x in new_loads], "load_id string, committed boolean")
@@ -81,8 +84,7 @@ def subscribe_log(spark: SparkSession, log: str, topics: list[str] | None = None
 
 def kafka_message_frame(messages: DataFrame) -> DataFrame:
     """The Kafka sink's columns: topic, key and value as binary."""
-    key = F.concat_ws("/", F.col("load_id"), F.col("file_name"), F.col("line_no").cast("string"))
-    return messages.select("topic", key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    return messages.select("topic", message_key().cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, **options: str) -> None:

@@ -1,6 +1,5 @@
 """Cleaning expressions on hand-written edge cases, including NULLs."""
 
-from pyspark.sql import functions as F
 
 from ledgerlake.functions import cleaning as c
 

@@ -11,7 +11,7 @@ from ledgerlake.operators.sets import union_parts
 from ledgerlake.plans import feeds
 from ledgerlake.sources import jdbc
 from ledgerlake.sources.collections import read_collection, write_collection
-from ledgerlake.sources.message_log import read_log, subscribe_log
+from ledgerlake.sources.message_log import subscribe_log
 from ledgerlake.sources.tables import read_table, register_views
 
 
