@@ -89,3 +89,32 @@ def test_arrivals_count_each_delivery_once(spark, sf001, tmp_path):
     distinct = read_table(spark, sf001, "feed_lines").select("load_id", "file_name", "line_no").distinct().count()
     assert sum(r["new_lines"] for r in rows) == distinct
     assert sum(r["new_lines"] + r["redeliveries"] for r in rows) == total
+
+
+def brute_force_arrivals(base):
+    """Per (dataset, UTC hour): deliveries that are the earliest of their line, and the rest."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    rows = con.execute(f"""
+        SELECT split_part(split_part(file_name, '.', 1), '_', 1) AS dataset,
+               date_trunc('hour', fetched_at) AS hour,
+               count(*) FILTER (WHERE rn = 1) AS new_lines, count(*) FILTER (WHERE rn > 1) AS redeliveries
+        FROM (SELECT *, row_number() OVER (PARTITION BY load_id, file_name, line_no ORDER BY fetched_at) AS rn
+              FROM '{os.path.join(base, "feed_lines.parquet")}')
+        GROUP BY 1, 2""").fetchall()
+    return sorted((d, h.replace(tzinfo=None), n, r) for d, h, n, r in rows)
+
+
+def test_arrivals_with_late_batches_match_brute_force(spark, odd, tmp_path):
+    lines = read_table(spark, odd, "feed_lines")
+    middle = lines.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5, 100000)).collect()[0][0]
+    early = lines.where(F.unix_micros("fetched_at") <= middle)
+    late = lines.where(F.unix_micros("fetched_at") > middle)
+    processor = fs.FeedBatchProcessor(str(tmp_path / "s"))
+    processor(late, 0)   # the later half arrives first
+    processor(early, 1)  # earlier deliveries turn up afterwards
+    got = sorted((r["dataset"], r["hour"], r["new_lines"], r["redeliveries"])
+                 for r in fs.feed_arrivals(spark, str(tmp_path / "s")).collect())
+    assert got == brute_force_arrivals(odd)
