@@ -8,7 +8,7 @@ from ledgerlake.functions import delimited as dl
 
 
 def tokenize(s: str, d: str):
-    """Brute-force reference: fields of a line, or None when a quote is never closed."""
+    """Brute-force tokenizer: fields of a line, or None when a quote is never closed."""
     fields, i, n = [], 0, len(s)
     while True:
         if i < n and s[i] == '"':

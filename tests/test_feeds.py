@@ -13,7 +13,7 @@ from test_delimited import tokenize
 
 
 def python_classification(base):
-    """Reference: (dataset, outcome) counts of distinct data lines, parsed in plain Python."""
+    """Expected (dataset, outcome) counts of distinct data lines, parsed in plain Python."""
     con = duckdb.connect()
     rows = con.execute(
         f"SELECT load_id, file_name, line_no, any_value(value) FROM '{os.path.join(base, 'feed_lines.parquet')}'"

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL on DuckDB."""
+"""Each query with a SQL statement of its result gives the same rows as that SQL on DuckDB."""
 
 import pytest
 
@@ -54,7 +54,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__.removeprefix("run_") for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_its_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, base), base, sql)
 
