@@ -6,7 +6,8 @@ Parquet tables under one store folder, every table partitioned by ``batch_id`` (
 load) and written with dynamic partition overwrite:
 
 * ``_lines``: per line identity and batch, the first arrival in that batch, the number of
-  deliveries, and whether the batch saw the line for the first time (with its bytes);
+  deliveries, and whether the batch saw the line for the first time; the bytes are kept
+  only for data lines still waiting for their file's header;
 * ``_layouts``: each file's header layout, saved in the batch the header arrived;
 * one collection per dataset and ``_rejects``: lines parsed in that batch;
 * ``_agg_*`` and ``_arrivals``: per-batch deltas of the running reports.
@@ -15,8 +16,9 @@ Exactly-once: the stream's checkpoint records which input a batch covered; a bat
 is retried after a failure recomputes from the same input and from state of earlier
 batches only (``batch_id < n``), and overwrites its own partitions, so it is written once.
 A redelivered line (even days later) is recognised against ``_lines`` and adds nothing.
-A data line that arrives before its file's header is kept in ``_lines`` and parsed in the
-batch where the header arrives. Reads of earlier state are pruned to the loads present in
+A data line that arrives before its file's header is kept (with its bytes) in ``_lines``
+and parsed in the batch where the header arrives; every other line is parsed straight
+from the micro-batch, so the state does not hold a second copy of the feed. Reads of earlier state are pruned to the loads present in
 the batch, so a batch costs in proportion to its loads, not to the whole history.
 
 Running reports are sums of the per-batch deltas: small tables, cheap to read at any time.
@@ -124,49 +126,66 @@ class FeedBatchProcessor:
             deliveries.unpersist()
 
     def _process(self, spark: SparkSession, deliveries: DataFrame, batch_id: int) -> None:
-        store = self.store
         stamp = F.lit(batch_id).cast("bigint")
         loads = [r["load_id"] for r in deliveries.select("load_id").distinct().collect()]
         if not loads:
             return
-
         # Line identities of this batch, against what earlier batches saw.
-        batch_lines = feeds.distinct_lines(deliveries)
-        prior_lines = self._earlier(spark, LINES, batch_id, loads)
-        prior_first = prior_lines.groupBy(*LINE_KEY).agg(F.min("first_fetched_at").alias("prior_first"))
-        marked = batch_lines.join(prior_first, LINE_KEY, "left").withColumn("is_new", F.col("prior_first").isNull())
-        line_rows = marked.select(
+        prior_first = (
+            self._earlier(spark, LINES, batch_id, loads)
+            .groupBy(*LINE_KEY)
+            .agg(F.min("first_fetched_at").alias("prior_first"))
+        )
+        marked = (
+            feeds.distinct_lines(deliveries)
+            .join(prior_first, LINE_KEY, "left")
+            .withColumn("is_new", F.col("prior_first").isNull())
+            .persist()
+        )
+        try:
+            self._ingest_new_lines(spark, marked, batch_id, loads, stamp)
+            self._write_arrivals(deliveries, prior_first, stamp)
+        finally:
+            marked.unpersist()
+
+    def _ingest_new_lines(self, spark: SparkSession, marked: DataFrame, batch_id: int, loads: list[str], stamp) -> None:
+        store = self.store
+        new_lines = marked.where(F.col("is_new")).select(*LINE_KEY, "value", "first_fetched_at")
+
+        # Layouts: headers first seen now are saved; every header known so far is used.
+        new_layouts = feeds.file_layouts(new_lines.withColumnRenamed("first_fetched_at", "fetched_at"))
+        write_collection(new_layouts.withColumn("batch_id", stamp), store, LAYOUTS, partition_by=("load_id", "batch_id"))
+        all_layouts = self._earlier(spark, LAYOUTS, batch_id + 1, loads).drop("batch_id")
+        headed = all_layouts.select(*FILE_KEY, F.lit(True).alias("_headed"))
+
+        # The line log keeps identity, first arrival and deliveries per batch; the bytes only
+        # of data lines whose file's header has not arrived yet.
+        pending = F.col("is_new") & (F.col("line_no") > 0) & F.col("_headed").isNull()
+        line_rows = marked.join(headed, FILE_KEY, "left").select(
             *LINE_KEY,
-            F.when(F.col("is_new"), F.col("value")).alias("value"),
+            F.when(pending, F.col("value")).alias("value"),
             "first_fetched_at",
             "deliveries",
             "is_new",
             stamp.alias("batch_id"),
         )
         write_collection(line_rows, store, LINES, partition_by=("load_id", "batch_id"))
-        this_batch = read_state(spark, store, LINES).where(
-            (F.col("batch_id") == stamp) & F.col("load_id").isin(loads)
-        )
-        new_lines = this_batch.where(F.col("is_new"))
 
-        # Layouts: headers seen before, plus headers first seen now.
-        new_layouts = feeds.file_layouts(new_lines.withColumnRenamed("first_fetched_at", "fetched_at"))
-        write_collection(new_layouts.withColumn("batch_id", stamp), store, LAYOUTS, partition_by=("load_id", "batch_id"))
-        all_layouts = self._earlier(spark, LAYOUTS, batch_id + 1, loads).drop("batch_id")
-
-        # Lines to parse now: new data lines, and earlier lines of files whose header is new.
-        headed_now = new_layouts.select(*FILE_KEY)
+        # Lines to parse now: new data lines of files with a header, and lines that waited
+        # for a header that arrived in this batch.
+        ready = (
+            new_lines.where(F.col("line_no") > 0).join(headed.drop("_headed"), FILE_KEY, "left_semi").select(*LINE_KEY, "value")
+        )
         waiting = (
             self._earlier(spark, LINES, batch_id, loads)
-            .where(F.col("is_new") & (F.col("line_no") > 0))
-            .join(headed_now, FILE_KEY, "left_semi")
+            .where(F.col("value").isNotNull() & (F.col("line_no") > 0))
+            .join(new_layouts.select(*FILE_KEY), FILE_KEY, "left_semi")
+            .select(*LINE_KEY, "value")
         )
-        to_parse = new_lines.where(F.col("line_no") > 0).unionByName(waiting).select(*LINE_KEY, "value")
-        parsed = feeds.parse_data_lines(to_parse.join(all_layouts.select(*FILE_KEY), FILE_KEY, "left_semi"), all_layouts)
-        parsed = parsed.persist()
+        parsed = feeds.parse_data_lines(ready.unionByName(waiting), all_layouts).persist()
         try:
             parsed.count()  # fill the cache once, before the concurrent writes read it
-            run_concurrently(self._write_parsed(parsed, stamp) + [lambda: self._write_arrivals(deliveries, prior_first, stamp)])
+            run_concurrently(self._write_parsed(parsed, stamp))
         finally:
             parsed.unpersist()
 
