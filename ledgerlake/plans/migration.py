@@ -140,9 +140,14 @@ def migrate(source: DataFrame, table: str, store: str, load_id: str, transform:
     return write_collection(source.transform(transform), store, table, load_id=load_id)
 
 
-def read_load(spark: SparkSession, store: str, table: str, load_id: str) -> DataFrame:
-    """The rows that load ``load_id`` wrote to collection ``table``."""
-    return read_collection(spark, store, table).where(F.col("load_id") == F.lit(load_id)).drop("load_id")
+def read_load(spark: SparkSession, store: str, table: str, load_id: str, schema: StructType | None = None) -> DataFrame:
+    """The rows that load ``load_id`` wrote to collection ``table``.
+
+    With the rows' ``schema`` an empty load (or collection) reads as no rows.
+    """
+    if schema is not None:
+        schema = StructType(list(schema.fields) + [StructField("load_id", StringType())])
+    return read_collection(spark, store, table, schema).where(F.col("load_id") == F.lit(load_id)).drop("load_id")
 
 
 def migrate_all(spark: SparkSession, sources: dict[str, DataFrame], store: str, load_id: str) -> DataFrame:
@@ -342,8 +347,9 @@ def migrate_creditcard_incremental(
         mark = committed_mark(spark, store)
     fresh = source if mark is None else source.where(F.col("TRANSACTION_ID") > F.lit(mark))
     load_id = f"after-{'start' if mark is None else mark}"
-    write_collection(clean_card_txn(fresh), store, CREDITCARD, load_id=load_id)
-    appended = read_load(spark, store, CREDITCARD, load_id)
+    cleaned = clean_card_txn(fresh)
+    write_collection(cleaned, store, CREDITCARD, load_id=load_id)
+    appended = read_load(spark, store, CREDITCARD, load_id, cleaned.schema)
     new_mark = appended.agg(F.max("TRANSACTION_ID").alias("m")).collect()[0]["m"]
     if new_mark is not None:
         record = spark.createDataFrame([(CREDITCARD, int(new_mark), load_id)], MARK_SCHEMA)

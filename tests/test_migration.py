@@ -100,3 +100,8 @@ def test_quarantine_reasons(spark, odd):
     for r in rows:
         if r["reason"] == "missing_part":
             assert None in (r["DAY"], r["MONTH"], r["YEAR"])
+
+
+def test_incremental_first_run_on_empty_source(spark, sf0001, tmp_path):
+    empty = read_table(spark, sf0001, "cdw_sapp_creditcard").where(F.lit(False))
+    assert migration.migrate_creditcard_incremental(spark, empty, str(tmp_path / "s")).count() == 0
