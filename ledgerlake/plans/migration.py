@@ -32,7 +32,7 @@ from ledgerlake.functions.cleaning import (
 )
 from ledgerlake.plans.cardbank import current_customer_fields, transaction_type_column
 from ledgerlake.session import work_folder
-from ledgerlake.sources.collections import collection_exists, read_collection, write_collection
+from ledgerlake.sources.collections import read_collection, write_collection
 from ledgerlake.sources.tables import BRANCH, CREDITCARD, CUSTOMER, read_table
 
 # --- cleaning transforms ------------------------------------------------------------
@@ -103,6 +103,12 @@ def clean_customer_columns() -> list[Column]:
     ]
 
 
+CUSTOMER_COLUMNS = [
+    "SSN", "FIRST_NAME", "MIDDLE_NAME", "LAST_NAME", "CREDIT_CARD_NO", "CUST_STREET", "CUST_CITY", "CUST_STATE",
+    "CUST_COUNTRY", "CUST_ZIP", "CUST_PHONE", "CUST_EMAIL", "LAST_UPDATED",
+]
+
+
 def clean_customer(df: DataFrame) -> DataFrame:
     """Recase names, join apartment and street, punctuate the 7-digit phone."""
     return df.select(*clean_customer_columns())
@@ -199,33 +205,85 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return candidates.groupBy("SSN").agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def current_version_path(store: str, name: str) -> str:
-    return os.path.join(store, name)
+# Hash buckets of the current-customer collection; a merge rewrites only those it touches.
+# Choose the count so that one bucket's snapshot is a comfortable single task (about 1 GB).
+CURRENT_BUCKETS = 64
+CURRENT = "cdw_sapp_customer_current"
 
 
-def _latest_snapshot(spark: SparkSession, store: str, name: str) -> int | None:
-    if not collection_exists(spark, store, name):
-        return None
-    versions = (
-        spark.read.parquet(current_version_path(store, name)).select("version").distinct().collect()
-    )
-    return max((r["version"] for r in versions), default=None)
+def ssn_bucket(buckets: int = CURRENT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col("SSN")), F.lit(buckets)).cast("int")
+
 
+def _committed_versions(spark: SparkSession, path: str) -> dict[int, int]:
+    """Latest committed snapshot version per bucket, from the folder listing alone.
 
-def upsert_current(spark: SparkSession, incoming: DataFrame, store: str, name: str = "cdw_sapp_customer_current") -> DataFrame:
+    A ``version=`` folder appears only when its write commits (dynamic partition overwrite
+    moves whole partitions at job commit), so an unfinished merge is never visible.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    latest: dict[int, int] = {}
+    if not fs.exists(root):
+        return latest
+    for bucket_dir in fs.listStatus(root):
+        name = bucket_dir.getPath().getName()
+        if not (bucket_dir.isDirectory() and name.startswith("bucket=")):
+            continue
+        for version_dir in fs.listStatus(bucket_dir.getPath()):
+            vname = version_dir.getPath().getName()
+            if version_dir.isDirectory() and vname.startswith("version="):
+                bucket, version = int(name.split("=", 1)[1]), int(vname.split("=", 1)[1])
+                latest[bucket] = max(version, latest.get(bucket, 0))
+    return latest
+
+
+def _snapshot_filter(versions: dict[int, int]) -> Column:
+    cond = F.lit(False)
+    for bucket, version in sorted(versions.items()):
+        cond = cond | ((F.col("bucket") == bucket) & (F.col("version") == version))
+    return cond
+
+
+def read_current(spark: SparkSession, store: str, name: str = CURRENT) -> DataFrame:
+    """The current-customer collection: the latest snapshot of every bucket."""
+    path = os.path.join(store, name)
+    versions = _committed_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(path).where(_snapshot_filter(versions)).drop("bucket", "version")
+
+
+def upsert_current(spark: SparkSession, incoming: DataFrame, store: str, name: str = CURRENT,
+                   buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Merge ``incoming`` into the current-customer collection and return the new state.
 
-    Each merge writes a new snapshot partition (``version=n+1``) beside the previous one,
-    so a failed merge leaves the last good snapshot readable; readers take the newest.
+    The collection is split into SSN hash buckets, each stored as numbered snapshots. A
+    merge reads the latest snapshot of only the buckets the incoming rows fall in, merges
+    them (:func:`merge_latest`) and writes them as the next snapshot; other buckets are
+    untouched. A failed merge leaves every bucket's last snapshot in place. Only bucket
+    numbers (at most ``buckets`` values) reach the driver.
     """
-    version = _latest_snapshot(spark, store, name)
-    stored = None
-    if version is not None:
-        stored = spark.read.parquet(current_version_path(store, name)).where(F.col("version") == version).drop("version")
-    merged = merge_latest(stored, incoming)
-    next_version = (version or 0) + 1
-    write_collection(merged.withColumn("version", F.lit(next_version)), store, name, partition_by=("version",))
-    return spark.read.parquet(current_version_path(store, name)).where(F.col("version") == next_version).drop("version")
+    path = os.path.join(store, name)
+    fresh = latest_versions(incoming)
+    cols = fresh.columns
+    touched = sorted(r["b"] for r in fresh.select(ssn_bucket(buckets).alias("b")).distinct().collect())
+    if not touched:
+        return read_current(spark, store, name)
+    versions = _committed_versions(spark, path)
+    stored_versions = {b: v for b, v in versions.items() if b in touched}
+    stored = (
+        spark.read.parquet(path).where(_snapshot_filter(stored_versions)).select(*cols) if stored_versions else None
+    )
+    merged = merge_latest(stored, incoming).withColumn("bucket", ssn_bucket(buckets))
+    next_version = F.lit(0)
+    for bucket in touched:
+        next_version = F.when(F.col("bucket") == bucket, F.lit(versions.get(bucket, 0) + 1)).otherwise(next_version)
+    # One task per touched bucket writes that bucket's snapshot as one file.
+    snapshot = merged.withColumn("version", next_version).repartition(len(touched), "bucket")
+    write_collection(snapshot, store, name, partition_by=("bucket", "version"))
+    return read_current(spark, store, name)
 
 
 UPSERT_CUSTOMER_LATEST_SQL = """
@@ -489,7 +547,7 @@ def run_migrate_all_tables(spark: SparkSession, base_dir: str, store: str | None
 
 def run_upsert_customer_latest(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     store = store or work_folder(spark, "upsert_customer", fresh=True)
-    return upsert_current(spark, read_table(spark, base_dir, CUSTOMER), store)
+    return upsert_current(spark, read_table(spark, base_dir, CUSTOMER), store).select(*CUSTOMER_COLUMNS)
 
 
 def run_customer_version_history(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

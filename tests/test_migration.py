@@ -105,3 +105,20 @@ def test_quarantine_reasons(spark, odd):
 def test_incremental_first_run_on_empty_source(spark, sf0001, tmp_path):
     empty = read_table(spark, sf0001, "cdw_sapp_creditcard").where(F.lit(False))
     assert migration.migrate_creditcard_incremental(spark, empty, str(tmp_path / "s")).count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf001, tmp_path):
+    import os
+
+    customers = read_table(spark, sf001, "cdw_sapp_customer")
+    store = str(tmp_path / "s")
+    migration.upsert_current(spark, customers, store)
+    path = os.path.join(store, migration.CURRENT)
+    first = migration._committed_versions(spark, path)
+    assert set(first.values()) == {1}
+    one_ssn = customers.orderBy("SSN").limit(1)
+    after = migration.upsert_current(spark, one_ssn, store)
+    second = migration._committed_versions(spark, path)
+    changed = {b for b in second if second[b] != first[b]}
+    assert len(changed) == 1 and second[changed.pop()] == 2
+    assert after.count() == customers.select("SSN").distinct().count()
