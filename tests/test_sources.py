@@ -102,3 +102,14 @@ def test_partition_sizing(spark, sf001):
         assert spark.conf.get("spark.sql.shuffle.partitions") == settings["spark.sql.shuffle.partitions"] == "200"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys, tmp_path):
+    from ledgerlake import cli
+
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "smoker_rate_by_region" in listed and "ingest_all_feeds" in listed
+    out = str(tmp_path / "rates")
+    assert cli.main(["smoker_rate_by_region", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
