@@ -113,3 +113,20 @@ def test_command_line_lists_and_runs(spark, sf0001, capsys, tmp_path):
     out = str(tmp_path / "rates")
     assert cli.main(["smoker_rate_by_region", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_migrate_from_jdbc_source(spark, sf001, tmp_path):
+    from ledgerlake.plans import migration
+
+    # An embedded in-memory Derby database inside this JVM stands in for the bank's server.
+    url = "jdbc:derby:memory:bank_migrate;create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    customers = read_table(spark, sf001, "cdw_sapp_customer")
+    customers.write.format("jdbc").options(url=url, dbtable="CDW_SAPP_CUSTOMER", driver=driver).mode("overwrite").save()
+    source = jdbc.read_jdbc_table(spark, url, "CDW_SAPP_CUSTOMER", driver=driver)
+    store = str(tmp_path / "s")
+    migration.migrate(source, "cdw_sapp_customer", store, "L")
+    got = migration.read_load(spark, store, "cdw_sapp_customer", "L")
+    want = migration.clean_customer(customers)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
