@@ -267,11 +267,12 @@ def repair_quoted_comma_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def publishable_messages(feed_lines: DataFrame) -> DataFrame:
-    """One message per distinct data line, bytes untouched, keyed by its line identity."""
+    """One message per distinct data line, bytes untouched, keyed by its line identity, with
+    the line's first arrival time."""
     return (
-        feed_lines.where(F.col("line_no") > 0)
-        .dropDuplicates(LINE_KEY)
-        .select(dl.topic_of(F.col("file_name")).alias("topic"), *LINE_KEY, "value")
+        distinct_lines(feed_lines.where(F.col("line_no") > 0))
+        .select(dl.topic_of(F.col("file_name")).alias("topic"), *LINE_KEY, "value",
+                F.col("first_fetched_at").alias("fetched_at"))
     )
 
 

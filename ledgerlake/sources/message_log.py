@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerlake.sources.collections import collection_exists, write_collection
 
@@ -30,10 +30,21 @@ MESSAGE_SCHEMA = StructType(
         StructField("file_name", StringType()),
         StructField("line_no", LongType()),
         StructField("value", BinaryType()),
+        StructField("fetched_at", TimestampType()),
         StructField("topic", StringType()),
         StructField("load_id", StringType()),
     ]
 )
+HEADER_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("dataset", StringType()),
+        StructField("topic", StringType()),
+        StructField("delimiter", StringType()),
+        StructField("columns", ArrayType(StringType())),
+        StructField("load_id", StringType()),
+    ]
+)
 
 
 def message_key() -> Column:
@@ -49,7 +60,7 @@ def committed_loads(spark: SparkSession, log: str) -> DataFrame:
 
 
 def publish_to_log(spark: SparkSession, messages: DataFrame, headers: DataFrame, log: str) -> DataFrame:
-    """Publish ``messages`` (topic, load_id, file_name, line_no, value) to the log.
+    """Publish ``messages`` (topic, load_id, file_name, line_no, value, fetched_at) to the log.
 
     Loads already committed are skipped. The messages, then the headers, then the commit
     records are written; a publication that fails before its commit is redone in full by
@@ -62,7 +73,7 @@ def publish_to_log(spark: SparkSession, messages: DataFrame, headers: DataFrame,
     if not new_loads:
         return spark.createDataFrame([], MESSAGE_SCHEMA)
     fresh = messages.where(F.col("load_id").isin(new_loads))
-    keyed = fresh.withColumn("key", message_key()).select("key", "file_name", "line_no", "value", "topic", "load_id")
+    keyed = fresh.withColumn("key", message_key()).select(*[f.name for f in MESSAGE_SCHEMA.fields])
     write_collection(keyed, log, MESSAGES, partition_by=("topic", "load_id"))
     write_collection(headers.where(F.col("load_id").isin(new_loads)), log, HEADERS)
     commits = spark.createDataFrame([(x, True) for x in new_loads], "load_id string, committed boolean")
@@ -76,9 +87,22 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(log, MESSAGES))
 
 
-def subscribe_log(spark: SparkSession, log: str, topics: list[str] | None = None) -> DataFrame:
+def read_headers(spark: SparkSession, log: str, loads: list[str] | None = None) -> DataFrame:
+    """Header layouts kept beside the published loads (optionally only some loads)."""
+    if not collection_exists(spark, log, HEADERS):
+        return spark.createDataFrame([], HEADER_SCHEMA)
+    headers = spark.read.schema(HEADER_SCHEMA).parquet(os.path.join(log, HEADERS))
+    return headers.where(F.col("load_id").isin(loads)) if loads is not None else headers
+
+
+def subscribe_log(
+    spark: SparkSession, log: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the log's messages from the beginning, optionally for some topics only."""
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(os.path.join(log, MESSAGES))
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(os.path.join(log, MESSAGES))
     return stream.where(F.col("topic").isin(topics)) if topics else stream
 
 

@@ -27,6 +27,7 @@ Running reports are sums of the per-batch deltas: small tables, cheap to read at
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +109,16 @@ def read_state(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 class FeedBatchProcessor:
-    """``foreachBatch`` function that ingests one micro-batch of feed line deliveries."""
+    """``foreachBatch`` function that ingests one micro-batch of feed line deliveries.
 
-    def __init__(self, store: str):
+    ``header_layouts(spark, load_ids)``, when given, supplies file layouts kept outside the
+    stream (the headers published beside topic messages); a layout seen there for the first
+    time counts as that file's header arriving in the batch.
+    """
+
+    def __init__(self, store: str, header_layouts: Callable[[SparkSession, list[str]], DataFrame] | None = None):
         self.store = store
+        self.header_layouts = header_layouts
 
     def _earlier(self, spark: SparkSession, name: str, batch_id: int, loads: list[str]) -> DataFrame:
         state = read_state(spark, self.store, name)
@@ -154,6 +161,10 @@ class FeedBatchProcessor:
 
         # Layouts: headers first seen now are saved; every header known so far is used.
         new_layouts = feeds.file_layouts(new_lines.withColumnRenamed("first_fetched_at", "fetched_at"))
+        if self.header_layouts is not None:
+            known_before = self._earlier(spark, LAYOUTS, batch_id, loads).select(*FILE_KEY)
+            kept = self.header_layouts(spark, loads).select(*FILE_KEY, "dataset", "topic", "delimiter", "columns")
+            new_layouts = new_layouts.unionByName(kept.join(known_before, FILE_KEY, "left_anti")).dropDuplicates(FILE_KEY)
         write_collection(new_layouts.withColumn("batch_id", stamp), store, LAYOUTS, partition_by=("load_id", "batch_id"))
         all_layouts = self._earlier(spark, LAYOUTS, batch_id + 1, loads).drop("batch_id")
         headed = all_layouts.select(*FILE_KEY, F.lit(True).alias("_headed"))
@@ -280,15 +291,9 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def run_feed_stream(
-    spark: SparkSession, source: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True
-):
-    """Start the checkpointed ingest stream; with ``available_now`` it processes everything
-    that has landed and stops (awaited here)."""
+def _start(stream: DataFrame, processor: FeedBatchProcessor, store: str, available_now: bool):
     writer = (
-        feed_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(FeedBatchProcessor(store))
-        .option("checkpointLocation", os.path.join(store, CHECKPOINT))
+        stream.writeStream.foreachBatch(processor).option("checkpointLocation", os.path.join(store, CHECKPOINT))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -297,6 +302,32 @@ def run_feed_stream(
     return query
 
 
+def run_feed_stream(
+    spark: SparkSession, source: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True
+):
+    """Start the checkpointed ingest stream over landed line files; with ``available_now``
+    it processes everything that has landed and stops (awaited here)."""
+    return _start(feed_stream(spark, source, max_files_per_trigger), FeedBatchProcessor(store), store, available_now)
+
+
+def run_topic_ingest(
+    spark: SparkSession, log: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True
+):
+    """Consume published topic messages into the collections.
+
+    Messages carry no header line; each file's layout comes from the headers kept beside
+    its load in the log. Lines of a file whose layout is not there yet wait in the state
+    until a later batch of the same load finds it.
+    """
+    from ledgerlake.sources.message_log import read_headers, subscribe_log
+
+    stream = subscribe_log(spark, log, max_files_per_trigger=max_files_per_trigger).select(
+        *[f.name for f in FEED_STRUCT.fields]
+    )
+    processor = FeedBatchProcessor(store, header_layouts=lambda s, loads: read_headers(s, log, loads))
+    return _start(stream, processor, store, available_now)
+
+
 # --- running reports over the stream's state ----------------------------------------
 
 

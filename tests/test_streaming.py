@@ -118,3 +118,17 @@ def test_arrivals_with_late_batches_match_brute_force(spark, odd, tmp_path):
     got = sorted((r["dataset"], r["hour"], r["new_lines"], r["redeliveries"])
                  for r in fs.feed_arrivals(spark, str(tmp_path / "s")).collect())
     assert got == brute_force_arrivals(odd)
+
+
+def test_publish_then_consume_topics_equals_batch(spark, sf001, tmp_path):
+    log = str(tmp_path / "log")
+    feeds.run_publish_feed_topics(spark, sf001, log=log)
+    store = str(tmp_path / "consumer")
+    fs.run_topic_ingest(spark, log, store, max_files_per_trigger=3)
+    got = sorted(tuple(r) for r in fs.ingest_counts(spark, store).collect())
+    assert got == batch_counts(spark, sf001, tmp_path)
+    batch_store = str(tmp_path / "batch")
+    for dataset in feeds.DATASET_COLUMNS:
+        a = feeds.read_dataset(spark, store, dataset)
+        b = feeds.read_dataset(spark, batch_store, dataset)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
