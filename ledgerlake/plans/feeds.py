@@ -137,13 +137,18 @@ def parse_data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(parsed: DataFrame, dataset: str) -> DataFrame:
+def accepted_rows(parsed: DataFrame, dataset: str, layouts: DataFrame | None = None) -> DataFrame:
     """The collection rows of ``dataset``: line identity, then its columns matched by name;
-    a column the file's header lacks is NULL, an empty field stays ''."""
+    a column the file's header lacks is NULL, an empty field stays ''.
+
+    When ``parsed`` no longer carries each file's column names, they are taken from
+    ``layouts`` (one row per file, joined back by file).
+    """
     columns = DATASET_COLUMNS[dataset]
-    return parsed.where(F.col("reason").isNull()).select(
-        *LINE_KEY, *[dl.field_named(F.col("fields"), F.col("columns"), c).alias(c) for c in columns]
-    )
+    rows = parsed.where(F.col("reason").isNull())
+    if "columns" not in rows.columns:
+        rows = rows.join(layouts.select(*FILE_KEY, "columns"), FILE_KEY, "inner")
+    return rows.select(*LINE_KEY, *[dl.field_named(F.col("fields"), F.col("columns"), c).alias(c) for c in columns])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -151,11 +156,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def parse_feed(feed_lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> tuple[DataFrame, DataFrame]:
-    """Layouts and parsed distinct data lines of a feed line log."""
-    layouts = file_layouts(feed_lines)
-    parsed = parse_data_lines(
-        feed_lines.dropDuplicates(LINE_KEY).select(*LINE_KEY, "value"), sized_for_join(layouts, max_broadcast_files)
-    )
+    """Layouts (size-checked for broadcast) and parsed distinct data lines of a line log."""
+    layouts = sized_for_join(file_layouts(feed_lines), max_broadcast_files)
+    parsed = parse_data_lines(feed_lines.dropDuplicates(LINE_KEY).select(*LINE_KEY, "value"), layouts)
     return layouts, parsed
 
 
@@ -309,13 +312,14 @@ def ingest(
     from pyspark import StorageLevel
 
     layouts, parsed = parse_feed(feed_lines)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep only what the writes need: no line bytes, no per-row copy of the header names.
+    parsed = parsed.select(*LINE_KEY, "dataset", "reason", "fields").persist(StorageLevel.MEMORY_AND_DISK)
     parsed.count()  # fill the cache once, before the concurrent writes read it
     wanted = datasets or list(DATASET_COLUMNS)
 
     def dataset_writer(dataset: str):
         member = F.col("file_name").startswith(dataset) if by_prefix else F.col("dataset") == dataset
-        return lambda: write_collection(accepted_rows(parsed.where(member), dataset), store, dataset)
+        return lambda: write_collection(accepted_rows(parsed.where(member), dataset, layouts), store, dataset)
 
     try:
         run_concurrently(

@@ -193,14 +193,18 @@ class FeedBatchProcessor:
             .join(new_layouts.select(*FILE_KEY), FILE_KEY, "left_semi")
             .select(*LINE_KEY, "value")
         )
-        parsed = feeds.parse_data_lines(ready.unionByName(waiting), all_layouts).persist()
+        parsed = (
+            feeds.parse_data_lines(ready.unionByName(waiting), all_layouts)
+            .select(*LINE_KEY, "dataset", "reason", "fields")
+            .persist()
+        )
         try:
             parsed.count()  # fill the cache once, before the concurrent writes read it
-            run_concurrently(self._write_parsed(parsed, stamp))
+            run_concurrently(self._write_parsed(parsed, stamp, all_layouts))
         finally:
             parsed.unpersist()
 
-    def _write_parsed(self, parsed: DataFrame, stamp) -> list:
+    def _write_parsed(self, parsed: DataFrame, stamp, layouts: DataFrame) -> list:
         """Writers for the lines parsed in this batch: collections, rejects, report deltas."""
         store = self.store
         stamped = parsed.withColumn("batch_id", stamp)
@@ -214,12 +218,14 @@ class FeedBatchProcessor:
             ),
         ]
         for dataset in feeds.DATASET_COLUMNS:
-            rows = feeds.accepted_rows(stamped.where(F.col("dataset") == dataset), dataset).withColumn("batch_id", stamp)
+            rows = feeds.accepted_rows(stamped.where(F.col("dataset") == dataset), dataset, layouts).withColumn(
+                "batch_id", stamp
+            )
             writers.append(
                 lambda rows=rows, dataset=dataset: write_collection(rows, store, dataset, partition_by=("load_id", "batch_id"))
             )
 
-        insurance = feeds.accepted_rows(stamped.where(F.col("file_name").startswith("insurance")), "insurance")
+        insurance = feeds.accepted_rows(stamped.where(F.col("file_name").startswith("insurance")), "insurance", layouts)
         region_counts = (
             insurance.where(F.col("region").isNotNull())
             .groupBy("region")
@@ -229,7 +235,7 @@ class FeedBatchProcessor:
         writers.append(lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",)))
 
         benefits = feeds.accepted_rows(
-            stamped.where(F.col("file_name").startswith("BenefitsCostSharing")), "BenefitsCostSharing"
+            stamped.where(F.col("file_name").startswith("BenefitsCostSharing")), "BenefitsCostSharing", layouts
         )
         state_counts = (
             benefits.where(F.col("StateCode").isNotNull())
