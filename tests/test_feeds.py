@@ -137,3 +137,87 @@ def test_publish_skips_committed_loads(spark, sf0001, tmp_path):
     assert feeds.run_publish_feed_topics(spark, sf0001, log=log).count() == 0
     keys = spark.read.parquet(os.path.join(log, "messages")).select("key").distinct().count()
     assert keys == first.count()
+
+
+def python_accepted_rows(base, dataset):
+    """Expected collection rows of a dataset, parsed line by line in plain Python."""
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT load_id, file_name, line_no, any_value(value) FROM '{os.path.join(base, 'feed_lines.parquet')}'"
+        f" WHERE starts_with(file_name, '{dataset}') GROUP BY ALL"
+    ).fetchall()
+    headers = {}
+    for load, name, line_no, value in rows:
+        if line_no == 0:
+            text = value.decode("utf-8")
+            headers[(load, name)] = text[1:] if text.startswith("﻿") else text
+    out = []
+    for load, name, line_no, value in rows:
+        header = headers.get((load, name))
+        if line_no == 0 or header is None:
+            continue
+        try:
+            text = value.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        d = "," if "," in header else "\t"
+        names = header.split(d)
+        fields = tokenize(text, d) if text else None
+        if fields is None or len(fields) != len(names):
+            continue
+        record = {}
+        for n, f in zip(names, fields):
+            record.setdefault(n, f)
+        out.append((load, name, line_no, *[record.get(c) for c in feeds.DATASET_COLUMNS[dataset]]))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("dataset", sorted(feeds.DATASET_COLUMNS))
+def test_collections_equal_plain_python_parse(spark, odd, tmp_path, dataset):
+    jobs = {
+        "ServiceArea": feeds.run_ingest_service_area,
+        "BenefitsCostSharing": feeds.run_ingest_benefits_cost_sharing,
+        "insurance": feeds.run_ingest_insurance,
+        "Network": feeds.run_ingest_network,
+        "PlanAttributes": feeds.run_ingest_plan_attributes,
+    }
+    got = sorted((tuple(r) for r in jobs[dataset](spark, odd, store=str(tmp_path / "s")).collect()), key=repr)
+    assert got == python_accepted_rows(odd, dataset)
+
+
+def python_repair(text):
+    out, i, n, in_quote, field_start = [], 0, len(text), False, True
+    while i < n:
+        ch = text[i]
+        if in_quote:
+            if ch == '"' and i + 1 < n and text[i + 1] == '"':
+                out.append('""')
+                i += 2
+                continue
+            if ch == '"':
+                in_quote = False
+            out.append(" " if ch == "," else ch)
+        else:
+            if ch == '"' and field_start:
+                in_quote = True
+            out.append(ch)
+            field_start = ch == ","
+            i += 1
+            continue
+        field_start = False
+        i += 1
+    return text if in_quote else "".join(out)
+
+
+def test_repair_matches_plain_python(spark, odd):
+    con = duckdb.connect()
+    lines = {
+        (r[0], r[1], r[2]): r[3]
+        for r in con.execute(
+            f"SELECT load_id, file_name, line_no, any_value(value) FROM '{os.path.join(odd, 'feed_lines.parquet')}'"
+            " WHERE line_no > 0 GROUP BY ALL"
+        ).fetchall()
+    }
+    for r in feeds.run_repair_quoted_commas(spark, odd).collect():
+        original = lines[(r["load_id"], r["file_name"], r["line_no"])].decode("utf-8")
+        assert r["repaired"] == python_repair(original)

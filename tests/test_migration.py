@@ -122,3 +122,24 @@ def test_merge_rewrites_only_touched_buckets(spark, sf001, tmp_path):
     changed = {b for b in second if second[b] != first[b]}
     assert len(changed) == 1 and second[changed.pop()] == 2
     assert after.count() == customers.select("SSN").distinct().count()
+
+
+def test_customer_lookup_matches_plain_python(spark, odd):
+    import datetime as dt
+
+    from ledgerlake.plans import cardbank
+
+    txn = read_table(spark, odd, "cdw_sapp_creditcard")
+    ssn = cardbank.busiest_customer(txn)
+    start, end = dt.date(2018, 3, 1), dt.date(2018, 9, 30)
+    got = [tuple(r) for r in cardbank.customer_transactions_in_range(txn, ssn, start, end).collect()]
+    expected = []
+    for r in txn.where(F.col("CUST_SSN") == ssn).collect():
+        try:
+            day = dt.date(r["YEAR"], r["MONTH"], r["DAY"])
+        except (TypeError, ValueError):
+            continue
+        if start <= day <= end:
+            expected.append((r["TRANSACTION_ID"], day, r["TANSACTION_TYPE"], r["TRANSACTION_VALUE"], r["BRANCH_CODE"]))
+    expected.sort(key=lambda t: (t[1], t[0]), reverse=True)
+    assert got == expected and got
