@@ -329,7 +329,7 @@ def ingest(
                 *[dataset_writer(d) for d in wanted],
             ]
         )
-        counts = ingest_summary(parsed).collect()
+        counts = ingest_summary(parsed, layouts).collect()
     finally:
         parsed.unpersist()
     summary = spark.createDataFrame(counts, "dataset string, accepted bigint, rejected bigint")
@@ -361,12 +361,24 @@ def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     return read_collection(spark, store, REJECTS, schema=REJECT_SCHEMA)
 
 
-def ingest_summary(parsed: DataFrame) -> DataFrame:
-    """Per dataset present: accepted and rejected distinct data lines."""
-    return parsed.groupBy("dataset").agg(
+def ingest_summary(parsed: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Per dataset present: accepted and rejected distinct data lines.
+
+    With ``layouts``, a dataset whose files hold only a header line is present too, with
+    zero counts.
+    """
+    counts = parsed.groupBy("dataset").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
+    if layouts is None:
+        return counts
+    headed = layouts.select("dataset").distinct()
+    return counts.join(headed, "dataset", "full").select(
+        "dataset",
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+    )
 
 
 # --- jobs over a folder of tables ---------------------------------------------------

@@ -200,11 +200,11 @@ class FeedBatchProcessor:
         )
         try:
             parsed.count()  # fill the cache once, before the concurrent writes read it
-            run_concurrently(self._write_parsed(parsed, stamp, all_layouts))
+            run_concurrently(self._write_parsed(parsed, stamp, all_layouts, new_layouts))
         finally:
             parsed.unpersist()
 
-    def _write_parsed(self, parsed: DataFrame, stamp, layouts: DataFrame) -> list:
+    def _write_parsed(self, parsed: DataFrame, stamp, layouts: DataFrame, new_layouts: DataFrame) -> list:
         """Writers for the lines parsed in this batch: collections, rejects, report deltas."""
         store = self.store
         stamped = parsed.withColumn("batch_id", stamp)
@@ -214,7 +214,8 @@ class FeedBatchProcessor:
                 partition_by=("dataset", "load_id", "batch_id"),
             ),
             lambda: write_collection(
-                feeds.ingest_summary(parsed).withColumn("batch_id", stamp), store, AGG_INGEST, partition_by=("batch_id",)
+                feeds.ingest_summary(parsed, new_layouts).withColumn("batch_id", stamp), store, AGG_INGEST,
+                partition_by=("batch_id",),
             ),
         ]
         for dataset in feeds.DATASET_COLUMNS:

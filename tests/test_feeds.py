@@ -221,3 +221,14 @@ def test_repair_matches_plain_python(spark, odd):
     for r in feeds.run_repair_quoted_commas(spark, odd).collect():
         original = lines[(r["load_id"], r["file_name"], r["line_no"])].decode("utf-8")
         assert r["repaired"] == python_repair(original)
+
+
+def test_header_only_dataset_is_reported(spark, tmp_path):
+    import datetime as dt
+
+    when = dt.datetime(2024, 1, 1)
+    # Made-up feed lines: one file with only its header, one with a header and a data line.
+    rows = [("L", "Network.csv", 0, b"a,b", when), ("L", "insurance.txt", 0, b"x,y", when), ("L", "insurance.txt", 1, b"1,2", when)]
+    lines = spark.createDataFrame(rows, feeds.FEED_SCHEMA)
+    summary, _ = feeds.ingest(spark, lines, str(tmp_path / "s"))
+    assert sorted(tuple(r) for r in summary.collect()) == [("Network", 0, 0), ("insurance", 1, 0)]
