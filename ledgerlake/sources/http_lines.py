@@ -4,7 +4,8 @@ A Python Data Source (``spark.read.format("feed_files")``) plans one input parti
 file, so files are fetched in parallel, one task each, and every task streams its
 response line by line instead of holding the body in memory. Each line becomes a row
 ``(load_id, file_name, line_no, value, fetched_at)`` with the line's bytes, without the
-line break, exactly as served; line 0 is the header.
+line break, exactly as served; line 0 is the header. Lines reach Spark as Arrow record
+batches, not one Python object per row.
 
 Any URL scheme that ``urllib`` opens works (``https://``, ``http://``, ``file://``). A
 response other than 200 raises, failing the task rather than landing a partial file.
@@ -23,10 +24,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FEED_LINE_DDL = "load_id string, file_name string, line_no bigint, value binary, fetched_at timestamp"
 
+# Lines per Arrow record batch handed from the fetching task to Spark.
+BATCH_LINES = 10_000
+
 
 class FeedFilesDataSource(DataSource):
-    """Options: ``base_url``, ``files`` (JSON list of names), optional ``load_id`` and
-    ``timeout`` (seconds)."""
+    """Options: ``base_url``, ``files`` (JSON list of names), optional ``load_id``,
+    ``timeout`` (seconds) and ``batch_lines`` (lines per Arrow batch)."""
 
     @classmethod
     def name(cls) -> str:
@@ -46,32 +50,63 @@ class FeedFilesReader(DataSourceReader):
         # Fixed once, on the driver, so retried tasks stamp the same load id.
         self.load_id = options.get("load_id") or uuid.uuid4().hex
         self.timeout = float(options.get("timeout", "60"))
+        self.batch_lines = int(options.get("batch_lines", BATCH_LINES))
 
     def partitions(self):
         return [InputPartition(name) for name in self.files]
 
     def read(self, partition):
+        """Stream one file, yielding Arrow record batches of up to ``batch_lines`` lines."""
+        import pyarrow as pa
+
         name = partition.value
         url = urllib.parse.urljoin(self.base_url, urllib.parse.quote(name))
+        schema = pa.schema(
+            [("load_id", pa.string()), ("file_name", pa.string()), ("line_no", pa.int64()),
+             ("value", pa.binary()), ("fetched_at", pa.timestamp("us", tz="UTC"))]
+        )
+
+        def batch(first: int, lines: list[bytes]) -> pa.RecordBatch:
+            n = len(lines)
+            now = dt.datetime.now(dt.timezone.utc)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([self.load_id] * n), pa.array([name] * n), pa.array(range(first, first + n), pa.int64()),
+                 pa.array(lines, pa.binary()), pa.array([now] * n, pa.timestamp("us", tz="UTC"))],
+                schema=schema,
+            )
+
         with urllib.request.urlopen(url, timeout=self.timeout) as response:
             status = getattr(response, "status", None)
             if status not in (None, 200):
                 raise OSError(f"fetching {url} returned HTTP {status}")
-            for line_no, raw in enumerate(response):
+            pending: list[bytes] = []
+            first = 0
+            for raw in response:
                 line = raw[:-1] if raw.endswith(b"\n") else raw
-                if line.endswith(b"\r"):
-                    line = line[:-1]
-                yield (self.load_id, name, line_no, bytes(line), dt.datetime.now(dt.timezone.utc))
+                pending.append(line[:-1] if line.endswith(b"\r") else line)
+                if len(pending) == self.batch_lines:
+                    yield batch(first, pending)
+                    first += len(pending)
+                    pending = []
+            if pending:
+                yield batch(first, pending)
 
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeedFilesDataSource)
 
 
-def fetch_feed_files(spark: SparkSession, base_url: str, files: list[str], load_id: str | None = None) -> DataFrame:
+def fetch_feed_files(
+    spark: SparkSession, base_url: str, files: list[str], load_id: str | None = None, batch_lines: int = BATCH_LINES
+) -> DataFrame:
     """Fetch ``files`` under ``base_url`` in parallel (one task per file) as numbered lines."""
     register(spark)
-    reader = spark.read.format(FeedFilesDataSource.name()).option("base_url", base_url).option("files", json.dumps(files))
+    reader = (
+        spark.read.format(FeedFilesDataSource.name())
+        .option("base_url", base_url)
+        .option("files", json.dumps(files))
+        .option("batch_lines", str(batch_lines))
+    )
     if load_id:
         reader = reader.option("load_id", load_id)
     return reader.load()

@@ -130,3 +130,30 @@ def test_migrate_from_jdbc_source(spark, sf001, tmp_path):
     want = migration.clean_customer(customers)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_fetcher_numbers_lines_and_keeps_bytes(spark, tmp_path):
+    import pytest
+
+    from ledgerlake.sources import http_lines
+
+    served = tmp_path / "served"
+    served.mkdir()
+    # Made-up file content: a BOM header, CRLF endings, an empty line and bytes that are not UTF-8.
+    (served / "ServiceArea.csv").write_bytes(b"\xef\xbb\xbfa,b\r\n1,2\r\n\r\n\xff\xfe,3\r\n4,\"x, y\"\n5,6")
+    (served / "insurance.txt").write_bytes(b"h1\th2\n")
+    lines = http_lines.fetch_feed_files(
+        spark, f"file://{served}/", ["ServiceArea.csv", "insurance.txt"], load_id="L1", batch_lines=4
+    )
+    got = sorted((r["file_name"], r["line_no"], bytes(r["value"])) for r in lines.collect())
+    assert got == [
+        ("ServiceArea.csv", 0, b"\xef\xbb\xbfa,b"), ("ServiceArea.csv", 1, b"1,2"), ("ServiceArea.csv", 2, b""),
+        ("ServiceArea.csv", 3, b"\xff\xfe,3"), ("ServiceArea.csv", 4, b'4,"x, y"'), ("ServiceArea.csv", 5, b"5,6"),
+        ("insurance.txt", 0, b"h1\th2"),
+    ]
+    assert lines.rdd.getNumPartitions() == 2
+    assert {r["load_id"] for r in lines.collect()} == {"L1"}
+    landed = http_lines.land_lines(lines, str(tmp_path / "landed"))
+    assert spark.read.parquet(landed).count() == 7
+    with pytest.raises(Exception):
+        http_lines.fetch_feed_files(spark, f"file://{served}/", ["missing.csv"]).collect()
