@@ -150,12 +150,17 @@ class FeedBatchProcessor:
             .persist()
         )
         try:
-            self._ingest_new_lines(spark, marked, batch_id, loads, stamp)
-            self._write_arrivals(deliveries, prior_first, stamp)
+            self._ingest_new_lines(
+                spark, marked, batch_id, loads, stamp, [lambda: self._write_arrivals(deliveries, prior_first, stamp)]
+            )
         finally:
             marked.unpersist()
 
-    def _ingest_new_lines(self, spark: SparkSession, marked: DataFrame, batch_id: int, loads: list[str], stamp) -> None:
+    def _ingest_new_lines(
+        self, spark: SparkSession, marked: DataFrame, batch_id: int, loads: list[str], stamp, also: list
+    ) -> None:
+        """Save layouts and the line log, parse what can be parsed, and run the writes of
+        this batch (plus ``also``) as concurrent jobs."""
         store = self.store
         new_lines = marked.where(F.col("is_new")).select(*LINE_KEY, "value", "first_fetched_at")
 
@@ -200,7 +205,7 @@ class FeedBatchProcessor:
         )
         try:
             parsed.count()  # fill the cache once, before the concurrent writes read it
-            run_concurrently(self._write_parsed(parsed, stamp, all_layouts, new_layouts))
+            run_concurrently(self._write_parsed(parsed, stamp, all_layouts, new_layouts) + also)
         finally:
             parsed.unpersist()
 
