@@ -137,9 +137,12 @@ def parse_data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(parsed: DataFrame, dataset: str, layouts: DataFrame | None = None) -> DataFrame:
+def accepted_rows(
+    parsed: DataFrame, dataset: str, layouts: DataFrame | None = None, *, empty_as_null: bool = False
+) -> DataFrame:
     """The collection rows of ``dataset``: line identity, then its columns matched by name;
-    a column the file's header lacks is NULL, an empty field stays ''.
+    a column the file's header lacks is NULL, an empty field stays '' (NULL with
+    ``empty_as_null``).
 
     When ``parsed`` no longer carries each file's column names, they are taken from
     ``layouts`` (one row per file, joined back by file).
@@ -148,7 +151,12 @@ def accepted_rows(parsed: DataFrame, dataset: str, layouts: DataFrame | None = N
     rows = parsed.where(F.col("reason").isNull())
     if "columns" not in rows.columns:
         rows = rows.join(layouts.select(*FILE_KEY, "columns"), FILE_KEY, "inner")
-    return rows.select(*LINE_KEY, *[dl.field_named(F.col("fields"), F.col("columns"), c).alias(c) for c in columns])
+
+    def value(name: str):
+        field = dl.field_named(F.col("fields"), F.col("columns"), name)
+        return (F.when(field != F.lit(""), field) if empty_as_null else field).alias(name)
+
+    return rows.select(*LINE_KEY, *[value(c) for c in columns])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -294,7 +302,13 @@ def write_layouts(layouts: DataFrame, store: str) -> None:
 
 
 def ingest(
-    spark: SparkSession, feed_lines: DataFrame, store: str, datasets: list[str] | None = None, *, by_prefix: bool = False
+    spark: SparkSession,
+    feed_lines: DataFrame,
+    store: str,
+    datasets: list[str] | None = None,
+    *,
+    by_prefix: bool = False,
+    empty_as_null: bool = False,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load fetched files into their datasets' collections.
 
@@ -304,7 +318,8 @@ def ingest(
     to disk) so the writes, submitted as concurrent jobs, read them instead of re-parsing;
     a lost executor's share is recomputed from the short scan-and-parse lineage. A file
     belongs to a dataset by the part of its name before the first '.' and '_', or, with
-    ``by_prefix``, when its name starts with the dataset name.
+    ``by_prefix``, when its name starts with the dataset name. Empty fields are stored as
+    '' unless ``empty_as_null`` is set.
 
     Returns the per-dataset accepted and rejected counts (one row per dataset present) and
     the written collections, read back.
@@ -319,7 +334,8 @@ def ingest(
 
     def dataset_writer(dataset: str):
         member = F.col("file_name").startswith(dataset) if by_prefix else F.col("dataset") == dataset
-        return lambda: write_collection(accepted_rows(parsed.where(member), dataset, layouts), store, dataset)
+        rows = accepted_rows(parsed.where(member), dataset, layouts, empty_as_null=empty_as_null)
+        return lambda: write_collection(rows, store, dataset)
 
     try:
         run_concurrently(

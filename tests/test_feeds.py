@@ -232,3 +232,17 @@ def test_header_only_dataset_is_reported(spark, tmp_path):
     lines = spark.createDataFrame(rows, feeds.FEED_SCHEMA)
     summary, _ = feeds.ingest(spark, lines, str(tmp_path / "s"))
     assert sorted(tuple(r) for r in summary.collect()) == [("Network", 0, 0), ("insurance", 1, 0)]
+
+
+def test_empty_fields_can_load_as_null(spark, tmp_path):
+    import datetime as dt
+
+    when = dt.datetime(2024, 1, 1)
+    # Made-up insurance lines with empty fields.
+    rows = [("L", "insurance.txt", 0, b"age,sex,bmi,children,smoker,region,charges", when),
+            ("L", "insurance.txt", 1, b"30,,22.1,,no,,100.5", when)]
+    lines = spark.createDataFrame(rows, feeds.FEED_SCHEMA)
+    _, kept = feeds.ingest(spark, lines, str(tmp_path / "a"), ["insurance"])
+    _, nulls = feeds.ingest(spark, lines, str(tmp_path / "b"), ["insurance"], empty_as_null=True)
+    assert kept["insurance"].collect()[0]["sex"] == ""
+    assert nulls["insurance"].collect()[0]["sex"] is None
