@@ -90,3 +90,33 @@ def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 16) -
         if error is not None:
             raise error
     return [f.result() for f in futures]
+
+
+# --- MongoDB (needs the MongoDB Spark connector on the classpath) -----------------------
+
+
+def mongo_options(uri: str, database: str, collection: str) -> dict[str, str]:
+    """Connector options naming one collection of a MongoDB deployment."""
+    return {"connection.uri": uri, "database": database, "collection": collection}
+
+
+def write_mongo(df: DataFrame, uri: str, database: str, collection: str, *, key_cols: tuple[str, ...] = ()) -> None:
+    """Append documents to a MongoDB collection.
+
+    With ``key_cols`` (for example a load id and the line identity) the document ``_id`` is
+    built from them, so a retried write replaces documents instead of adding copies.
+    """
+    if key_cols:
+        df = df.withColumn("_id", F.concat_ws("/", *[F.col(c).cast("string") for c in key_cols]))
+    writer = df.write.format("mongodb").mode("append").options(**mongo_options(uri, database, collection))
+    if key_cols:
+        writer = writer.option("operationType", "replace").option("idFieldList", "_id")
+    writer.save()
+
+
+def read_mongo(spark: SparkSession, uri: str, database: str, collection: str, schema: StructType | None = None) -> DataFrame:
+    """Read every document of a MongoDB collection (``schema`` avoids sampling)."""
+    reader = spark.read.format("mongodb").options(**mongo_options(uri, database, collection))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load()

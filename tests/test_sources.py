@@ -157,3 +157,11 @@ def test_fetcher_numbers_lines_and_keeps_bytes(spark, tmp_path):
     assert spark.read.parquet(landed).count() == 7
     with pytest.raises(Exception):
         http_lines.fetch_feed_files(spark, f"file://{served}/", ["missing.csv"]).collect()
+
+
+def test_mongo_options_name_the_collection():
+    from ledgerlake.sources.collections import mongo_options
+
+    assert mongo_options("mongodb://h:27017", "bank", "cdw_sapp_branch") == {
+        "connection.uri": "mongodb://h:27017", "database": "bank", "collection": "cdw_sapp_branch",
+    }
