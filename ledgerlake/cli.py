@@ -102,10 +102,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables:
         parser.error("give a job from --list and the tables folder")
-    from ledgerlake.session import build_session
+    from ledgerlake.session import build_session, configure_for_input, folder_bytes
 
     job, _ = JOBS[args.job]
     spark = build_session()
+    # Size scan splits and shuffle partitions to the input before planning the job.
+    configure_for_input(spark, folder_bytes(spark, args.tables))
     kwargs = {}
     if args.store:
         params = inspect.signature(job).parameters
