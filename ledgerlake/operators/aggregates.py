@@ -67,7 +67,7 @@ def to_series(df: DataFrame, key: str, measures: Sequence[str], series_col: str
 def top_groups(df: DataFrame, measure: str) -> DataFrame:
     """Rows whose ``measure`` equals its greatest value (all ties kept).
 
-    The maximum is a one-row aggregate, so joining it back is a broadcast of proven size.
+    The maximum is a scalar subquery, computed once and compared in a filter: no join.
     """
-    best = df.agg(F.max(measure).alias("_best"))
-    return df.join(F.broadcast(best), F.col(measure) == F.col("_best"), "inner").drop("_best")
+    best = df.agg(F.max(measure)).scalar()
+    return df.where(F.col(measure) == best)

@@ -76,7 +76,15 @@ def rank_within(
     range_buckets: int = DEFAULT_RANGE_BUCKETS,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Every row of ``df`` with its rank within ``group_cols`` by ``value_col`` (non-NULL)."""
+    """Every row of ``df`` with its rank within ``group_cols`` by ``value_col`` (non-NULL).
+
+    The input is read three times (quantiles, range counts, ranks), so it is first
+    checkpointed to the shared checkpoint folder: computed once, and cut from its lineage.
+    """
+    from ledgerlake.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     group_cols = list(group_cols)
     fractions = [i / range_buckets for i in range(1, range_buckets)]
     bounds = df.groupBy(*group_cols).agg(
@@ -88,8 +96,8 @@ def rank_within(
     if group_cols:
         ranged = df.join(bounds, group_cols, "inner")
     else:
-        # One row of bounds for the whole table: a proven-size broadcast.
-        ranged = df.withColumn("_all", F.lit(0)).join(F.broadcast(bounds.withColumn("_all", F.lit(0))), "_all").drop("_all")
+        # One row of bounds for the whole table: a scalar subquery, no join.
+        ranged = df.withColumn("_bounds", bounds.scalar())
     ranged = ranged.withColumn("_range", F.size(F.filter(F.col("_bounds"), lambda b: b < value))).drop("_bounds")
     better_first = F.col("_range").desc() if descending else F.col("_range").asc()
     per_range = ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -61,14 +61,9 @@ def approx_top_issuers(benefits: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     """Issuers holding at least ``share`` of the rows with a non-NULL IssuerId."""
     rows = non_null_keys(benefits, ["IssuerId"]).select("IssuerId")
     per_issuer = rows.groupBy("IssuerId").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    # The total is one row: joined on a constant key, a broadcast of proven size.
-    total = rows.agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(0))
-    return (
-        per_issuer.withColumn("_all", F.lit(0))
-        .join(F.broadcast(total), "_all", "inner")
-        .where(F.col("rows_estimate") >= F.col("_n") * F.lit(share))
-        .select("IssuerId", "rows_estimate")
-    )
+    # The total is a scalar subquery, computed once and compared in a filter: no join.
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return per_issuer.where(F.col("rows_estimate") >= total * F.lit(share))
 
 
 def run_approx_distinct_plans_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
