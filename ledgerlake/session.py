@@ -31,6 +31,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerlake", **con
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    # Bound what a long-lived driver keeps about finished work (plans, jobs, stages).
+    settings.update(
+        {
+            "spark.sql.ui.retainedExecutions": "50",
+            "spark.ui.retainedJobs": "200",
+            "spark.ui.retainedStages": "200",
+            "spark.ui.retainedTasks": "10000",
+        }
+    )
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
