@@ -13,6 +13,7 @@ deployment with a document database swaps these two functions for its connector.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -75,7 +76,22 @@ def read_collection(spark: SparkSession, store: str, name: str, schema: StructTy
     return reader.parquet(path)
 
 
-def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 16) -> list[object]:
+_POOL: ThreadPoolExecutor | None = None
+_POOL_LOCK = threading.Lock()
+POOL_WORKERS = 16
+
+
+def _pool() -> ThreadPoolExecutor:
+    """One long-lived pool: worker threads (and their JVM threads) are reused, not
+    created afresh for every batch of writes."""
+    global _POOL
+    with _POOL_LOCK:
+        if _POOL is None:
+            _POOL = ThreadPoolExecutor(max_workers=POOL_WORKERS, thread_name_prefix="ledgerlake-write")
+        return _POOL
+
+
+def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
     """Run independent Spark actions (writes) as concurrent jobs of one session.
 
     Small writes are dominated by per-job latency; submitted together they share the
@@ -83,9 +99,8 @@ def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 16) -
     """
     if len(tasks) <= 1:
         return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        errors = [f.exception() for f in futures]
+    futures = [_pool().submit(t) for t in tasks]
+    errors = [f.exception() for f in futures]
     for error in errors:
         if error is not None:
             raise error

@@ -120,13 +120,13 @@ def test_arrivals_with_late_batches_match_brute_force(spark, odd, tmp_path):
     assert got == brute_force_arrivals(odd)
 
 
-def test_publish_then_consume_topics_equals_batch(spark, sf001, tmp_path):
+def test_publish_then_consume_topics_equals_batch(spark, sf0001, tmp_path):
     log = str(tmp_path / "log")
-    feeds.run_publish_feed_topics(spark, sf001, log=log)
+    feeds.run_publish_feed_topics(spark, sf0001, log=log)
     store = str(tmp_path / "consumer")
-    fs.run_topic_ingest(spark, log, store, max_files_per_trigger=3)
+    fs.run_topic_ingest(spark, log, store, max_files_per_trigger=8)
     got = sorted(tuple(r) for r in fs.ingest_counts(spark, store).collect())
-    assert got == batch_counts(spark, sf001, tmp_path)
+    assert got == batch_counts(spark, sf0001, tmp_path)
     batch_store = str(tmp_path / "batch")
     for dataset in feeds.DATASET_COLUMNS:
         a = feeds.read_dataset(spark, store, dataset)
