@@ -205,8 +205,8 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return candidates.groupBy("SSN").agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-# Hash buckets of the current-customer collection; a merge rewrites only those it touches.
-# Choose the count so that one bucket's snapshot is a comfortable single task (about 1 GB).
+# Hash buckets of the current-customer collection; a merge rewrites only those it touches,
+# so more buckets make small merges cheaper.
 CURRENT_BUCKETS = 64
 CURRENT = "cdw_sapp_customer_current"
 
@@ -280,8 +280,10 @@ def upsert_current(spark: SparkSession, incoming: DataFrame, store: str, name: s
     next_version = F.lit(0)
     for bucket in touched:
         next_version = F.when(F.col("bucket") == bucket, F.lit(versions.get(bucket, 0) + 1)).otherwise(next_version)
-    # One task per touched bucket writes that bucket's snapshot as one file.
-    snapshot = merged.withColumn("version", next_version).repartition(len(touched), "bucket")
+    # Range-partitioned on (bucket, SSN): each task holds a contiguous slice of one or two
+    # buckets, so a bucket is written by as many tasks as its size needs and each task
+    # writes few files (shuffle partition count and AQE size the slices).
+    snapshot = merged.withColumn("version", next_version).repartitionByRange("bucket", "SSN")
     write_collection(snapshot, store, name, partition_by=("bucket", "version"))
     return read_current(spark, store, name)
 
