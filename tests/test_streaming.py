@@ -132,3 +132,18 @@ def test_publish_then_consume_topics_equals_batch(spark, sf0001, tmp_path):
         a = feeds.read_dataset(spark, store, dataset)
         b = feeds.read_dataset(spark, batch_store, dataset)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_arrival_hours_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10, 59, 59),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.append(df.select(F.unix_seconds(fs.utc_hour(F.col("t")))).collect()[0][0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(set(seen)) == 1 and seen[0] % 3600 == 0
