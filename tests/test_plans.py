@@ -41,3 +41,17 @@ def test_lookup_pushes_filter_and_prunes_columns(spark, sf001):
 def test_feed_dataset_filter_reaches_scan(spark, sf001):
     rows = feeds.for_dataset(read_table(spark, sf001, "feed_lines"), "ServiceArea")
     assert "StringStartsWith(file_name,ServiceArea)" in plan(rows)
+
+
+def test_no_report_plans_a_cross_or_nested_loop_join(spark, sf0001):
+    from ledgerlake.plans import approx
+
+    jobs = [
+        marketplace.run_top_smoker_region, marketplace.run_plans_per_issuer_top, marketplace.run_smoker_ratio_aligned,
+        marketplace.run_benefit_issuers_without_service_area, approx.run_approx_top_issuers,
+        cardbank.run_top_branches_by_value, cardbank.run_customer_spend_rank_by_state, cardbank.run_card_running_balance,
+        cardbank.run_branch_month_over_month, cardbank.run_branch_daily_peaks, feeds.run_feed_line_accounting,
+    ]
+    for job in jobs:
+        text = plan(job(spark, sf0001))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, job.__name__
