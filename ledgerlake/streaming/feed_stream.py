@@ -205,12 +205,19 @@ class FeedBatchProcessor:
         )
         try:
             parsed.count()  # fill the cache once, before the concurrent writes read it
-            run_concurrently(self._write_parsed(parsed, stamp, all_layouts, new_layouts) + also)
+            present = {r["dataset"] for r in parsed.select("dataset").distinct().collect()}
+            run_concurrently(self._write_parsed(parsed, stamp, all_layouts, new_layouts, present) + also)
         finally:
             parsed.unpersist()
 
-    def _write_parsed(self, parsed: DataFrame, stamp, layouts: DataFrame, new_layouts: DataFrame) -> list:
-        """Writers for the lines parsed in this batch: collections, rejects, report deltas."""
+    def _write_parsed(
+        self, parsed: DataFrame, stamp, layouts: DataFrame, new_layouts: DataFrame, present: set[str]
+    ) -> list:
+        """Writers for the lines parsed in this batch: collections, rejects, report deltas.
+
+        Only datasets with lines in the batch (``present``, at most one name per dataset)
+        get writes; the others have nothing to add.
+        """
         store = self.store
         stamped = parsed.withColumn("batch_id", stamp)
         writers = [
@@ -223,7 +230,7 @@ class FeedBatchProcessor:
                 partition_by=("batch_id",),
             ),
         ]
-        for dataset in feeds.DATASET_COLUMNS:
+        for dataset in [d for d in feeds.DATASET_COLUMNS if d in present]:
             rows = feeds.accepted_rows(stamped.where(F.col("dataset") == dataset), dataset, layouts).withColumn(
                 "batch_id", stamp
             )
@@ -238,7 +245,8 @@ class FeedBatchProcessor:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_smoker()).alias("smokers"))
             .withColumn("batch_id", stamp)
         )
-        writers.append(lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",)))
+        if any(d.startswith("insurance") for d in present):
+            writers.append(lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",)))
 
         benefits = feeds.accepted_rows(
             stamped.where(F.col("file_name").startswith("BenefitsCostSharing")), "BenefitsCostSharing", layouts
@@ -249,7 +257,8 @@ class FeedBatchProcessor:
             .agg(F.count("BenefitName").alias("BenefitName"))
             .withColumn("batch_id", stamp)
         )
-        writers.append(lambda: write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",)))
+        if any(d.startswith("BenefitsCostSharing") for d in present):
+            writers.append(lambda: write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",)))
         return writers
 
     def _write_arrivals(self, deliveries: DataFrame, prior_first: DataFrame, stamp) -> None:
