@@ -1,22 +1,12 @@
 """Ranking operators that stay parallel when one group holds a large share of the rows.
 
-A plain ``Window.partitionBy(group).orderBy(value)`` sends every row of a group to one task,
-so a group holding a third of a 100 TB table becomes a single-task sort. These operators
-split hot groups first and only bring a bounded candidate set (or per-bucket counts)
-together:
-
-* :func:`top_k_with_ties` ranks inside ``(group, salt)`` sub-groups, keeps each sub-group's
-  top k (ties included), then ranks the survivors per group. A row in the group's top k is
-  always in its sub-group's top k, so the result is exact.
+* :func:`top_k_with_ties` keeps each group's best rows; Spark drops the others before the shuffle.
 * :func:`rank_within` ranks every row: approximate per-group quantiles cut each group into
   value ranges, counts per range give each range's offset, and rows are ranked inside their
   range. Equal values always share a range, so the rank is exact.
 
 Ranks follow SQL ``rank()``: 1 plus the number of rows of the group with a strictly
 better value, so ties share a rank.
-
-Salts are hashes of row columns, never random numbers, so a recomputed partition after an
-executor loss gets the same salts.
 """
 
 from __future__ import annotations
@@ -26,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 64
 DEFAULT_RANGE_BUCKETS = 32
 
 
@@ -42,28 +31,16 @@ def top_k_with_ties(
     rank_col: str = "rank",
     *,
     descending: bool = True,
-    salt_cols: Sequence[str] | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Rows whose rank within ``group_cols`` by ``value_col`` is at most ``k``.
 
-    ``salt_cols`` (default: all columns) spread each group over ``salt_buckets`` sub-groups.
-    With no ``group_cols`` this is a global top k that never sorts the whole table in one
-    task: only ``k * salt_buckets`` candidates (plus ties) meet in the last step.
+    Spark limits every group to its ``k`` best rows (and ties) before the shuffle, so no task
+    gets a whole group, also without ``group_cols``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    group_cols = list(group_cols)
-    salt_source = [F.col(c) for c in (salt_cols or df.columns)]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(salt_buckets)))
-    by_sub_group = Window.partitionBy(*group_cols, "_salt").orderBy(_order(value_col, descending))
-    candidates = salted.withColumn("_sub_rank", F.rank().over(by_sub_group)).where(F.col("_sub_rank") <= k)
-    by_group = Window.partitionBy(*group_cols).orderBy(_order(value_col, descending))
-    return (
-        candidates.withColumn(rank_col, F.rank().over(by_group).cast("int"))
-        .where(F.col(rank_col) <= k)
-        .drop("_salt", "_sub_rank")
-    )
+    best = Window.partitionBy(*group_cols).orderBy(_order(value_col, descending))
+    return df.withColumn(rank_col, F.rank().over(best)).where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def rank_within(

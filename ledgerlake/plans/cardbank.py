@@ -182,7 +182,7 @@ def top_transactions_per_branch(txn: DataFrame, k: int = 3) -> DataFrame:
     rows = non_null_keys(txn, ["BRANCH_CODE", "TRANSACTION_VALUE"]).select(
         "BRANCH_CODE", "TRANSACTION_ID", "TRANSACTION_VALUE"
     )
-    return top_k_with_ties(rows, ["BRANCH_CODE"], "TRANSACTION_VALUE", k, "value_rank", salt_cols=["TRANSACTION_ID"])
+    return top_k_with_ties(rows, ["BRANCH_CODE"], "TRANSACTION_VALUE", k, "value_rank")
 
 
 TOP_TRANSACTIONS_PER_BRANCH_SQL = """
@@ -197,7 +197,7 @@ WHERE value_rank <= 3
 def top_branches_by_value(txn: DataFrame, branches: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` branches with the greatest total value (cents), names attached, ties kept."""
     totals = non_null_keys(txn, ["BRANCH_CODE"]).groupBy("BRANCH_CODE").agg(cents_total().alias("total_value"))
-    top = top_k_with_ties(totals, [], "total_value", k, "branch_rank", salt_cols=["BRANCH_CODE"])
+    top = top_k_with_ties(totals, [], "total_value", k, "branch_rank")
     names = branches.select("BRANCH_CODE", "BRANCH_NAME")
     return top.join(names, "BRANCH_CODE", "left").select("BRANCH_CODE", "BRANCH_NAME", "total_value", "branch_rank")
 
@@ -324,7 +324,7 @@ def branch_daily_peaks(txn: DataFrame) -> DataFrame:
         .groupBy("BRANCH_CODE", "txn_date")
         .agg(F.count(F.lit(1)).alias("transactions"), cents_total().alias("total_value"))
     )
-    top = top_k_with_ties(daily, ["BRANCH_CODE"], "total_value", 1, "_rank", salt_cols=["txn_date"])
+    top = top_k_with_ties(daily, ["BRANCH_CODE"], "total_value", 1, "_rank")
     return top.select("BRANCH_CODE", "txn_date", "transactions", "total_value")
 
 

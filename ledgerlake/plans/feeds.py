@@ -27,11 +27,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerlake.functions import delimited as dl
 from ledgerlake.session import work_folder
 from ledgerlake.sources.collections import collection_exists, read_collection, run_concurrently, write_collection
-from ledgerlake.sources.tables import FEED_LINES, read_table
+from ledgerlake.sources.tables import FEED_FETCHES, FEED_LINES, read_table
 
 FEED_SCHEMA = "load_id string, file_name string, line_no bigint, value binary, fetched_at timestamp"
 
-# Column names of each dataset's collection, in collection order.
+# The usual columns of known datasets, in collection order. Others are taken from the headers.
 DATASET_COLUMNS: dict[str, list[str]] = {
     "ServiceArea": [
         "BusinessYear", "StateCode", "IssuerId", "SourceName", "ServiceAreaId", "ServiceAreaName",
@@ -57,9 +57,6 @@ FILE_KEY = ["load_id", "file_name"]
 LAYOUTS = "_layouts"
 REJECTS = "_rejects"
 
-# Layout tables up to this many files are broadcast to the data lines.
-MAX_BROADCAST_FILES = 200_000
-
 
 def for_dataset(feed_lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of files whose name starts with ``prefix`` (pushed to the scan)."""
@@ -87,14 +84,14 @@ def file_layouts(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def sized_for_join(layouts: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Broadcast the layout table when its measured row count is within ``max_rows``.
-
-    The count reads only header lines (``line_no = 0`` is pushed into the scan). Over the
-    limit the table is joined with an ordinary shuffle join, where AQE splits any skewed
-    file across tasks.
-    """
-    return F.broadcast(layouts) if layouts.count() <= max_rows else layouts
+def collection_columns(layouts: DataFrame) -> dict[str, list[str]]:
+    """Per dataset, the columns of its collection: the usual ones, then all others that a header of
+    these files names. Only distinct headers reach the driver."""
+    found: dict[str, set[str]] = {}
+    for row in layouts.select("dataset", "columns").distinct().collect():
+        found.setdefault(row["dataset"], set()).update(c for c in row["columns"] if c)
+    usual = {dataset: DATASET_COLUMNS.get(dataset, []) for dataset in found}
+    return {dataset: [*usual[dataset], *sorted(names - set(usual[dataset]) - set(LINE_KEY))] for dataset, names in found.items()}
 
 
 # --- line parsing -------------------------------------------------------------------
@@ -138,7 +135,8 @@ def parse_data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def accepted_rows(
-    parsed: DataFrame, dataset: str, layouts: DataFrame | None = None, *, empty_as_null: bool = False
+    parsed: DataFrame, dataset: str, layouts: DataFrame | None = None, *, columns: list[str] | None = None,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """The collection rows of ``dataset``: line identity, then its columns matched by name;
     a column the file's header lacks is NULL, an empty field stays '' (NULL with
@@ -147,7 +145,7 @@ def accepted_rows(
     When ``parsed`` no longer carries each file's column names, they are taken from
     ``layouts`` (one row per file, joined back by file).
     """
-    columns = DATASET_COLUMNS[dataset]
+    columns = columns or DATASET_COLUMNS[dataset]
     rows = parsed.where(F.col("reason").isNull())
     if "columns" not in rows.columns:
         rows = rows.join(layouts.select(*FILE_KEY, "columns"), FILE_KEY, "inner")
@@ -163,11 +161,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "dataset", "reason")
 
 
-def parse_feed(feed_lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> tuple[DataFrame, DataFrame]:
-    """Layouts (size-checked for broadcast) and parsed distinct data lines of a line log."""
-    layouts = sized_for_join(file_layouts(feed_lines), max_broadcast_files)
-    parsed = parse_data_lines(feed_lines.dropDuplicates(LINE_KEY).select(*LINE_KEY, "value"), layouts)
-    return layouts, parsed
+def parse_feed(feed_lines: DataFrame, layouts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Layouts and parsed distinct data lines of a line log."""
+    layouts = file_layouts(feed_lines) if layouts is None else layouts
+    lines = feed_lines.select(*LINE_KEY, "value").repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+    return layouts, parse_data_lines(lines, layouts)
 
 
 # --- reports on the line log --------------------------------------------------------
@@ -228,13 +226,13 @@ def feed_header_drift(feed_lines: DataFrame) -> DataFrame:
     return file_layouts(feed_lines).groupBy("dataset", "columns").agg(F.count(F.lit(1)).alias("files"))
 
 
-def feed_line_accounting(feed_lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def feed_line_accounting(feed_lines: DataFrame) -> DataFrame:
     """Per file: delivered, distinct, redelivered, header, accepted and rejected lines.
 
     Law: distinct_lines = header_lines + accepted + rejected.
     """
     lines = distinct_lines(feed_lines)
-    layouts = sized_for_join(file_layouts(feed_lines), max_broadcast_files)
+    layouts = file_layouts(feed_lines)
     parsed = parse_data_lines(lines.select(*LINE_KEY, "value", "deliveries"), layouts)
     data = parsed.groupBy(*FILE_KEY).agg(
         F.sum("deliveries").alias("data_delivered"),
@@ -258,6 +256,44 @@ def feed_line_accounting(feed_lines: DataFrame, max_broadcast_files: int = MAX_B
     )
 
 
+def audit_feed_fetches(fetches: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Per file, the bytes that the server announced and those that arrived, and what follows:
+    'failed', 'unverified', 'complete', 'truncated' or 'surplus'."""
+    answered = F.col("status") == 200
+    asked = fetches.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("requests"),
+        F.max_by(F.struct("content_length"), F.when(answered, F.col("fetch_id"))).alias("last"),
+        F.coalesce(F.max(answered), F.lit(False)).alias("answered"),
+    )
+    sizes = feed_lines.select(*LINE_KEY, (F.octet_length("value") + 1).cast("bigint").alias("bytes"))
+    landed = sizes.groupBy(*LINE_KEY).agg(F.any_value("bytes").alias("bytes")).groupBy(*FILE_KEY).agg(F.sum("bytes").alias("landed"))
+    both = asked.join(landed, FILE_KEY, "full").select(
+        *FILE_KEY,
+        F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.when(F.col("answered"), F.col("last.content_length")).alias("announced_bytes"),
+        F.coalesce("landed", F.lit(0)).alias("landed_bytes"),
+        F.coalesce("answered", F.lit(False)).alias("answered"),
+    )
+    announced, arrived = F.col("announced_bytes"), F.col("landed_bytes")
+    outcome = F.when(~F.col("answered"), "failed").when(announced.isNull(), "unverified").when(arrived == announced, "complete")
+    return both.withColumn("outcome", outcome.when(arrived < announced, "truncated").otherwise("surplus")).drop("answered")
+
+
+AUDIT_FEED_FETCHES_SQL = """
+WITH l AS (SELECT load_id, file_name, sum(b) AS landed FROM (SELECT load_id, file_name, line_no, octet_length(any_value(value)) + 1 AS b
+           FROM feed_lines GROUP BY 1, 2, 3) GROUP BY 1, 2),
+f AS (SELECT load_id, file_name, count(*) AS requests, coalesce(bool_or(status = 200), false) AS ok FROM feed_fetches GROUP BY 1, 2),
+a AS (SELECT load_id, file_name, content_length FROM feed_fetches WHERE status = 200
+      QUALIFY row_number() OVER (PARTITION BY load_id, file_name ORDER BY fetch_id DESC) = 1),
+k AS (SELECT load_id, file_name FROM l UNION SELECT load_id, file_name FROM f)
+SELECT load_id, file_name, coalesce(requests, 0) AS requests, content_length AS announced_bytes, coalesce(landed, 0) AS landed_bytes,
+       CASE WHEN NOT coalesce(ok, false) THEN 'failed' WHEN content_length IS NULL THEN 'unverified'
+            WHEN coalesce(landed, 0) = content_length THEN 'complete' WHEN coalesce(landed, 0) < content_length THEN 'truncated'
+            ELSE 'surplus' END AS outcome
+FROM k LEFT JOIN l USING (load_id, file_name) LEFT JOIN f USING (load_id, file_name) LEFT JOIN a USING (load_id, file_name)
+"""
+
+
 def feed_reject_summary(feed_lines: DataFrame) -> DataFrame:
     _, parsed = parse_feed(feed_lines)
     return rejected_lines(parsed).groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("lines"))
@@ -265,7 +301,7 @@ def feed_reject_summary(feed_lines: DataFrame) -> DataFrame:
 
 def repair_quoted_comma_lines(feed_lines: DataFrame) -> DataFrame:
     """Comma-file data lines holding a quoted field, with commas inside quotes made spaces."""
-    layouts = sized_for_join(file_layouts(feed_lines).where(F.col("delimiter") == dl.COMMA))
+    layouts = file_layouts(feed_lines).where(F.col("delimiter") == dl.COMMA)
     lines = feed_lines.where(F.col("line_no") > 0).dropDuplicates(LINE_KEY).select(*LINE_KEY, "value")
     text = dl.decoded(F.col("value"))
     comma = F.lit(dl.COMMA)
@@ -298,7 +334,13 @@ FROM feed_lines WHERE line_no > 0 GROUP BY load_id, file_name, line_no
 
 def write_layouts(layouts: DataFrame, store: str) -> None:
     """Save each file's layout with its load, where consumers and restarts can find it."""
-    write_collection(layouts, store, LAYOUTS)
+    write_files(layouts, store, LAYOUTS)
+
+
+def write_files(rows: DataFrame, store: str, name: str, partition_by: tuple[str, ...] = ("load_id", "file_name")) -> None:
+    """Write rows of fetched files, replacing what the same files wrote before. Rows are dealt by
+    file first, so the number of written files follows the data, not the number of tasks."""
+    write_collection(rows.hint("rebalance", *partition_by), store, name, partition_by=partition_by)
 
 
 def ingest(
@@ -312,8 +354,8 @@ def ingest(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load fetched files into their datasets' collections.
 
-    Writes, replacing the partitions of the loads present: each dataset's accepted rows to
-    the collection named after it, rejected lines with their reason to ``_rejects``, and
+    Writes, replacing what the same files of the same loads wrote before: each dataset's accepted
+    rows, with every column that a header names, to the collection named after it, rejected lines with their reason to ``_rejects``, and
     every file's layout to ``_layouts``. The parsed lines are persisted (memory, spilling
     to disk) so the writes, submitted as concurrent jobs, read them instead of re-parsing;
     a lost executor's share is recomputed from the short scan-and-parse lineage. A file
@@ -326,39 +368,52 @@ def ingest(
     """
     from pyspark import StorageLevel
 
-    layouts, parsed = parse_feed(feed_lines)
+    layouts = file_layouts(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = collection_columns(layouts)
+    _, parsed = parse_feed(feed_lines, layouts)
     # Keep only what the writes need: no line bytes, no per-row copy of the header names.
     parsed = parsed.select(*LINE_KEY, "dataset", "reason", "fields").persist(StorageLevel.MEMORY_AND_DISK)
     parsed.count()  # fill the cache once, before the concurrent writes read it
-    wanted = datasets or list(DATASET_COLUMNS)
+    wanted = datasets or sorted({*DATASET_COLUMNS, *columns})
 
     def dataset_writer(dataset: str):
         member = F.col("file_name").startswith(dataset) if by_prefix else F.col("dataset") == dataset
-        rows = accepted_rows(parsed.where(member), dataset, layouts, empty_as_null=empty_as_null)
-        return lambda: write_collection(rows, store, dataset)
+        names = columns.get(dataset) or DATASET_COLUMNS[dataset]
+        rows = accepted_rows(parsed.where(member), dataset, layouts, columns=names, empty_as_null=empty_as_null)
+        return lambda: write_files(rows, store, dataset)
 
     try:
         run_concurrently(
             [
                 lambda: write_layouts(layouts, store),
-                lambda: write_collection(rejected_lines(parsed), store, REJECTS, partition_by=("dataset", "load_id")),
+                lambda: write_files(rejected_lines(parsed), store, REJECTS, ("dataset", *FILE_KEY)),
                 *[dataset_writer(d) for d in wanted],
             ]
         )
         counts = ingest_summary(parsed, layouts).collect()
     finally:
         parsed.unpersist()
+        layouts.unpersist()
     summary = spark.createDataFrame(counts, "dataset string, accepted bigint, rejected bigint")
     return summary, {d: read_dataset(spark, store, d) for d in wanted}
 
 
 def read_dataset(spark: SparkSession, store: str, dataset: str) -> DataFrame:
-    """A dataset's collection with its columns in collection order (empty when absent)."""
-    columns = DATASET_COLUMNS[dataset]
-    schema = "load_id string, file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in columns)
+    """A dataset's collection with its columns in collection order (empty when absent). A dataset
+    without usual columns has all those stored."""
+    columns = DATASET_COLUMNS.get(dataset) or stored_columns(spark, store, dataset)
+    schema = ", ".join(["load_id string, file_name string, line_no bigint", *(f"`{c}` string" for c in columns)])
     if not collection_exists(spark, store, dataset):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(store, dataset)).select(*LINE_KEY, *columns)
+    return spark.read.schema(schema).parquet(os.path.join(store, dataset)).select(*LINE_KEY, *(f"`{c}`" for c in columns))
+
+
+def stored_columns(spark: SparkSession, store: str, dataset: str) -> list[str]:
+    """All document columns that any load has written for ``dataset``, by name."""
+    if not collection_exists(spark, store, dataset):
+        return []
+    stored = spark.read.option("mergeSchema", "true").parquet(os.path.join(store, dataset)).columns
+    return sorted(set(stored) - {*LINE_KEY, "batch_id"})
 
 
 REJECT_SCHEMA = StructType(
@@ -416,6 +471,10 @@ def run_feed_line_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_line_accounting(_feed(spark, base_dir))
 
 
+def run_audit_feed_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit_feed_fetches(read_table(spark, base_dir, FEED_FETCHES), _feed(spark, base_dir))
+
+
 def run_feed_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_reject_summary(_feed(spark, base_dir))
 

@@ -20,8 +20,8 @@ from ledgerlake.operators.ranking import top_k_with_ties
 from ledgerlake.sources.tables import BENEFITS, INSURANCE, SERVICE_AREA, read_table
 
 # Text of a base-10 integer, and of a plain decimal number (optional sign, no exponent).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_smoker(smoker: Column | None = None) -> Column:
@@ -168,7 +168,7 @@ def plans_per_issuer_top(benefits: DataFrame, k: int = 10) -> DataFrame:
     per_issuer = (
         non_null_keys(benefits, ["IssuerId"]).groupBy("IssuerId").agg(_distinct_named("PlanId").alias("plans"))
     )
-    return top_k_with_ties(per_issuer, [], "plans", k, "issuer_rank", salt_cols=["IssuerId"])
+    return top_k_with_ties(per_issuer, [], "plans", k, "issuer_rank")
 
 
 PLANS_PER_ISSUER_TOP_SQL = """
@@ -275,7 +275,7 @@ SELECT region, smoker_rate FROM r WHERE smoker_rate = (SELECT max(smoker_rate) F
 def is_smoking_mother() -> Column:
     """sex exactly 'female', children plain digits with a value above 0, smoker exactly 'yes'."""
     children = F.col("children")
-    has_children = children.rlike(r"^[0-9]+$") & children.rlike(r"[1-9]")
+    has_children = children.rlike(r"^[0-9]+\z") & children.rlike(r"[1-9]")
     return F.coalesce((F.col("sex") == F.lit("female")) & has_children, F.lit(False)) & is_smoker()
 
 

@@ -146,13 +146,10 @@ def migrate(source: DataFrame, table: str, store: str, load_id: str, transform:
     return write_collection(source.transform(transform), store, table, load_id=load_id)
 
 
-def read_load(spark: SparkSession, store: str, table: str, load_id: str, schema: StructType | None = None) -> DataFrame:
-    """The rows that load ``load_id`` wrote to collection ``table``.
-
-    With the rows' ``schema`` an empty load (or collection) reads as no rows.
-    """
-    if schema is not None:
-        schema = StructType(list(schema.fields) + [StructField("load_id", StringType())])
+def read_load(spark: SparkSession, store: str, table: str, load_id: str, schema: StructType) -> DataFrame:
+    """The rows, of the given ``schema``, that load ``load_id`` wrote to collection ``table``; no rows
+    for an empty load. Load ids are text: '1' and '01' are different loads."""
+    schema = StructType(list(schema.fields) + [StructField("load_id", StringType())])
     return read_collection(spark, store, table, schema).where(F.col("load_id") == F.lit(load_id)).drop("load_id")
 
 
@@ -167,7 +164,8 @@ def migrate_all(spark: SparkSession, sources: dict[str, DataFrame], store: str,
     for table, source in sources.items():
         try:
             migrate(source, table, store, load_id)
-            counts.append((table, read_load(spark, store, table, load_id).count()))
+            schema = source.transform(TRANSFORMS[table]).schema
+            counts.append((table, read_load(spark, store, table, load_id, schema).count()))
         except Exception as exc:
             failures[table] = exc
     if failures:
@@ -269,9 +267,9 @@ def upsert_current(spark: SparkSession, incoming: DataFrame, store: str, name: s
     fresh = latest_versions(incoming)
     cols = fresh.columns
     touched = sorted(r["b"] for r in fresh.select(ssn_bucket(buckets).alias("b")).distinct().collect())
-    if not touched:
-        return read_current(spark, store, name)
     versions = _committed_versions(spark, path)
+    if not touched:
+        return read_current(spark, store, name) if versions else fresh
     stored_versions = {b: v for b, v in versions.items() if b in touched}
     stored = (
         spark.read.parquet(path).where(_snapshot_filter(stored_versions)).select(*cols) if stored_versions else None
@@ -394,6 +392,13 @@ def committed_mark(spark: SparkSession, store: str, collection: str = CREDITCARD
     return row["m"]
 
 
+def commit_mark(spark: SparkSession, store: str, loaded: DataFrame, load_id: str) -> None:
+    """Record the greatest TRANSACTION_ID of a finished load, so that incremental loads go on from it."""
+    mark = loaded.agg(F.max("TRANSACTION_ID").alias("m")).collect()[0]["m"]
+    if mark is not None:
+        write_collection(spark.createDataFrame([(CREDITCARD, int(mark), load_id)], MARK_SCHEMA), store, MARKS)
+
+
 def migrate_creditcard_incremental(
     spark: SparkSession, source: DataFrame, store: str, mark: int | None = None, *, use_committed: bool = True
 ) -> DataFrame:
@@ -410,10 +415,7 @@ def migrate_creditcard_incremental(
     cleaned = clean_card_txn(fresh)
     write_collection(cleaned, store, CREDITCARD, load_id=load_id)
     appended = read_load(spark, store, CREDITCARD, load_id, cleaned.schema)
-    new_mark = appended.agg(F.max("TRANSACTION_ID").alias("m")).collect()[0]["m"]
-    if new_mark is not None:
-        record = spark.createDataFrame([(CREDITCARD, int(new_mark), load_id)], MARK_SCHEMA)
-        write_collection(record, store, MARKS)
+    commit_mark(spark, store, appended, load_id)
     return appended
 
 
@@ -525,8 +527,12 @@ LEFT JOIN cur ON cur.SSN = t.CUST_SSN
 
 def _run_migrate(spark: SparkSession, base_dir: str, table: str, store: str | None, load_id: str) -> DataFrame:
     store = store or work_folder(spark, "migrate", fresh=True)
-    migrate(read_table(spark, base_dir, table), table, store, load_id)
-    return read_load(spark, store, table, load_id)
+    source = read_table(spark, base_dir, table)
+    migrate(source, table, store, load_id)
+    loaded = read_load(spark, store, table, load_id, source.transform(TRANSFORMS[table]).schema)
+    if table == CREDITCARD:
+        commit_mark(spark, store, loaded, load_id)
+    return loaded
 
 
 def run_migrate_branch(spark: SparkSession, base_dir: str, store: str | None = None, load_id: str = "initial") -> DataFrame:
@@ -566,9 +572,9 @@ def run_migrate_creditcard_incremental(spark: SparkSession, base_dir: str, store
 
 def run_quarantine_invalid_card_dates(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     store = store or work_folder(spark, "quarantine", fresh=True)
-    write_collection(quarantine_invalid_card_dates(read_table(spark, base_dir, CREDITCARD)), store,
-                     "cdw_sapp_creditcard_quarantine", load_id="initial")
-    return read_load(spark, store, "cdw_sapp_creditcard_quarantine", "initial")
+    invalid = quarantine_invalid_card_dates(read_table(spark, base_dir, CREDITCARD))
+    write_collection(invalid, store, "cdw_sapp_creditcard_quarantine", load_id="initial")
+    return read_load(spark, store, "cdw_sapp_creditcard_quarantine", "initial", invalid.schema)
 
 
 def run_card_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,12 +36,17 @@ def write_collection(
 ) -> str:
     """Write ``df`` into collection ``name``, replacing only the partitions it contains.
 
-    When ``load_id`` is given it is stamped on every row. Rows are never deduplicated by
+    When ``load_id`` is given it is stamped on every row, and that load is replaced even if it has
+    no rows any more. Rows are never deduplicated by
     content: identical rows of one load are all kept.
     """
+    path = collection_path(store, name)
     if load_id is not None:
+        if df.isEmpty():
+            names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+            df.write.mode("overwrite").parquet(os.path.join(path, names.getPartitionPathString("load_id", load_id)))
+            return path
         df = df.withColumn("load_id", F.lit(load_id))
-    path = collection_path(store, name)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

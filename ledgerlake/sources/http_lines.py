@@ -60,7 +60,7 @@ class FeedFilesReader(DataSourceReader):
         import pyarrow as pa
 
         name = partition.value
-        url = urllib.parse.urljoin(self.base_url, urllib.parse.quote(name))
+        url = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(name)}"
         schema = pa.schema(
             [("load_id", pa.string()), ("file_name", pa.string()), ("line_no", pa.int64()),
              ("value", pa.binary()), ("fetched_at", pa.timestamp("us", tz="UTC"))]
@@ -81,13 +81,17 @@ class FeedFilesReader(DataSourceReader):
                 raise OSError(f"fetching {url} returned HTTP {status}")
             pending: list[bytes] = []
             first = 0
+            announced, received = response.headers.get("Content-Length"), 0
             for raw in response:
+                received += len(raw)
                 line = raw[:-1] if raw.endswith(b"\n") else raw
                 pending.append(line[:-1] if line.endswith(b"\r") else line)
                 if len(pending) == self.batch_lines:
                     yield batch(first, pending)
                     first += len(pending)
                     pending = []
+            if announced is not None and received != int(announced):
+                raise OSError(f"{url} announced {announced} bytes but sent {received}")
             if pending:
                 yield batch(first, pending)
 

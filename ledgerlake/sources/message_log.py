@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerlake.session import work_folder
 from ledgerlake.sources.collections import collection_exists, write_collection
 
 MESSAGES = "messages"
@@ -56,7 +57,8 @@ def committed_loads(spark: SparkSession, log: str) -> DataFrame:
     """Load ids whose publication has committed (one row each)."""
     if not collection_exists(spark, log, COMMITS):
         return spark.createDataFrame([], "load_id string")
-    return spark.read.parquet(os.path.join(log, COMMITS)).select("load_id").distinct()
+    commits = spark.read.schema("committed boolean, load_id string").parquet(os.path.join(log, COMMITS))
+    return commits.select("load_id").distinct()
 
 
 def publish_to_log(spark: SparkSession, messages: DataFrame, headers: DataFrame, log: str) -> DataFrame:
@@ -64,21 +66,23 @@ def publish_to_log(spark: SparkSession, messages: DataFrame, headers: DataFrame,
 
     Loads already committed are skipped. The messages, then the headers, then the commit
     records are written; a publication that fails before its commit is redone in full by
-    the next attempt, replacing its partial partitions. Only the load ids (one row per
-    fetch) are brought to the driver. Returns the messages this call published.
+    the next attempt, replacing its partial partitions. Returns the messages this call published.
     """
-    committed = {r["load_id"] for r in committed_loads(spark, log).collect()}
-    loads = [r["load_id"] for r in messages.select("load_id").distinct().collect()]
-    new_loads = sorted(set(loads) - committed)
-    if not new_loads:
+    # The commit table changes below; the loads to publish are fixed before.
+    new_loads = messages.select("load_id").distinct().join(committed_loads(spark, log), "load_id", "left_anti")
+    new_loads = new_loads.persist()
+    if new_loads.isEmpty():
         return spark.createDataFrame([], MESSAGE_SCHEMA)
-    fresh = messages.where(F.col("load_id").isin(new_loads))
+    attempt = work_folder(spark, "publishing", fresh=True)
+    new_loads.write.parquet(attempt)
+    new_loads.unpersist()
+    new_loads = spark.read.schema("load_id string").parquet(attempt)
+    fresh = messages.join(new_loads, "load_id", "left_semi")
     keyed = fresh.withColumn("key", message_key()).select(*[f.name for f in MESSAGE_SCHEMA.fields])
     write_collection(keyed, log, MESSAGES, partition_by=("topic", "load_id"))
-    write_collection(headers.where(F.col("load_id").isin(new_loads)), log, HEADERS)
-    commits = spark.createDataFrame([(x, True) for x in new_loads], "load_id string, committed boolean")
-    write_collection(commits, log, COMMITS)
-    return read_log(spark, log).where(F.col("load_id").isin(new_loads))
+    write_collection(headers.join(new_loads, "load_id", "left_semi"), log, HEADERS)
+    write_collection(new_loads.select(F.lit(True).alias("committed"), "load_id"), log, COMMITS)
+    return read_log(spark, log).join(new_loads, "load_id", "left_semi")
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:

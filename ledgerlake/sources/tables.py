@@ -19,14 +19,16 @@ SERVICE_AREA = "service_area"
 BENEFITS = "benefits_cost_sharing"
 INSURANCE = "insurance"
 FEED_LINES = "feed_lines"
+FEED_FETCHES = "feed_fetches"
+PLAN_ATTRIBUTES = "plan_attributes"
 
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(base_dir, name)
+    jvm = SparkSession.active()._jvm
+    candidate = jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, f"{name}.parquet"))
+    file_system = candidate.getFileSystem(SparkSession.active().sparkContext._jsc.hadoopConfiguration())
+    return os.path.join(base_dir, f"{name}.parquet" if file_system.exists(candidate) else name)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -34,7 +36,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-PROJECT_TABLES = (BRANCH, CREDITCARD, CUSTOMER, SERVICE_AREA, BENEFITS, INSURANCE, FEED_LINES)
+PROJECT_TABLES = (BRANCH, CREDITCARD, CUSTOMER, SERVICE_AREA, BENEFITS, INSURANCE, FEED_LINES, FEED_FETCHES, PLAN_ATTRIBUTES)
 
 
 def register_views(spark: SparkSession, base_dir: str, names: tuple[str, ...] = PROJECT_TABLES) -> list[str]:

@@ -230,10 +230,11 @@ class FeedBatchProcessor:
                 partition_by=("batch_id",),
             ),
         ]
-        for dataset in [d for d in feeds.DATASET_COLUMNS if d in present]:
-            rows = feeds.accepted_rows(stamped.where(F.col("dataset") == dataset), dataset, layouts).withColumn(
-                "batch_id", stamp
-            )
+        columns = feeds.collection_columns(layouts)
+        for dataset in sorted(present & set(columns)):
+            rows = feeds.accepted_rows(
+                stamped.where(F.col("dataset") == dataset), dataset, layouts, columns=columns[dataset]
+            ).withColumn("batch_id", stamp)
             writers.append(
                 lambda rows=rows, dataset=dataset: write_collection(rows, store, dataset, partition_by=("load_id", "batch_id"))
             )
@@ -297,6 +298,10 @@ class FeedBatchProcessor:
 # --- running the stream -------------------------------------------------------------
 
 
+# Landed files that one micro-batch takes in unless stated otherwise.
+FILES_PER_TRIGGER = 1000
+
+
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of feed line deliveries from Parquet files landing in ``source``.
 
@@ -304,8 +309,7 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     restricted to that file name).
     """
     reader = spark.readStream.schema(FEED_STRUCT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
     if os.path.isfile(source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
@@ -353,9 +357,13 @@ def run_topic_ingest(
 
 
 def ingest_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Per dataset: accepted and rejected distinct data lines so far."""
+    """Per dataset: accepted and rejected distinct data lines so far. Lines that wait for their file's
+    header count as rejected until it arrives."""
+    lines = read_state(spark, store, LINES).where(F.col("value").isNotNull() & (F.col("line_no") > 0)).select(*LINE_KEY).distinct()
+    waiting = lines.join(read_state(spark, store, LAYOUTS).select(*FILE_KEY), FILE_KEY, "left_anti")
+    waiting = waiting.groupBy(dl.dataset_of(F.col("file_name")).alias("dataset")).agg(F.lit(0).alias("accepted"), F.count("*").alias("rejected"))
     return (
-        read_state(spark, store, AGG_INGEST)
+        read_state(spark, store, AGG_INGEST).select("dataset", "accepted", "rejected").unionByName(waiting)
         .groupBy("dataset")
         .agg(F.sum("accepted").cast("bigint").alias("accepted"), F.sum("rejected").cast("bigint").alias("rejected"))
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import cardbank, feeds, marketplace, migration
+from ledgerlake.plans import cardbank, feeds, marketplace, migration, plan_market
 
 from oracle import assert_matches_sql
 
@@ -49,6 +49,10 @@ CASES = [
     (migration.run_quarantine_invalid_card_dates, migration.QUARANTINE_INVALID_CARD_DATES_SQL),
     (migration.run_card_reference_check, migration.CARD_REFERENCE_CHECK_SQL),
     (migration.run_enrich_transactions, migration.ENRICH_TRANSACTIONS_SQL),
+    (feeds.run_audit_feed_fetches, feeds.AUDIT_FEED_FETCHES_SQL),
+    (plan_market.run_plan_benefit_coverage_gaps, plan_market.PLAN_BENEFIT_COVERAGE_GAPS_SQL),
+    (plan_market.run_plan_benefit_changes, plan_market.PLAN_BENEFIT_CHANGES_SQL),
+    (plan_market.run_plan_choice_by_county, plan_market.PLAN_CHOICE_BY_COUNTY_SQL),
 ]
 
 

@@ -28,7 +28,7 @@ def brute_rank(rows, group, value, desc=True):
 def test_top_k_with_ties_matches_definition(spark):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double")
-    got = {r["id"]: r["rank"] for r in top_k_with_ties(df, ["g"], "v", 3, salt_cols=["id"], salt_buckets=16).collect()}
+    got = {r["id"]: r["rank"] for r in top_k_with_ties(df, ["g"], "v", 3).collect()}
     ranks = brute_rank(rows, 1, 2)
     assert got == {i: rk for i, rk in ranks.items() if rk <= 3}
 
@@ -36,7 +36,7 @@ def test_top_k_with_ties_matches_definition(spark):
 def test_global_top_k(spark):
     rows = skewed_rows(500)
     df = spark.createDataFrame(rows, "id long, g string, v double")
-    got = {r["id"]: r["rank"] for r in top_k_with_ties(df, [], "v", 10, salt_cols=["id"]).collect()}
+    got = {r["id"]: r["rank"] for r in top_k_with_ties(df, [], "v", 10).collect()}
     everyone = [(r[0], "all", r[2]) for r in rows]
     ranks = brute_rank(everyone, 1, 2)
     assert got == {i: rk for i, rk in ranks.items() if rk <= 10}

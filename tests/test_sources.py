@@ -126,7 +126,8 @@ def test_migrate_from_jdbc_source(spark, sf001, tmp_path):
     source = jdbc.read_jdbc_table(spark, url, "CDW_SAPP_CUSTOMER", driver=driver)
     store = str(tmp_path / "s")
     migration.migrate(source, "cdw_sapp_customer", store, "L")
-    got = migration.read_load(spark, store, "cdw_sapp_customer", "L")
+    schema = migration.clean_customer(customers).schema
+    got = migration.read_load(spark, store, "cdw_sapp_customer", "L", schema)
     want = migration.clean_customer(customers)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0

@@ -45,14 +45,8 @@ def test_stream_with_restart_equals_batch(spark, odd, tmp_path):
         os.rename(p, landing / os.path.basename(p))
     fs.run_feed_stream(spark, str(landing), store, max_files_per_trigger=1)
     fs.run_feed_stream(spark, str(landing), store, max_files_per_trigger=1)  # nothing new: adds nothing
-    got = sorted(tuple(r) for r in fs.ingest_counts(spark, store).where("accepted + rejected > 0").collect())
-    expected = batch_counts(spark, odd, tmp_path)
-    missing_header = {
-        r["dataset"]: r["lines"] for r in feeds.run_feed_reject_summary(spark, odd).where("reason = 'missing_header'").collect()
-    }
-    # Lines whose header never arrives stay pending in the stream instead of being rejected.
-    expected = [(d, a, r - missing_header.get(d, 0)) for d, a, r in expected]
-    assert got == sorted(e for e in expected if e[1] + e[2] > 0)
+    got = sorted(tuple(r) for r in fs.ingest_counts(spark, store).collect())
+    assert got == batch_counts(spark, odd, tmp_path)
 
     batch_store = str(tmp_path / "batch")
     for dataset in feeds.DATASET_COLUMNS:
