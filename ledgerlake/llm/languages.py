@@ -118,7 +118,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
             scores.append(np.clip(cosines[np.arange(len(pick)), pick], 0, 1))
         return pd.DataFrame({"lang": np.concatenate(best) if best else [], "score": np.concatenate(scores).astype(float) if scores else []})
 
-    found = docs.select("*", nearest(F.col(text)).alias("_found"))
+    # Not to be repeated for each use of its result, as Spark does with what it takes for cheap.
+    found = docs.select("*", nearest.asNondeterministic()(F.col(text)).alias("_found"))
     return found.select(*(docs[c] for c in docs.columns if c not in ("lang_pred", "score")), F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
 
 

@@ -179,7 +179,7 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     def scored(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(sent.value.scores(*_views(text, source, lang, n_chars)), columns=["text_score", "page_score", "score"])
 
-    found = docs.withColumn("_found", scored("text", "source", "lang", "n_chars"))
+    found = docs.withColumn("_found", scored.asNondeterministic()("text", "source", "lang", "n_chars"))
     return found.withColumns({c: F.col(f"_found.{c}") for c in ("text_score", "page_score", "score")}).drop("_found")
 
 

@@ -99,14 +99,17 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> Model:
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = FollowTheLeader(settings)
-        texts: list[tuple[np.ndarray, int]] = []
+        # The texts' coordinates lie behind one another in one array for each batch.
+        seen: list[tuple[np.ndarray, np.ndarray, list[int]]] = []
         for batch in batches:
             data, offsets = flat_text(batch.column(0))
-            for i, label in enumerate(batch.column(1).to_pylist()):
-                texts.append((np.unique(np.append(features(data, offsets[i : i + 2])[0], 0)).astype(np.int32), label))
+            found = [np.unique(np.append(features(data, offsets[i : i + 2])[0], 0)).astype(np.int32) for i in range(len(offsets) - 1)]
+            if found:
+                seen.append((np.concatenate(found), np.cumsum([0, *map(len, found)]), batch.column(1).to_pylist()))
         for _ in range(settings.passes):
-            for at, label in texts:
-                learner.learn(at, label)
+            for coordinates, bounds, labels in seen:
+                for i, label in enumerate(labels):
+                    learner.learn(coordinates[bounds[i] : bounds[i + 1]], label)
         weights = learner.weights()
         found = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(weights[found])], names=["at", "weight"])
@@ -143,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
         return pd.Series(shared.value.scores(*flat_text(pa.array(texts, pa.large_string(), from_pandas=True))))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn("score", score.asNondeterministic()("text"))
 
 
 def run_score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
