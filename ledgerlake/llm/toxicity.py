@@ -45,10 +45,10 @@ class Settings:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 14.0
     l2: float = 1.0
     positive_weight: float = 4.0
-    passes: int = 4
+    passes: int = 6
     max_rows: int = 20_000
 
 
