@@ -28,12 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return scored.where("score < 0.5").select(*(F.col("doc")[c].alias(c) for c in docs.columns))
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which also tells apart different texts under one ``doc_id`` or none."""
+    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    row = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(row)).where("_row = 1").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once. A missing id comes
+    first; of different texts with the same id, any may stand for a group."""
+    keyed = _with_key(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words_in_shingle=4, bits=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    row = Window.partitionBy("_key").orderBy("lang", "source")
+    return keyed.join(first, "_key", "left_semi").withColumn("_row", F.row_number().over(row)).where("_row = 1").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,9 +49,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Half of the tokens, mixed to the default shares. ``epoch`` counts the uses of a document."""
-    chosen = mixing.mix(docs, mixing.source_group(F.col("source")), mixing.default_weights(spark))
-    return docs.join(chosen.select("doc_id", "domain", "epoch"), "doc_id")
+    """Half of the tokens, mixed to the default shares. ``epoch`` counts the uses of a document;
+    repeated rows are used together."""
+    keyed = _with_key(docs)
+    chosen = mixing.mix(keyed.withColumn("doc_id", F.col("_key")), mixing.source_group(F.col("source")), mixing.default_weights(spark))
+    uses = chosen.select(F.col("doc_id").alias("_key"), "domain", "epoch").distinct()
+    return keyed.join(uses, "_key").select(*docs.columns, "domain", "epoch")
 
 
 STAGES = [

@@ -52,7 +52,8 @@ def fingerprint(text: bytes, words_in_shingle: int = 4, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, words_in_shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every row; NULL text is empty."""
+    """``doc_id``, of whatever type, and ``fingerprint`` (its 64 bits as a long) of every row; NULL
+    text is empty."""
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +61,7 @@ def fingerprints(docs: DataFrame, words_in_shingle: int = 4) -> DataFrame:
             found = np.fromiter((fingerprint(text.as_py(), words_in_shingle) for text in texts), np.uint64, len(texts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(computed, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text").mapInArrow(computed, docs.select("doc_id").schema.add("fingerprint", "long"))
 
 
 def _near_anchors() -> list[np.ndarray]:
