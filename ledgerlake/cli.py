@@ -90,7 +90,7 @@ JOBS = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlake", description="Run one ledgerlake job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables", nargs="?", help="folder holding the source tables")
+    parser.add_argument("tables", nargs="?", help="folder holding the source tables, or the bank database's jdbc: URL")
     parser.add_argument("--list", action="store_true", help="list the jobs and what they do")
     parser.add_argument("--store", help="collection store for jobs that write (default: under spark.checkpoint.dir)")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
@@ -107,7 +107,8 @@ def main(argv: list[str] | None = None) -> int:
     job, _ = JOBS[args.job]
     spark = build_session()
     # Size scan splits and shuffle partitions to the input before planning the job.
-    configure_for_input(spark, folder_bytes(spark, args.tables))
+    if not args.tables.startswith("jdbc:"):
+        configure_for_input(spark, folder_bytes(spark, args.tables))
     kwargs = {}
     if args.store:
         params = inspect.signature(job).parameters

@@ -449,5 +449,5 @@ def run_conform_insurance_types(spark: SparkSession, base_dir: str, store: str |
 
     good, set_aside = conform_insurance_types(read_table(spark, base_dir, INSURANCE))
     store = store or work_folder(spark, "conform_insurance_types", fresh=True)
-    write_collection(set_aside.withColumn("load_id", F.lit("conform")), store, "insurance_rejects")
+    write_collection(set_aside, store, "insurance_rejects", load_id="conform")
     return good

@@ -203,10 +203,11 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return candidates.groupBy("SSN").agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-# Hash buckets of the current-customer collection; a merge rewrites only those it touches,
+# Hash buckets of a new current-customer collection; a merge rewrites only those it touches,
 # so more buckets make small merges cheaper.
 CURRENT_BUCKETS = 64
 CURRENT = "cdw_sapp_customer_current"
+BUCKETS_SCHEMA = StructType([StructField("buckets", LongType(), False)])
 
 
 def ssn_bucket(buckets: int = CURRENT_BUCKETS) -> Column:
@@ -261,27 +262,26 @@ def upsert_current(spark: SparkSession, incoming: DataFrame, store: str, name: s
     merge reads the latest snapshot of only the buckets the incoming rows fall in, merges
     them (:func:`merge_latest`) and writes them as the next snapshot; other buckets are
     untouched. A failed merge leaves every bucket's last snapshot in place. Only bucket
-    numbers (at most ``buckets`` values) reach the driver.
+    numbers reach the driver. ``buckets`` counts for a new collection; the number is kept
+    beside it and holds for all later merges.
     """
     path = os.path.join(store, name)
-    fresh = latest_versions(incoming)
-    cols = fresh.columns
-    touched = sorted(r["b"] for r in fresh.select(ssn_bucket(buckets).alias("b")).distinct().collect())
+    kept = read_collection(spark, store, f"_{name}_buckets", BUCKETS_SCHEMA).first()
+    buckets = kept["buckets"] if kept else buckets
+    touched = sorted(r["b"] for r in incoming.where("SSN is not null").select(ssn_bucket(buckets).alias("b")).distinct().collect())
     versions = _committed_versions(spark, path)
     if not touched:
-        return read_current(spark, store, name) if versions else fresh
+        return read_current(spark, store, name) if versions else latest_versions(incoming)
+    if not kept:
+        write_collection(spark.createDataFrame([(buckets,)], BUCKETS_SCHEMA), store, f"_{name}_buckets", load_id="made")
     stored_versions = {b: v for b, v in versions.items() if b in touched}
-    stored = (
-        spark.read.parquet(path).where(_snapshot_filter(stored_versions)).select(*cols) if stored_versions else None
-    )
+    stored = spark.read.parquet(path).where(_snapshot_filter(stored_versions)) if stored_versions else None
     merged = merge_latest(stored, incoming).withColumn("bucket", ssn_bucket(buckets))
     next_version = F.lit(0)
     for bucket in touched:
         next_version = F.when(F.col("bucket") == bucket, F.lit(versions.get(bucket, 0) + 1)).otherwise(next_version)
-    # Range-partitioned on (bucket, SSN): each task holds a contiguous slice of one or two
-    # buckets, so a bucket is written by as many tasks as its size needs and each task
-    # writes few files (shuffle partition count and AQE size the slices).
-    snapshot = merged.withColumn("version", next_version).repartitionByRange("bucket", "SSN")
+    # Each bucket is written by as many tasks as its size needs, so files are few and not small.
+    snapshot = merged.withColumn("version", next_version).hint("rebalance", "bucket")
     write_collection(snapshot, store, name, partition_by=("bucket", "version"))
     return read_current(spark, store, name)
 
@@ -368,9 +368,11 @@ FROM h
 """
 
 
-def write_history(history: DataFrame, path: str) -> None:
-    """Replace the history table at ``path``; the same input always writes the same table."""
-    history.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, store: str, name: str, source: DataFrame) -> DataFrame:
+    """Make ``df`` the whole content of collection ``name`` and read it back. The earlier content
+    stays until the new one is complete. ``source`` is the table that ``df`` has a row for each row of."""
+    write_collection(df, store, name, load_id="current", source=source)
+    return read_load(df.sparkSession, store, name, "current", df.schema)
 
 
 # --- incremental transaction load ---------------------------------------------------
@@ -560,9 +562,8 @@ def run_upsert_customer_latest(spark: SparkSession, base_dir: str, store: str |
 
 def run_customer_version_history(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     store = store or work_folder(spark, "customer_history", fresh=True)
-    path = os.path.join(store, "cdw_sapp_customer_history")
-    write_history(customer_version_history(read_table(spark, base_dir, CUSTOMER)), path)
-    return spark.read.parquet(path)
+    customers = read_table(spark, base_dir, CUSTOMER)
+    return replace_table(customer_version_history(customers), store, "cdw_sapp_customer_history", customers.where("SSN is not null"))
 
 
 def run_migrate_creditcard_incremental(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -585,9 +586,6 @@ def run_card_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_enrich_transactions(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     store = store or work_folder(spark, "enriched", fresh=True)
-    path = os.path.join(store, "cdw_sapp_creditcard_enriched")
-    enriched = enrich_transactions(
-        read_table(spark, base_dir, CREDITCARD), read_table(spark, base_dir, BRANCH), read_table(spark, base_dir, CUSTOMER)
-    )
-    enriched.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    transactions = read_table(spark, base_dir, CREDITCARD)
+    enriched = enrich_transactions(transactions, read_table(spark, base_dir, BRANCH), read_table(spark, base_dir, CUSTOMER))
+    return replace_table(enriched, store, "cdw_sapp_creditcard_enriched", transactions)

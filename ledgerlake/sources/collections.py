@@ -26,6 +26,12 @@ def collection_path(store: str, name: str) -> str:
     return os.path.join(store, name)
 
 
+def load_folder(spark: SparkSession, load_id: str | None) -> str:
+    """The folder name of a load within a collection."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString("load_id", load_id)
+
+
 def write_collection(
     df: DataFrame,
     store: str,
@@ -33,18 +39,18 @@ def write_collection(
     *,
     load_id: str | None = None,
     partition_by: tuple[str, ...] = ("load_id",),
+    source: DataFrame | None = None,
 ) -> str:
     """Write ``df`` into collection ``name``, replacing only the partitions it contains.
 
     When ``load_id`` is given it is stamped on every row, and that load is replaced even if it has
-    no rows any more. Rows are never deduplicated by
-    content: identical rows of one load are all kept.
+    no rows any more. ``source`` may name a table that is empty exactly when ``df`` is, but
+    cheaper to look into. Rows are never deduplicated by content: identical rows of one load are all kept.
     """
     path = collection_path(store, name)
     if load_id is not None:
-        if df.isEmpty():
-            names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-            df.write.mode("overwrite").parquet(os.path.join(path, names.getPartitionPathString("load_id", load_id)))
+        if (df if source is None else source).isEmpty():
+            df.write.mode("overwrite").parquet(os.path.join(path, load_folder(df.sparkSession, load_id)))
             return path
         df = df.withColumn("load_id", F.lit(load_id))
     (

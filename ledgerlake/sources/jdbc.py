@@ -47,3 +47,15 @@ def jdbc_options(
 def read_jdbc_table(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
     """Read a whole relational table, in parallel when partitioning options are given."""
     return spark.read.format("jdbc").options(**jdbc_options(url, table, **kwargs)).load()
+
+
+def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, rows_per_task: int = 500_000) -> DataFrame:
+    """Read a whole relational table by ranges of ``column`` (a number, date or timestamp), as many as
+    its row count asks for. The database works out the bounds."""
+    bounds = f"(SELECT MIN({column}) AS LEAST_VALUE, MAX({column}) AS GREATEST_VALUE, COUNT(*) AS ROW_COUNT FROM {table}) bounds"
+    least, greatest, rows = read_jdbc_table(spark, url, bounds).first()
+    if least is None or rows <= rows_per_task:
+        return read_jdbc_table(spark, url, table)
+    return read_jdbc_table(
+        spark, url, table, partition_column=column, lower_bound=least, upper_bound=greatest, num_partitions=-(-rows // rows_per_task)
+    )

@@ -123,13 +123,26 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, **options: str) -
     writer.save()
 
 
+def lines_from_kafka(messages: DataFrame) -> DataFrame:
+    """Feed lines from the Kafka source's ``key``, ``value`` and ``timestamp``. The key gives back the
+    line identity; messages without one are not feed lines and are left out."""
+    load_id, file_name, line_no = (
+        F.regexp_extract(F.col("key").cast("string"), r"(?s)^(.*)/([^/]*)/(\d+)$", i) for i in (1, 2, 3)
+    )
+    lines = messages.select(
+        load_id.alias("load_id"), file_name.alias("file_name"), line_no.try_cast("bigint").alias("line_no"), "value",
+        F.col("timestamp").alias("fetched_at"),
+    )
+    return lines.where("line_no is not null")
+
+
 def subscribe_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str]) -> DataFrame:
-    """Stream topics from their earliest offsets; the value is cast back to the line text."""
+    """Stream the feed lines of topics from their earliest offsets."""
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .load()
-        .select("topic", F.col("key").cast("string").alias("key"), "value")
+        .transform(lines_from_kafka)
     )

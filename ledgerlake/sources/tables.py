@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.sources.jdbc import read_jdbc_ranges
+
 BRANCH = "cdw_sapp_branch"
 CREDITCARD = "cdw_sapp_creditcard"
 CUSTOMER = "cdw_sapp_customer"
@@ -31,8 +33,14 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet" if file_system.exists(candidate) else name)
 
 
+# The columns by whose ranges a database's tables are read in parallel.
+RANGE_COLUMNS = {BRANCH: "BRANCH_CODE", CREDITCARD: "TRANSACTION_ID", CUSTOMER: "LAST_UPDATED"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Lazily read one Parquet table from ``base_dir``."""
+    """Lazily read one table: Parquet in ``base_dir`` or, where that is a ``jdbc:`` URL, from the database."""
+    if base_dir.startswith("jdbc:"):
+        return read_jdbc_ranges(spark, base_dir, name, RANGE_COLUMNS[name])
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -45,7 +45,7 @@ from pyspark.sql.types import (
 from ledgerlake.functions import delimited as dl
 from ledgerlake.plans import feeds
 from ledgerlake.plans.marketplace import is_smoker
-from ledgerlake.sources.collections import collection_exists, run_concurrently, write_collection
+from ledgerlake.sources.collections import collection_exists, load_folder, run_concurrently, write_collection
 from ledgerlake.sources.tables import FEED_LINES, table_path
 
 LINE_KEY = feeds.LINE_KEY
@@ -70,6 +70,9 @@ AGG_BENEFITS = "_agg_benefits_state"
 ARRIVALS = "_arrivals"
 CHECKPOINT = "_checkpoint"
 
+# Reports that a stream can keep alone, and how the names of the files they read begin.
+REPORT_FILES = {AGG_INSURANCE: "insurance", AGG_BENEFITS: "BenefitsCostSharing", ARRIVALS: ""}
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
@@ -113,16 +116,25 @@ class FeedBatchProcessor:
 
     ``header_layouts(spark, load_ids)``, when given, supplies file layouts kept outside the
     stream (the headers published beside topic messages); a layout seen there for the first
-    time counts as that file's header arriving in the batch.
+    time counts as that file's header arriving in the batch. ``report``, one of the keys of
+    ``REPORT_FILES``, limits the writes to that report and what it needs.
     """
 
-    def __init__(self, store: str, header_layouts: Callable[[SparkSession, list[str]], DataFrame] | None = None):
+    def __init__(
+        self, store: str, header_layouts: Callable[[SparkSession, list[str]], DataFrame] | None = None, report: str | None = None
+    ):
         self.store = store
         self.header_layouts = header_layouts
+        self.report = report
 
     def _earlier(self, spark: SparkSession, name: str, batch_id: int, loads: list[str]) -> DataFrame:
-        state = read_state(spark, self.store, name)
-        return state.where((F.col("batch_id") < F.lit(batch_id)) & F.col("load_id").isin(loads))
+        """What batches before ``batch_id`` wrote for ``loads``; only the folders of these are listed."""
+        path = os.path.join(self.store, name)
+        folders = [f for f in (load_folder(spark, load) for load in loads) if collection_exists(spark, path, f)]
+        if not folders:
+            return spark.createDataFrame([], SCHEMAS[name])
+        state = spark.read.schema(SCHEMAS[name]).option("basePath", path).parquet(*[os.path.join(path, f) for f in folders])
+        return state.where(F.col("batch_id") < F.lit(batch_id))
 
     def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
         spark = deliveries.sparkSession
@@ -149,10 +161,15 @@ class FeedBatchProcessor:
             .withColumn("is_new", F.col("prior_first").isNull())
             .persist()
         )
+        arrivals = [lambda: self._write_arrivals(deliveries, prior_first, stamp)]
         try:
-            self._ingest_new_lines(
-                spark, marked, batch_id, loads, stamp, [lambda: self._write_arrivals(deliveries, prior_first, stamp)]
-            )
+            if self.report == ARRIVALS:
+                seen = marked.select(
+                    *LINE_KEY, F.lit(None).cast("binary").alias("value"), "first_fetched_at", "deliveries", "is_new", stamp.alias("batch_id")
+                )
+                run_concurrently(arrivals + [lambda: write_collection(seen, self.store, LINES, partition_by=("load_id", "batch_id"))])
+            else:
+                self._ingest_new_lines(spark, marked, batch_id, loads, stamp, arrivals if self.report is None else [])
         finally:
             marked.unpersist()
 
@@ -220,23 +237,23 @@ class FeedBatchProcessor:
         """
         store = self.store
         stamped = parsed.withColumn("batch_id", stamp)
-        writers = [
-            lambda: write_collection(
+        writers = {
+            REJECTS: lambda: write_collection(
                 feeds.rejected_lines(parsed).withColumn("batch_id", stamp), store, REJECTS,
                 partition_by=("dataset", "load_id", "batch_id"),
             ),
-            lambda: write_collection(
+            AGG_INGEST: lambda: write_collection(
                 feeds.ingest_summary(parsed, new_layouts).withColumn("batch_id", stamp), store, AGG_INGEST,
                 partition_by=("batch_id",),
             ),
-        ]
-        columns = feeds.collection_columns(layouts)
+        }
+        columns = feeds.collection_columns(layouts) if self.report is None else {}
         for dataset in sorted(present & set(columns)):
             rows = feeds.accepted_rows(
                 stamped.where(F.col("dataset") == dataset), dataset, layouts, columns=columns[dataset]
             ).withColumn("batch_id", stamp)
-            writers.append(
-                lambda rows=rows, dataset=dataset: write_collection(rows, store, dataset, partition_by=("load_id", "batch_id"))
+            writers[dataset] = lambda rows=rows, dataset=dataset: write_collection(
+                rows, store, dataset, partition_by=("load_id", "batch_id")
             )
 
         insurance = feeds.accepted_rows(stamped.where(F.col("file_name").startswith("insurance")), "insurance", layouts)
@@ -247,7 +264,7 @@ class FeedBatchProcessor:
             .withColumn("batch_id", stamp)
         )
         if any(d.startswith("insurance") for d in present):
-            writers.append(lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",)))
+            writers[AGG_INSURANCE] = lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",))
 
         benefits = feeds.accepted_rows(
             stamped.where(F.col("file_name").startswith("BenefitsCostSharing")), "BenefitsCostSharing", layouts
@@ -259,8 +276,8 @@ class FeedBatchProcessor:
             .withColumn("batch_id", stamp)
         )
         if any(d.startswith("BenefitsCostSharing") for d in present):
-            writers.append(lambda: write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",)))
-        return writers
+            writers[AGG_BENEFITS] = lambda: write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",))
+        return [write for name, write in writers.items() if self.report in (None, name)]
 
     def _write_arrivals(self, deliveries: DataFrame, prior_first: DataFrame, stamp) -> None:
         """Per (dataset, hour) deltas of new and repeated deliveries.
@@ -328,29 +345,34 @@ def _start(stream: DataFrame, processor: FeedBatchProcessor, store: str, availab
 
 
 def run_feed_stream(
-    spark: SparkSession, source: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession, source: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True,
+    report: str | None = None,
 ):
     """Start the checkpointed ingest stream over landed line files; with ``available_now``
-    it processes everything that has landed and stops (awaited here)."""
-    return _start(feed_stream(spark, source, max_files_per_trigger), FeedBatchProcessor(store), store, available_now)
+    it processes everything that has landed and stops (awaited here). With ``report`` it reads
+    only that report's files and keeps only the report."""
+    stream = feed_stream(spark, source, max_files_per_trigger)
+    if report is not None:
+        stream = stream.where(F.col("file_name").startswith(REPORT_FILES[report]))
+    return _start(stream, FeedBatchProcessor(store, report=report), store, available_now)
 
 
 def run_topic_ingest(
-    spark: SparkSession, log: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession, log: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True,
+    lines: DataFrame | None = None,
 ):
     """Consume published topic messages into the collections.
 
-    Messages carry no header line; each file's layout comes from the headers kept beside
-    its load in the log. Lines of a file whose layout is not there yet wait in the state
-    until a later batch of the same load finds it.
+    Messages come from the log, or from ``lines``, such as those of
+    :func:`ledgerlake.sources.message_log.subscribe_kafka`. They carry no header line; each
+    file's layout comes from the headers kept beside its load in the log. Lines of a file whose
+    layout is not there yet wait in the state until a later batch of the same load finds it.
     """
     from ledgerlake.sources.message_log import read_headers, subscribe_log
 
-    stream = subscribe_log(spark, log, max_files_per_trigger=max_files_per_trigger).select(
-        *[f.name for f in FEED_STRUCT.fields]
-    )
+    stream = subscribe_log(spark, log, max_files_per_trigger=max_files_per_trigger) if lines is None else lines
     processor = FeedBatchProcessor(store, header_layouts=lambda s, loads: read_headers(s, log, loads))
-    return _start(stream, processor, store, available_now)
+    return _start(stream.select(*[f.name for f in FEED_STRUCT.fields]), processor, store, available_now)
 
 
 # --- running reports over the stream's state ----------------------------------------
@@ -394,11 +416,15 @@ def feed_arrivals(spark: SparkSession, store: str) -> DataFrame:
 # --- jobs over a folder of tables ---------------------------------------------------
 
 
-def _stream_folder(spark: SparkSession, base_dir: str, store: str | None) -> str:
+def _stream_folder(spark: SparkSession, base_dir: str, store: str | None, report: str | None = None) -> str:
+    """Stream the line log and return the folder of the state. A single report has a folder, and so a
+    checkpoint, of its own within ``store``."""
     from ledgerlake.session import work_folder
 
     store = store or work_folder(spark, "feed_stream", fresh=True)
-    run_feed_stream(spark, table_path(base_dir, FEED_LINES), store)
+    if report is not None:
+        store = os.path.join(store, f"report{report}")
+    run_feed_stream(spark, table_path(base_dir, FEED_LINES), store, report=report)
     return store
 
 
@@ -407,12 +433,12 @@ def run_ingest_feeds_stream(spark: SparkSession, base_dir: str, store: str | Non
 
 
 def run_stream_insurance_smoker_rate(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    return insurance_smoker_rate(spark, _stream_folder(spark, base_dir, store))
+    return insurance_smoker_rate(spark, _stream_folder(spark, base_dir, store, AGG_INSURANCE))
 
 
 def run_stream_benefits_by_state(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    return benefits_by_state(spark, _stream_folder(spark, base_dir, store))
+    return benefits_by_state(spark, _stream_folder(spark, base_dir, store, AGG_BENEFITS))
 
 
 def run_stream_feed_arrivals(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    return feed_arrivals(spark, _stream_folder(spark, base_dir, store))
+    return feed_arrivals(spark, _stream_folder(spark, base_dir, store, ARRIVALS))

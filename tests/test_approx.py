@@ -19,6 +19,10 @@ def test_distinct_estimates(spark, request, folder):
         F.count_distinct(F.when(F.col("PlanId") != "", F.col("PlanId")))).collect()}
     est = {r[0]: r[1] for r in approx.run_approx_distinct_plans_by_state(spark, base).collect()}
     assert est.keys() == exact.keys() and all(within(est[k], exact[k]) for k in exact)
+    areas = read_table(spark, base, "service_area").where("SourceName IS NOT NULL")
+    exact = {r[0]: r[1] for r in areas.groupBy("SourceName").agg(F.count_distinct(F.when(F.col("County") != "", F.col("County")))).collect()}
+    est = {r[0]: r[1] for r in approx.run_approx_distinct_counties_by_source(spark, base).collect()}
+    assert est.keys() == exact.keys() and all(within(est[k], exact[k]) for k in exact)
     t = read_table(spark, base, "cdw_sapp_creditcard")
     exact = {r[0]: r[1] for r in t.where("BRANCH_CODE IS NOT NULL").groupBy("BRANCH_CODE").agg(F.count_distinct("CUST_SSN")).collect()}
     est = {r[0]: r[1] for r in approx.run_approx_distinct_customers_by_branch(spark, base).collect()}
