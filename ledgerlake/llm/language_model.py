@@ -1,36 +1,38 @@
 """Score texts with a smoothed n-gram model held in an Elias-Fano trie.
 
-Words are counted over the whole corpus. Those with at least a given share of all tokens (so there
-can't be more than one over that share) get numbers and form the first level of a trie; the runs of
-two, three, ... such words that are frequent enough by their own share form the next levels. The trie
-is therefore small at any corpus size and goes to every executor. The children of a node are stored
-as word numbers on top of what came before, which makes each level one rising sequence, as are the
-pointers to where a node's children begin. Elias-Fano coding stores rising numbers in about two bits
-plus their low bits, and a child is found by searching its parent's range for its number.
+Every n-gram of the corpus counts, however rare. The trie therefore grows with the corpus and is
+never whole in one place: a context and all words that follow it lie in the part that the context's
+hash belongs to. Texts are taken in slices. A slice sends each part its different n-grams once, with
+their occurrences among the texts learned from; the part adds them up over all slices and returns to
+each slice the counts it needs. One shuffle so both builds the trie and asks it, and a phrase that
+stands in every text costs one entry a slice. The contexts of a level are rising hashes, which
+Elias-Fano coding stores as their low bytes and about two bits more.
 
 Probabilities use absolute discounting: an n-gram's count gives up a fixed amount, and what the
 children of a context give up goes to the shorter context. At the bottom stand the words themselves.
-The rare ones, which the trie doesn't hold, are looked up by a join, so every word counts with its
-exact number of occurrences.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import flat_text, fold, read, slices, written
-from ledgerlake.llm.words import hash_words
+from ledgerlake.llm.tables import flat_text, fold, read, slices
+from ledgerlake.llm.words import hash_words, mix
 
 # The end of a text, counted like a word.
 END = np.uint64(0)
-WORD_SHARE, GRAM_SHARE = 2e-5, 1e-6
-_STEP = 2000  # steps of a probability's decimal logarithm
+# Bytes of text in a slice, and tokens for each part of the trie.
+SLICE, PART_TOKENS = 16 << 20, 2_000_000
+# Bits of a word's hash that tell it from the other words after the same context.
+_CHILD_BITS = 40
 
 
 class EliasFano:
@@ -40,7 +42,8 @@ class EliasFano:
     def __init__(self, values: np.ndarray) -> None:
         self.n = len(values)
         top = int(values[-1]) if self.n else 0
-        self.width = max(0, (top // max(self.n, 1)).bit_length() - 1)
+        # Whole bytes, so that they can be stored without gaps.
+        self.width = min(56, -(-max(0, (top // max(self.n, 1)).bit_length() - 1) // 8) * 8)
         low = values & ((1 << self.width) - 1)
         self.low = low.astype(np.min_scalar_type((1 << self.width) - 1))
         bits = np.zeros((self.n + (top >> self.width) + 2 + 63) // 64 * 64, np.uint8)
@@ -86,83 +89,18 @@ class EliasFano:
             k, at = k - np.where(skip, below, 0), at + half * skip
         return (word * 64 + at - i) << self.width | self.low[i].astype(np.int64)
 
+    def packed(self) -> bytes:
+        low = self.low.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.width // 8]
+        return np.array([self.n, self.width], "<i8").tobytes() + low.tobytes() + self.high.tobytes()
 
-def _coded(log10: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-log10 * _STEP), 0, 65535).astype(np.uint16)
-
-
-@dataclass
-class Level:
-    """The n-grams of one length: where each context's children begin, the children, the quantised
-    probability of each and what is left to shorter contexts after it."""
-
-    pointers: EliasFano
-    children: EliasFano
-    probability: np.ndarray
-    rest: np.ndarray
-
-
-@dataclass
-class Model:
-    """``words`` are the numbered words' hashes in order, ``counts`` their occurrences, ``total`` and
-    ``distinct`` the tokens and different words learned from, ``discount`` what each count gives up."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    discount: float
-    levels: list[Level] = field(default_factory=list)
-    rest: np.ndarray | None = None
-
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """The number of each token, -1 for those without."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
-
-    def word_log10(self, count: np.ndarray) -> np.ndarray:
-        """log10 of the probability of words with so many occurrences; 0 is any unknown word."""
-        unknown = max(self.discount * self.distinct, 1.0) / max(self.total, 1)
-        return np.log10(np.where(count > 0, np.maximum(count - self.discount, 1e-9) / max(self.total, 1), unknown))
-
-    def child(self, level: int, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The node of ``word`` under ``parent``, -1 if there is none. -1 has no children."""
-        found, asked = np.full(len(parent), -1), np.flatnonzero((parent >= 0) & (word >= 0))
-        size, children, pointers = len(self.words), self.levels[level].children, self.levels[level].pointers
-        if len(asked) and children.n:
-            codes, back = np.unique(parent[asked] * size + word[asked], return_inverse=True)
-            context = codes // size
-            begin, end = pointers[context], pointers[context + 1]
-            some = np.flatnonzero(begin < end)
-            at = children.find(codes[some])
-            hit = np.full(len(codes), -1)
-            inside = at < end[some]
-            hit[some[inside]] = np.where(children[at[inside]] == codes[some[inside]], at[inside], -1)
-            found[asked] = hit[back]
-        return found
-
-    def walk(self, number: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level above the first: the context's node and the n-gram's node at each token."""
-        node = number
-        for level in range(len(self.levels)):
-            context = np.full(len(number), -1)
-            context[1:] = np.where(text[1:] == text[:-1], node[:-1], -1)
-            node = self.child(level, context, number)
-            yield context, node
-
-    def log10(self, number: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the tokens before it. For a token without a
-        number, its own probability is still to be added."""
-        out = np.where(number >= 0, self.word_log10(self.counts[number]) if len(self.counts) else 0.0, 0.0)
-        rest = self.rest
-        for level, (context, node) in zip(self.levels, self.walk(number, text)):
-            known = context >= 0
-            out[known] -= rest[context[known]] / _STEP
-            out[node >= 0] = level.probability[node[node >= 0]] / -_STEP
-            rest = level.rest
-        return out
+    @staticmethod
+    def unpacked(data: bytes) -> np.ndarray:
+        """All numbers of a packed sequence."""
+        n, width = (int(x) for x in np.frombuffer(data, "<i8", 2))
+        low, end = np.zeros((n, 8), np.uint8), 16 + n * width // 8
+        low[:, : width // 8] = np.frombuffer(data, np.uint8, end - 16, 16).reshape(n, width // 8)
+        high = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=end), bitorder="little")) - np.arange(n)
+        return high << width | low.view("<i8").ravel()
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,104 +127,174 @@ def _counted(docs: DataFrame, keys) -> DataFrame:
     return docs.select("text").mapInArrow(partial, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, order: int = 3, word_share: float = WORD_SHARE, gram_share: float = GRAM_SHARE) -> tuple[Model, DataFrame]:
-    """A model of ``text`` in all rows of ``docs``, and the table of word counts (``key``, ``n``).
+def _small(values: np.ndarray) -> bytes:
+    """Whole numbers, most of them small, as compressed planes of bytes."""
+    return zlib.compress(values.astype("<u4" if values.max(initial=0) < 2**32 else "<u8").view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
-    Words with at least ``word_share`` of all tokens are numbered, and n-grams of them up to
-    ``order`` with at least ``gram_share`` are kept: 50,000 and a million at most for each length.
-    """
-    counts = written(_counted(docs, lambda data, offsets: tokens(data, offsets)[0]), "word_counts")
-    total, distinct, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    total = total or 0
-    top = counts.where(F.col("n") >= word_share * total).toPandas()
-    words = top["key"].to_numpy(np.int64).view(np.uint64)
-    by = np.argsort(words)
-    discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
-    model = Model(words[by], top["n"].to_numpy(np.int64)[by], total, distinct, discount)
-    size, spark = len(words), docs.sparkSession
-    # Words of each n-gram of the level before, and how often it occurs.
-    grams, seen = np.arange(size)[:, None], model.counts
-    for length in range(2, order + 1):
-        sent = spark.sparkContext.broadcast(model)
-
-        def extended(data: np.ndarray, offsets: np.ndarray, sent=sent) -> np.ndarray:
-            token, text = tokens(data, offsets)
-            number = sent.value.numbers(token)
-            node = number
-            for _, node in sent.value.walk(number, text):
-                pass
-            both = (text[1:] == text[:-1]) & (node[:-1] >= 0) & (number[1:] >= 0)
-            return node[:-1][both] * size + number[1:][both]
-
-        kept = _counted(docs, extended).where(F.col("n") >= gram_share * total).toPandas().sort_values("key")
-        key, n = kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-        parent, word = key // max(size, 1), key % max(size, 1)
-        share = (n - discount) / np.maximum(seen[parent], 1)
-        left = np.clip(1 - np.bincount(parent, share, len(seen)), 1e-9, 1)
-        rest = _coded(np.log10(left))
-        if length == 2:
-            model.rest = rest
-        else:
-            model.levels[-1].rest = rest
-        grams = np.concatenate([grams[parent], word[:, None]], axis=1)
-        shorter = model.log10(grams[:, 1:].ravel(), np.repeat(np.arange(len(grams)), length - 1)).reshape(-1, length - 1)[:, -1] if len(grams) else np.zeros(0)
-        probability = _coded(np.log10(np.clip(share + left[parent] * 10**shorter, 1e-30, 1)))
-        pointers = EliasFano(np.searchsorted(parent, np.arange(len(seen) + 1)))
-        model.levels.append(Level(pointers, EliasFano(key), probability, np.zeros(len(key), np.uint16)))
-        seen = n
-    return model, counts
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were learned from),
-    ``train_tokens``, ``base_score`` (add-one smoothed word counts) and ``score`` (this model), both
-    as log10 of the text's probability. NULL and empty texts consist of their end alone.
 
-    Words that the trie doesn't number are summed up for each document and joined with ``counts``;
-    the frequent words never enter that join, so none of its keys is hot.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, key long, n long"
+def _numbers(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(-1, n) if n else np.zeros((8, 0), np.uint8)
+    return np.ascontiguousarray(planes.T).view(f"<u{len(planes)}").ravel().astype(np.int64)
+
+
+@dataclass
+class Grams:
+    """The different n-grams of one length in a slice, in the order of their contexts' hashes.
+
+    ``contexts`` are those hashes, ``sizes`` the number of words after each and ``words`` these
+    words' hashes. ``gram`` is each token's n-gram and ``context`` each n-gram's context; tokens too
+    near the start of their text have the n-gram -1."""
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        base = np.log10((model.counts + 1) / (model.total + model.distinct + 1))
+    contexts: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    gram: np.ndarray
+    context: np.ndarray
+
+
+def grams(words: np.ndarray, number: np.ndarray, text: np.ndarray, order: int) -> Iterator[Grams]:
+    """The n-grams of two to ``order`` words; ``number`` is each token's place in the rising ``words``."""
+    before, hashes = number, (words >> np.uint64(1)).astype(np.int64)
+    for _ in range(2, order + 1):
+        at = np.flatnonzero((text[1:] == text[:-1]) & (before[:-1] >= 0)) + 1
+        codes, back = np.unique(before[at - 1] * len(words) + number[at], return_inverse=True)
+        parent, word = codes // len(words), codes % len(words)
+        new = np.diff(parent, prepend=-1) > 0
+        first = np.flatnonzero(new)
+        gram = np.full(len(number), -1)
+        gram[at] = back
+        yield Grams(hashes[parent[first]], np.diff(np.append(first, len(codes))), words[word], gram, np.cumsum(new) - 1)
+        longer = (mix(mix(hashes[parent].astype(np.uint64)) + words[word]) >> np.uint64(1)).astype(np.int64)
+        by = np.argsort(longer)
+        place = np.empty(len(by), np.int64)
+        place[by] = np.arange(len(by))
+        hashes, before = longer[by], np.full(len(number), -1)
+        before[at] = place[back]
+
+
+_SENT = "part int, slice long, length int, n long, contexts binary, sizes binary, words binary, counts binary, ids array<long>"
+_SENT_TYPE = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("length", pa.int32()), ("n", pa.int64()), *((c, pa.binary()) for c in ("contexts", "sizes", "words", "counts")), ("ids", pa.list_(pa.int64()))])
+
+
+def _row(*values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _SENT_TYPE)], schema=_SENT_TYPE)
+
+
+def _sliced(order: int, parts: int):
+    """Cuts texts into slices. Each gives a row of length 1 with its tokens, if any text is to be
+    scored, and for each part of the trie and each greater length a row of n-grams."""
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = TaskContext.get().partitionId() << 32
         for batch in batches:
             data, offsets = flat_text(batch.column(1))
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, last in slices(offsets):
+            learned, scored = (batch.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (2, 3))
+            for first, last in slices(offsets, SLICE):
                 token, text = tokens(data, offsets[first : last + 1])
-                number, size = model.numbers(token), last - first
-                known, rare = number >= 0, np.flatnonzero(number < 0)
-                sums = [np.bincount(text, minlength=size), np.bincount(text[known], minlength=size), np.bincount(text[known], base[number[known]], size), np.bincount(text, model.log10(number, text), size)]
-                both, n = np.unique(np.stack([text[rare].astype(np.uint64), token[rare]]), axis=1, return_counts=True) if len(rare) < 64 else _pairs(text[rare], token[rare])
-                # One row for the document and one for each of its rare words.
-                zeros = np.zeros(len(n), np.int64)
-                columns = [np.concatenate([sums[0], zeros]), np.concatenate([sums[1], zeros]), np.concatenate([sums[2], zeros.astype(float)]), np.concatenate([sums[3], zeros.astype(float)])]
-                rows = np.concatenate([np.arange(size), both[0].astype(np.int64)])
-                keys = np.concatenate([np.zeros(size, np.uint64) + ids[first:last].astype(np.uint64), both[1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[first:last][rows]), *map(pa.array, columns), pa.array(keys), pa.array(np.concatenate([np.zeros(size, np.int64), n]))], names=[c.split()[0] for c in schema.split(", ")])
-
-    rare = counts.where(F.col("n") < (int(model.counts.min()) if len(model.counts) else 2**62)).select("key", F.col("n").alias("c"))
-    parts = docs.select("doc_id", "text").mapInArrow(scored, schema).join(rare, "key", "left")
-    c, total, n = F.coalesce("c", F.lit(0)), max(model.total, 1), F.col("n")
-    unknown = float(model.word_log10(np.zeros(1, np.int64))[0])
-    own = F.when(c > 0, F.log10((c - model.discount) / total)).otherwise(unknown)
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(c > 0, n).otherwise(0)).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base_score") + n * F.log10((c + 1) / F.lit(float(model.total + model.distinct + 1)))).alias("base_score"),
-        F.sum(F.col("score") + n * own).alias("score"),
-    )
-
-
-def _pairs(text: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different (text, token) pairs and how often each occurs."""
-    order = np.lexsort((token, text))
-    text, token = text[order], token[order]
-    first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (token[1:] != token[:-1])]))
-    return np.stack([text[first].astype(np.uint64), token[first]]), np.diff(np.append(first, len(text)))
+                words, number = np.unique(token, return_inverse=True)
+                if scored[first:last].any():
+                    # Twice the number of tokens, one more if the text is to be scored.
+                    ends = np.bincount(text, minlength=last - first) * 2 + scored[first:last]
+                    yield _row(((key >> 32) + key) % parts, key, 1, len(token), EliasFano((words >> np.uint64(1)).astype(np.int64)).packed(), _small(ends), np.packbits((words & np.uint64(1)).astype(bool)).tobytes(), _small(number), batch.column(0).slice(first, last - first).to_pylist())
+                for length, g in enumerate(grams(words, number, text, order), 2):
+                    counted = (g.gram >= 0) & learned[first:last][text]
+                    counts = np.bincount(g.gram[counted], minlength=len(g.words))
+                    child = (g.words >> np.uint64(64 - _CHILD_BITS)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _CHILD_BITS // 8]
+                    begin = np.append(0, np.cumsum(g.sizes))
+                    cut = np.searchsorted(g.contexts, [(i << 63) // parts for i in range(parts)] + [2**63 - 1])
+                    cut[-1] = len(g.contexts)
+                    for part in np.flatnonzero(np.diff(cut)).tolist():
+                        a, b = cut[part], cut[part + 1]
+                        low = (part << 63) // parts
+                        yield _row(part, key, length, int(b - a), EliasFano(g.contexts[a:b] - low).packed(), _small(g.sizes[a:b]), child[begin[a] : begin[b]].tobytes(), _small(counts[begin[a] : begin[b]]), None)
+                key += 1
+
+    return sliced
+
+
+def _added_up(table: pa.Table) -> pa.Table:
+    """One part of the trie: the n-grams of all slices are added up, and each slice gets back, in its
+    own order, how often each n-gram and context occurs and how many words follow the context."""
+    length, out = table["length"].to_numpy(), [table.filter(pa.array(table["length"].to_numpy() == 1))]
+    for level in np.unique(length[length > 1]):
+        rows = table.filter(pa.array(length == level)).to_pylist()
+        contexts, where = np.unique(np.concatenate([EliasFano.unpacked(r["contexts"]) for r in rows]), return_inverse=True)
+        sizes = np.concatenate([_numbers(r["sizes"], r["n"]) for r in rows])
+        children = [np.frombuffer(r["words"], np.uint8).reshape(-1, _CHILD_BITS // 8) for r in rows]
+        ends = np.cumsum([len(c) for c in children])
+        counts = np.concatenate([_numbers(r["counts"], len(c)) for r, c in zip(rows, children)])
+        code = np.zeros((ends[-1], 8), np.uint8)
+        code[:, : _CHILD_BITS // 8] = np.concatenate(children)
+        code = code.view("<u8").ravel() | where.repeat(sizes).astype(np.uint64) << np.uint64(_CHILD_BITS)
+        code, back = np.unique(code, return_inverse=True)
+        seen = np.bincount(back, counts, len(code)).astype(np.int64)
+        parent = (code >> np.uint64(_CHILD_BITS)).astype(np.int64)
+        total = np.bincount(parent, seen, len(contexts)).astype(np.int64)
+        followers = np.bincount(parent, seen > 0, len(contexts)).astype(np.int64)
+        at = 0
+        for r, c, end in zip(rows, children, ends):
+            own = where[at : at + r["n"]]
+            at += r["n"]
+            out.append(pa.Table.from_batches([_row(r["part"], r["slice"], r["length"], r["n"], _small(total[own]), _small(followers[own]), len(c).to_bytes(8, "little"), _small(seen[back[end - len(c) : end]]), None)]))
+    return pa.concat_tables([t.cast(_SENT_TYPE) for t in out])
+
+
+def learn(docs: DataFrame, order: int = 3) -> tuple[tuple[DataFrame, int], DataFrame]:
+    """A model of ``text`` in all rows of ``docs``, with n-grams of up to ``order`` words, and the table
+    of word counts (``key``, ``n``). The n-grams are counted when texts are scored."""
+    return (docs, order), _counted(docs, lambda data, offsets: tokens(data, offsets)[0])
+
+
+def score(docs: DataFrame, model: tuple[DataFrame, int], counts: DataFrame) -> DataFrame:
+    """Per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were learned from),
+    ``train_tokens``, ``base_score`` (add-one smoothed word counts) and ``score`` (this model), both
+    as log10 of the text's probability. NULL and empty texts consist of their end alone."""
+    learned, order = model
+    asked = docs.select("doc_id", "text", F.lit(False).alias("learned"), F.lit(True).alias("scored"))
+    return _scored(asked.union(learned.select(F.lit(None).cast("long"), "text", F.lit(True), F.lit(False))), order, counts)
+
+
+def _scored(texts: DataFrame, order: int, counts: DataFrame) -> DataFrame:
+    """Scores of the texts marked ``scored`` under a model of those marked ``learned``."""
+    n = F.col("n")
+    total, distinct, once, twice, ends = (x or 0 for x in counts.agg(F.sum(n), F.count("*"), F.count_if(n == 1), F.count_if(n == 2), F.sum(F.when(F.col("key") == int(END), n))).first())
+    discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
+    unknown = max(discount * distinct, 1.0) / max(total, 1)
+    parts = total // PART_TOKENS + 1
+
+    def finished(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: (r["length"], r["part"]))
+        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        if not rows or rows[0]["length"] != 1:
+            return pa.table([pa.array([], t) for t in [pa.int64()] * 4 + [pa.float64()] * 2], names=names)
+        own = rows[0]
+        words = EliasFano.unpacked(own["contexts"]).astype(np.uint64) << np.uint64(1)
+        words |= np.unpackbits(np.frombuffer(own["words"], np.uint8), count=len(words)).astype(np.uint64)
+        number, sizes = _numbers(own["counts"], own["n"]), _numbers(own["sizes"], len(own["ids"]))
+        text = np.arange(len(sizes)).repeat(sizes >> 1)
+        # Something follows every word but the end, so a word occurs as often as it is a context.
+        seen = np.where(words == END, ends, 0)
+        chance = None
+        for length, g in enumerate(grams(words, number, text, order), 2):
+            of = [r for r in rows if r["length"] == length]
+            context, followers, count = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ([_numbers(r["contexts"], r["n"]) for r in of], [_numbers(r["sizes"], r["n"]) for r in of], [_numbers(r["counts"], int.from_bytes(r["words"], "little")) for r in of]))
+            if chance is None:
+                seen[words != END] = context
+                chance = np.where(seen > 0, np.maximum(seen - discount, 1e-9) / max(total, 1), unknown)[number]
+            at = np.flatnonzero(g.gram >= 0)
+            gram = g.gram[at]
+            after = g.context[gram]
+            known = context[after] > 0
+            at, gram, after = at[known], gram[known], after[known]
+            chance[at] = np.maximum(count[gram] - discount, 0) / context[after] + discount * followers[after] / context[after] * chance[at]
+        base = np.log10((seen + 1) / (total + distinct + 1))
+        asked, size = (sizes & 1).astype(bool), len(sizes)
+        sums = [sizes >> 1, np.bincount(text, seen[number] > 0, size).astype(np.int64), np.full(size, total), np.bincount(text, base[number], size), np.bincount(text, np.log10(chance), size)]
+        return pa.table([pa.array(own["ids"], pa.int64()).filter(pa.array(asked)), *(pa.array(x[asked]) for x in sums)], names=names)
+
+    sent = texts.select("doc_id", "text", "learned", "scored").mapInArrow(_sliced(order, parts), _SENT)
+    answers = sent.groupBy("part").applyInArrow(_added_up, _SENT)
+    return answers.groupBy("slice").applyInArrow(finished, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_score_language(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,5 +302,6 @@ def run_score_language(spark: SparkSession, base_dir: str) -> DataFrame:
     ``held_out`` marks the others."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     held_out: Column = fold(F.col("doc_id"), 7) == 2
-    model, counts = learn(docs.where(~held_out))
-    return score(docs, model, counts).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    (_, order), counts = learn(docs.where(~held_out))
+    texts = docs.select("doc_id", "text", F.coalesce(~held_out, F.lit(False)).alias("learned"), F.lit(True).alias("scored"))
+    return _scored(texts, order, counts).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

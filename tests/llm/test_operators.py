@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,10 +73,37 @@ def test_language_model_counts_and_improves(spark, odd_docs):
     assert language_model.score(odd_docs, *language_model.learn(odd_docs.limit(0))).where("n_known = 0 and score is not null").count() == odd_docs.count()
 
 
+def test_language_model_keeps_every_ngram(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 20_000)
+    rnd = random.Random(9)
+    learned = [["rare", "pair", "here"]] * 2 + [rnd.choices([f"w{i}" for i in range(40)], k=1000) for _ in range(120)]
+    asked = [["rare", "pair", "here"], ["w1", "rare", "pair", "w2"], ["new", "pair", "here"], learned[5]]
+    seen, after = Counter(), Counter()
+    for words in learned:
+        for n in (1, 2, 3):
+            seen.update(tuple([*words, None][i : i + n]) for i in range(len(words) + 2 - n))
+    after.update(gram[:-1] for gram in seen)
+    counts = [n for gram, n in seen.items() if len(gram) == 1]
+    total, once, twice = sum(counts), counts.count(1), counts.count(2)
+    discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (seen[gram] - discount) / total if seen[gram] else max(discount * len(counts), 1) / total
+        context, shorter = seen[gram[:-1]], chance(gram[1:])
+        return (max(seen[gram] - discount, 0) + discount * after[gram[:-1]] * shorter) / context if context else shorter
+
+    want = [sum(np.log10(chance(tuple([*words, None][max(0, i - 2) : i + 1]))) for i in range(len(words) + 1)) for words in asked]
+    table = [spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string") for texts in (learned, asked)]
+    got = {r.doc_id: r.score for r in language_model.score(table[1], *language_model.learn(table[0])).collect()}
+    assert [got[i] for i in range(len(asked))] == pytest.approx(want)
+
+
 def test_elias_fano_finds_and_returns():
     values = np.unique(np.random.default_rng(4).integers(0, 10**12, 3000))
     coded, asked = language_model.EliasFano(values), np.random.default_rng(5).integers(0, 10**12, 3000)
     assert (coded.find(asked) == np.searchsorted(values, asked)).all() and (coded[np.arange(len(values))] == values).all()
+    assert (language_model.EliasFano.unpacked(coded.packed()) == values).all()
 
 
 def test_top_products_equal_brute_force(spark):
