@@ -1,10 +1,12 @@
 """Corpus operators against plain versions, on made-up texts with odd rows, and on empty tables."""
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -118,6 +120,19 @@ def test_top_products_equal_brute_force(spark):
     assert got == want
 
 
+def test_top_products_take_large_components(spark):
+    rng = np.random.default_rng(8)
+    sizes = [1.0, 2e4, 3e7, 1e30]
+    rows = [(i, [float(x) for x in np.float32(rng.normal(size=6) * sizes[i % 4 if i % 3 else 0])]) for i in range(120)] + [(500, [float("inf")] * 6), (501, [float("-inf")] * 6)]
+    got = sorted(tuple(r) for r in nearest.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 10 < 2, k=70).collect())
+    whole = {i: [math.floor(Fraction(x) * 1024) for x in v] for i, v in rows[:120]}
+    want = []
+    for q in (i for i in whole if i % 10 < 2):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:70]
+        want += [(q, rank, i, -less if -(2**63) <= -less < 2**63 else None) for rank, (less, i) in enumerate(best, 1)]
+    assert got == want
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     rnd = random.Random(7)
     base = [" ".join(rnd.choices("abcdefghij", k=60)) for _ in range(20)]
