@@ -28,6 +28,8 @@ from ledgerlake.llm.components import components
 from ledgerlake.llm.tables import read, written
 
 MOST_BITS = 4
+# An anchor with more fingerprints than this is compared in blocks of about this size, two at a time.
+BLOCK = 4096
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 _SPACES = re.compile(rb"[\x20\x09-\x0D]+")
 
@@ -106,6 +108,21 @@ def _linked(members: np.ndarray, bits: int) -> list[tuple[int, int]]:
     return found
 
 
+def spread(copies: DataFrame) -> DataFrame:
+    """``copies`` (``anchor``, ``fingerprint``) with crowded anchors split up, so that no group grows
+    with the number of fingerprints at one anchor.
+
+    Such an anchor's fingerprints are dealt into blocks by hash. Each pair of blocks becomes an anchor
+    of its own, numbered above the 32 bits of the others, so any two fingerprints still meet.
+    """
+    crowded = copies.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    blocks, own = F.col("blocks"), F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.col("anchor") + (F.least(other, own) * blocks + F.greatest(other, own)) * F.lit(2**32))
+    at = F.when(blocks.isNull(), F.array("anchor")).otherwise(pairs)
+    return copies.join(F.broadcast(crowded), "anchor", "left").select(F.explode(at).alias("anchor"), "fingerprint")
+
+
 def links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     """Pairs (``a``, ``b``) of the distinct fingerprints in ``prints`` that connect all fingerprints
     within ``bits`` (4 at most) of one another; pairs that others already connect are left out."""
@@ -142,7 +159,7 @@ def links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
             yield pairs(rest_at, rest)
 
     copies = prints.select("fingerprint").distinct().mapInArrow(copied, "anchor long, fingerprint long")
-    return copies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "a long, b long")
+    return spread(copies).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words_in_shingle: int = 4, bits: int = MOST_BITS) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -146,6 +147,19 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_crowded_anchors_are_split_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK", 20)
+    copies = spark.range(210).select(F.when(F.col("id") < 200, 2**32 - 1).otherwise(7).alias("anchor"), F.col("id").alias("fingerprint"))
+    groups = [r.f for r in simhash.spread(copies).groupBy("anchor").agg(F.collect_list("fingerprint").alias("f")).collect()]
+    assert max(map(len, groups)) < 100
+    met = {pair for group in groups for pair in combinations(sorted(group), 2)}
+    assert met == {*combinations(range(200), 2), *combinations(range(200, 210), 2)}
+    # One bit apart each: all meet at few anchors and make one group.
+    prints = spark.range(512).select(F.col("id").alias("fingerprint"))
+    linked = simhash.components(simhash.links(prints, bits=1))
+    assert {(r.node, r.component) for r in linked.collect()} == {(i, 0) for i in range(512)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 0) for i in range(40)}
