@@ -1,7 +1,7 @@
 """Words of many texts at once, as 64-bit hashes.
 
 A word's hash is a polynomial in its bytes, computed for whole batches with array operations
-instead of a Python string for each word. Upper-case A-Z count as lower case.
+instead of a Python string for each word. Upper-case A-Z count as lower case unless asked otherwise.
 """
 
 from __future__ import annotations
@@ -33,10 +33,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache
-def _byte_values(word_bytes: bytes) -> np.ndarray:
+def _byte_values(word_bytes: bytes, exact: bool = False) -> np.ndarray:
     """A random number for each byte; 0 for bytes outside words."""
     values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if not exact:
+        values[65:91] = values[97:123]
     return np.where(np.frombuffer(word_bytes, bool), values, np.uint64(0))
 
 
@@ -47,14 +48,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = BETWEEN_SPACES, begin: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = BETWEEN_SPACES, begin: int | None = None, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``. With ``begin``,
-    only the first so many bytes of each word count.
+    only the first so many bytes of each word count. With ``exact``, upper case differs from lower.
 
     ``data`` is worked through in short pieces, cut between words, so memory stays
     near eight bytes a word however long a text is.
     """
-    values, hashes, places = _byte_values(word_bytes.tobytes()), [], []
+    values, hashes, places = _byte_values(word_bytes.tobytes(), exact), [], []
     at, end = int(offsets[0]), int(offsets[-1])
     while at < end:
         stop = min(at + _PIECE, end)
