@@ -34,8 +34,8 @@ TILE, REPEATS = 1 << 16, 4
 
 _KEY = ["doc_id", "text_hash"]
 _PIECES = "doc_id long, text_hash long, start long, end long, period long"
-_TILES = f"{_PIECES}, first long, least long, most long, words binary"
-_SCHEMA = pa.schema([*((c.split()[0], pa.int64()) for c in _TILES.split(", ")[:-1]), ("words", pa.binary())])
+_READ = f"{_PIECES}, first long, least long, most long, words binary, repeats boolean, text string"
+_SCHEMA = pa.schema([*((c.split()[0], pa.int64()) for c in _READ.split(", ")[:-3]), ("words", pa.binary()), ("repeats", pa.bool_()), ("text", pa.string())])
 
 
 def _equal_words(words: np.ndarray, at: np.ndarray, period: np.ndarray, room: np.ndarray, step: int) -> np.ndarray:
@@ -112,8 +112,9 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _SCHEMA], schema=_SCHEMA)
 
 
-def _read_tiles(tile: int):
-    """Solves texts of one tile, and returns the tiles of longer ones."""
+def _read_tiles(tile: int, with_texts: bool):
+    """Solves texts of one tile, and returns the tiles of longer ones. ``with_texts`` adds a row for each
+    text, which ``repeats`` unless no run can be in it."""
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,6 +133,10 @@ def _read_tiles(tile: int):
                 start, end, period = find_runs(words, bounds)
                 text = np.searchsorted(bounds, start, side="right") - 1
                 yield _batch(doc_id=ids.take(pa.array(text)), text_hash=hashes.take(pa.array(text)), start=start - bounds[text], end=end - bounds[text], period=period)
+                if with_texts:
+                    repeats = ~short
+                    repeats[text] = True
+                    yield _batch(doc_id=ids, text_hash=hashes, repeats=repeats, text=batch.column(2).slice(low, high - low))
 
     return solved
 
@@ -146,19 +151,16 @@ def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(doc_id=[doc_id.as_py()] * len(start), text_hash=[text_hash.as_py()] * len(start), start=start, end=end, period=period).select(range(5))
 
 
-def periodic_runs(docs: DataFrame, min_length: int = 6, tile: int = TILE) -> DataFrame:
-    """All runs of at least ``min_length`` words and four periods in the ``text`` of ``docs``.
-
-    Words are what white space (ASCII) divides, compared exactly. Each row has the text's ``doc_id`` and
-    ``text_hash`` (Spark's ``xxhash64``), the run's first word as ``start``, counted from 0, its ``length``
-    and its smallest ``period``, in words. NULL and empty texts have no runs. Rows that repeat both
-    ``doc_id`` and text count once; other columns are ignored.
-    """
+def _read(docs: DataFrame, tile: int, with_texts: bool) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    read = written(texts.mapInArrow(_read_tiles(tile), _TILES), "tiles")
+    return written(texts.mapInArrow(_read_tiles(tile, with_texts), _READ), "tiles")
+
+
+def _stitched(read: DataFrame, min_length: int) -> DataFrame:
+    """The runs that the pieces and tiles in ``read`` make up."""
     long = read.where("words is not null").select(*_KEY, "first", "least", "most", "words")
     solved = long.repartition("doc_id", "first", "most").mapInArrow(_solve_tiles, _PIECES)
-    pieces = read.where("words is null").select(*solved.columns).union(solved)
+    pieces = read.where("period is not null").select(*solved.columns).union(solved)
     in_order = Window.partitionBy(*_KEY, "period").orderBy("start", "end")
     so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") + F.col("period") > so_far, F.lit(True)).cast("int")
@@ -167,6 +169,17 @@ def periodic_runs(docs: DataFrame, min_length: int = 6, tile: int = TILE) -> Dat
     return runs.select(*_KEY, "start", (F.col("end") - F.col("start")).alias("length"), "period").where(F.col("length") >= min_length)
 
 
+def periodic_runs(docs: DataFrame, min_length: int = 6, tile: int = TILE) -> DataFrame:
+    """All runs of at least ``min_length`` words and four periods in the ``text`` of ``docs``.
+
+    Words are what white space (ASCII) divides, compared exactly. Each row has the text's ``doc_id`` and
+    ``text_hash`` (Spark's ``xxhash64``), the run's first word as ``start``, counted from 0, its ``length``
+    and its smallest ``period``, in words. NULL and empty texts have no runs. Rows that repeat both
+    ``doc_id`` and text count once; other columns are ignored.
+    """
+    return _stitched(_read(docs, tile, with_texts=False), min_length)
+
+
 def keep_words(data: np.ndarray, offsets: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of texts without the words marked in ``dropped``, joined by single spaces."""
     begin = int(offsets[0])
@@ -205,18 +218,22 @@ def _collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), texts, runs], names=["doc_id", "text", "runs"])
 
 
-def collapse_runs(docs: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """Per row of ``docs`` its ``doc_id``, its ``runs`` (start, length, period) in order, and its ``text``
-    without the words that a run repeats: of each run, only the first period stays. The words left are
-    joined by single spaces. NULL texts become empty. ``runs`` is what ``periodic_runs`` gives for ``docs``.
+def collapse_runs(docs: DataFrame, min_length: int = 6) -> DataFrame:
+    """Per row of ``docs`` its ``doc_id``, its ``runs`` (start, length, period) in order, as ``periodic_runs``
+    finds them, and its ``text`` without the words that a run repeats: of each run, only the first period
+    stays. The words left are joined by single spaces. NULL texts become empty.
+
+    Only texts in which something repeats travel to their runs.
     """
-    runs = periodic_runs(docs) if runs is None else runs
-    found = runs.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
-    found = written(found, "runs").withColumnsRenamed({"doc_id": "of", "text_hash": "hash"})
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    joined = texts.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left")
-    runs_type = "array<struct<start: long, length: long, period: long>>"
-    return joined.select("doc_id", "text", F.coalesce("runs", F.array().cast(runs_type)).alias("runs")).mapInArrow(_collapsed, f"doc_id long, text string, runs {runs_type}")
+    read = _read(docs, TILE, with_texts=True)
+    found = _stitched(read, min_length).groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
+    found = found.withColumnsRenamed({"doc_id": "of", "text_hash": "hash"})
+    own = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))
+    none = F.array().cast("array<struct<start: long, length: long, period: long>>")
+    repeating = read.where("repeats").join(found, own, "left").select("doc_id", "text", F.coalesce("runs", none).alias("runs"))
+    plain = read.where("not repeats").select("doc_id", "text", none.alias("runs"))
+    columns = "doc_id long, text string, runs array<struct<start: long, length: long, period: long>>"
+    return plain.mapInArrow(_collapsed, columns).union(repeating.mapInArrow(_collapsed, columns))
 
 
 def digest_runs(docs: DataFrame) -> DataFrame:
