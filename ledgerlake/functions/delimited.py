@@ -80,8 +80,8 @@ def strip_bom(text: Column) -> Column:
 
 
 def header_delimiter(header: Column) -> Column:
-    """',' when the header holds a comma, else a tab (also when it holds neither)."""
-    return F.when(header.contains(COMMA), F.lit(COMMA)).otherwise(F.lit(TAB))
+    """',' when the header holds a comma, else a tab (also when it holds neither); NULL without a header."""
+    return F.when(header.contains(COMMA), F.lit(COMMA)).when(header.isNotNull(), F.lit(TAB))
 
 
 def header_columns(header: Column, delimiter: Column) -> Column:
@@ -128,21 +128,27 @@ def reject_reason(text: Column, delimiter: Column, n_fields: Column, header_widt
     """Why a data line is set aside, or NULL when it is accepted.
 
     ``text`` is NULL for bytes that are not UTF-8; ``header_width`` is NULL when the file's
-    header line is missing.
+    header line is missing or can't be read, which is then the reason for all its lines.
     """
     return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit(MALFORMED))
+        F.when(header_width.isNull(), F.lit(MISSING_HEADER))
+        .when(text.isNull() | (text == F.lit("")), F.lit(MALFORMED))
         .when(~well_quoted(text, delimiter), F.lit(MALFORMED))
-        .when(header_width.isNull(), F.lit(MISSING_HEADER))
         .when(n_fields > header_width, F.lit(TOO_MANY_FIELDS))
         .when(n_fields < header_width, F.lit(TOO_FEW_FIELDS))
     )
 
 
-def field_named(fields: Column, columns: Column, name: str) -> Column:
-    """The field under header column ``name`` (first match), NULL when the header lacks it."""
-    pos = F.array_position(columns, F.lit(name))
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+def named_fields(columns: Column, fields: Column) -> Column:
+    """A line as a document: its fields in header order, each with its column's ``name`` and ``value``. Names
+    may repeat, or differ in case only."""
+    return F.zip_with(columns, fields, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+
+
+def value_named(document: Column, name: str) -> Column:
+    """The value under ``name`` in a document (first match), NULL when the header lacks it."""
+    at = F.array_position(document["name"], F.lit(name))
+    return F.when(at > 0, F.element_at(document["value"], at.cast("int")))
 
 
 def has_quoted_field(text: Column, delimiter: Column) -> Column:

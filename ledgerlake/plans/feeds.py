@@ -10,23 +10,25 @@ Plan shape: headers are read with a pushed-down ``line_no = 0`` filter into a la
 of one row per file, which is broadcast to the data lines after its row count is checked
 (over the limit it is joined with a shuffle instead). Data lines are de-duplicated by their
 identity (a shuffle on the full line key, so one large file is spread over all tasks) and
-parsed with native expressions. Nothing but layout row counts reaches the driver.
+parsed with native expressions. Nothing but layouts and counts reaches the driver.
 
-Writes go to a collection store (see :mod:`ledgerlake.sources.collections`), replacing the
-partitions of the loads being written, so re-running a load id adds nothing.
+Loading writes all datasets in one pass, as documents: arrays of names and values in header order,
+so any header fits, whatever its names. Each dataset has its own folder in the store. A file's lines
+are one partition of it, accepted and rejected ones together, so loading a file again replaces all
+that it left before and nothing else.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.functions import delimited as dl
 from ledgerlake.session import work_folder
-from ledgerlake.sources.collections import collection_exists, read_collection, run_concurrently, write_collection
+from ledgerlake.sources.collections import collection_exists, write_collection
 from ledgerlake.sources.tables import FEED_FETCHES, FEED_LINES, read_table
 
 FEED_SCHEMA = "load_id string, file_name string, line_no bigint, value binary, fetched_at timestamp"
@@ -55,7 +57,13 @@ DATASET_COLUMNS: dict[str, list[str]] = {
 LINE_KEY = ["load_id", "file_name", "line_no"]
 FILE_KEY = ["load_id", "file_name"]
 LAYOUTS = "_layouts"
-REJECTS = "_rejects"
+LAYOUT_SCHEMA = "load_id string, file_name string, dataset string, topic string, delimiter string, columns array<string>"
+
+# All data lines of fetched files: accepted ones as a document, rejected ones with a reason and their
+# bytes. The header is there too, as line 0, so that a file without data lines also replaces its past.
+DOCUMENTS = "documents"
+DOCUMENT = "array<struct<name: string, value: string>>"
+DOCUMENTS_SCHEMA = f"line_no bigint, reason string, value binary, document {DOCUMENT}, run string, dataset string, load_id string, file_name string"
 
 
 def for_dataset(feed_lines: DataFrame, prefix: str) -> DataFrame:
@@ -67,7 +75,8 @@ def for_dataset(feed_lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def file_layouts(feed_lines: DataFrame) -> DataFrame:
-    """One row per file with a header line: dataset, topic, delimiter and column names."""
+    """One row per file with a header line: dataset, topic, delimiter and column names. Delimiter and
+    columns are NULL when the header isn't UTF-8."""
     headers = (
         feed_lines.where(F.col("line_no") == 0)
         .groupBy(*FILE_KEY)
@@ -84,16 +93,6 @@ def file_layouts(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def collection_columns(layouts: DataFrame) -> dict[str, list[str]]:
-    """Per dataset, the columns of its collection: the usual ones, then all others that a header of
-    these files names. Only distinct headers reach the driver."""
-    found: dict[str, set[str]] = {}
-    for row in layouts.select("dataset", "columns").distinct().collect():
-        found.setdefault(row["dataset"], set()).update(c for c in row["columns"] if c)
-    usual = {dataset: DATASET_COLUMNS.get(dataset, []) for dataset in found}
-    return {dataset: [*usual[dataset], *sorted(names - set(usual[dataset]) - set(LINE_KEY))] for dataset, names in found.items()}
-
-
 # --- line parsing -------------------------------------------------------------------
 
 
@@ -134,31 +133,20 @@ def parse_data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(
-    parsed: DataFrame, dataset: str, layouts: DataFrame | None = None, *, columns: list[str] | None = None,
-    empty_as_null: bool = False,
-) -> DataFrame:
-    """The collection rows of ``dataset``: line identity, then its columns matched by name;
-    a column the file's header lacks is NULL, an empty field stays '' (NULL with
-    ``empty_as_null``).
-
-    When ``parsed`` no longer carries each file's column names, they are taken from
-    ``layouts`` (one row per file, joined back by file).
-    """
-    columns = columns or DATASET_COLUMNS[dataset]
-    rows = parsed.where(F.col("reason").isNull())
-    if "columns" not in rows.columns:
-        rows = rows.join(layouts.select(*FILE_KEY, "columns"), FILE_KEY, "inner")
-
-    def value(name: str):
-        field = dl.field_named(F.col("fields"), F.col("columns"), name)
-        return (F.when(field != F.lit(""), field) if empty_as_null else field).alias(name)
-
-    return rows.select(*LINE_KEY, *[value(c) for c in columns])
+def as_documents(parsed: DataFrame, empty_as_null: bool = False) -> DataFrame:
+    """Parsed lines as they are stored in ``DOCUMENTS``."""
+    fields = F.transform("fields", lambda v: F.when(v != "", v)) if empty_as_null else F.col("fields")
+    return parsed.select(
+        "dataset", *LINE_KEY, "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("reason").isNull(), dl.named_fields(F.col("columns"), fields)).alias("document"),
+    )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "dataset", "reason")
+def typed_rows(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """Accepted documents as rows: line identity, then ``columns`` matched by name. A column that the
+    file's header lacks is NULL; an empty field stays ''."""
+    accepted = documents.where(F.col("reason").isNull() & (F.col("line_no") > 0))
+    return accepted.select(*LINE_KEY, *[dl.value_named(F.col("document"), c).alias(c) for c in columns])
 
 
 def parse_feed(feed_lines: DataFrame, layouts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -183,18 +171,14 @@ FROM feed_lines GROUP BY load_id, file_name, line_no
 
 
 def feed_file_layouts(feed_lines: DataFrame) -> DataFrame:
-    """Each file's layout and its number of distinct data lines."""
-    counts = (
-        feed_lines.where(F.col("line_no") > 0)
-        .select(*LINE_KEY)
-        .distinct()
-        .groupBy(*FILE_KEY)
-        .agg(F.count(F.lit(1)).alias("data_lines"))
-    )
-    return (
-        file_layouts(feed_lines)
-        .join(counts, FILE_KEY, "left")
-        .select(*FILE_KEY, "dataset", "topic", "delimiter", "columns", F.coalesce("data_lines", F.lit(0)).alias("data_lines"))
+    """Every file's layout and its number of distinct data lines. Delimiter and columns are NULL for a
+    file without a header."""
+    lines = feed_lines.select(*LINE_KEY).distinct()
+    counts = lines.groupBy(*FILE_KEY).agg(F.count_if(F.col("line_no") > 0).alias("data_lines"))
+    layouts = file_layouts(feed_lines).drop("dataset", "topic")
+    name = F.col("file_name")
+    return counts.join(layouts, FILE_KEY, "left").select(
+        *FILE_KEY, dl.dataset_of(name).alias("dataset"), dl.topic_of(name).alias("topic"), "delimiter", "columns", "data_lines"
     )
 
 
@@ -208,11 +192,11 @@ l AS (SELECT load_id, file_name, split_part(file_name, '.', 1) AS topic,
 """
 
 FEED_FILE_LAYOUTS_SQL = FEED_LAYOUTS_CTE + """
-, d AS (SELECT load_id, file_name, count(DISTINCT line_no) AS n FROM feed_lines WHERE line_no > 0
+, d AS (SELECT load_id, file_name, count(DISTINCT line_no) FILTER (WHERE line_no > 0) AS n FROM feed_lines
         GROUP BY load_id, file_name)
-SELECT l.load_id, l.file_name, split_part(l.topic, '_', 1) AS dataset, l.topic, l.delimiter,
-       string_split(l.header, l.delimiter) AS columns, coalesce(d.n, 0) AS data_lines
-FROM l LEFT JOIN d ON d.load_id = l.load_id AND d.file_name = l.file_name
+SELECT d.load_id, d.file_name, split_part(split_part(d.file_name, '.', 1), '_', 1) AS dataset,
+       split_part(d.file_name, '.', 1) AS topic, l.delimiter, string_split(l.header, l.delimiter) AS columns, d.n AS data_lines
+FROM d LEFT JOIN l ON d.load_id = l.load_id AND d.file_name = l.file_name
 """
 
 FEED_HEADER_DRIFT_SQL = FEED_LAYOUTS_CTE + """
@@ -223,7 +207,7 @@ FROM l GROUP BY 1, 2
 
 def feed_header_drift(feed_lines: DataFrame) -> DataFrame:
     """Per dataset, each distinct ordered column list and how many files carry it."""
-    return file_layouts(feed_lines).groupBy("dataset", "columns").agg(F.count(F.lit(1)).alias("files"))
+    return file_layouts(feed_lines).where("columns is not null").groupBy("dataset", "columns").agg(F.count(F.lit(1)).alias("files"))
 
 
 def feed_line_accounting(feed_lines: DataFrame) -> DataFrame:
@@ -296,7 +280,7 @@ FROM k LEFT JOIN l USING (load_id, file_name) LEFT JOIN f USING (load_id, file_n
 
 def feed_reject_summary(feed_lines: DataFrame) -> DataFrame:
     _, parsed = parse_feed(feed_lines)
-    return rejected_lines(parsed).groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return parsed.where("reason is not null").groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def repair_quoted_comma_lines(feed_lines: DataFrame) -> DataFrame:
@@ -332,11 +316,6 @@ FROM feed_lines WHERE line_no > 0 GROUP BY load_id, file_name, line_no
 # --- loading collections ------------------------------------------------------------
 
 
-def write_layouts(layouts: DataFrame, store: str) -> None:
-    """Save each file's layout with its load, where consumers and restarts can find it."""
-    write_files(layouts, store, LAYOUTS)
-
-
 def write_files(rows: DataFrame, store: str, name: str, partition_by: tuple[str, ...] = ("load_id", "file_name")) -> None:
     """Write rows of fetched files, replacing what the same files wrote before. Rows are dealt by
     file first, so the number of written files follows the data, not the number of tasks."""
@@ -354,101 +333,80 @@ def ingest(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load fetched files into their datasets' collections.
 
-    Writes, replacing what the same files of the same loads wrote before: each dataset's accepted
-    rows, with every column that a header names, to the collection named after it, rejected lines with their reason to ``_rejects``, and
-    every file's layout to ``_layouts``. The parsed lines are persisted (memory, spilling
-    to disk) so the writes, submitted as concurrent jobs, read them instead of re-parsing;
-    a lost executor's share is recomputed from the short scan-and-parse lineage. A file
+    Every data line is written once, in a single pass over ``feed_lines``: to its dataset's folder within
+    ``documents``, with all header columns, or with the reason why it was rejected. Each file's
+    layout goes to ``_layouts``. Both replace what the same files of the same loads wrote before. A file
     belongs to a dataset by the part of its name before the first '.' and '_', or, with
     ``by_prefix``, when its name starts with the dataset name. Empty fields are stored as
     '' unless ``empty_as_null`` is set.
 
     Returns the per-dataset accepted and rejected counts (one row per dataset present) and
-    the written collections, read back.
+    the collections of ``datasets``, by default all, read back with their usual columns.
     """
-    from pyspark import StorageLevel
-
-    layouts = file_layouts(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    columns = collection_columns(layouts)
+    layouts = file_layouts(feed_lines)
+    write_files(layouts, store, LAYOUTS)
+    headers = layouts.select("dataset", *FILE_KEY, F.lit(0).cast("bigint").alias("line_no"))
     _, parsed = parse_feed(feed_lines, layouts)
-    # Keep only what the writes need: no line bytes, no per-row copy of the header names.
-    parsed = parsed.select(*LINE_KEY, "dataset", "reason", "fields").persist(StorageLevel.MEMORY_AND_DISK)
-    parsed.count()  # fill the cache once, before the concurrent writes read it
-    wanted = datasets or sorted({*DATASET_COLUMNS, *columns})
-
-    def dataset_writer(dataset: str):
-        member = F.col("file_name").startswith(dataset) if by_prefix else F.col("dataset") == dataset
-        names = columns.get(dataset) or DATASET_COLUMNS[dataset]
-        rows = accepted_rows(parsed.where(member), dataset, layouts, columns=names, empty_as_null=empty_as_null)
-        return lambda: write_files(rows, store, dataset)
-
-    try:
-        run_concurrently(
-            [
-                lambda: write_layouts(layouts, store),
-                lambda: write_files(rejected_lines(parsed), store, REJECTS, ("dataset", *FILE_KEY)),
-                *[dataset_writer(d) for d in wanted],
-            ]
-        )
-        counts = ingest_summary(parsed, layouts).collect()
-    finally:
-        parsed.unpersist()
-        layouts.unpersist()
+    run = uuid.uuid4().hex
+    rows = as_documents(parsed, empty_as_null).unionByName(headers, allowMissingColumns=True).withColumn("run", F.lit(run))
+    write_files(rows, store, DOCUMENTS, ("dataset", *FILE_KEY))
+    counts = count_lines(read_documents(spark, store).where(F.col("run") == run)).collect()
     summary = spark.createDataFrame(counts, "dataset string, accepted bigint, rejected bigint")
-    return summary, {d: read_dataset(spark, store, d) for d in wanted}
+    wanted = sorted({*DATASET_COLUMNS, *(r["dataset"] for r in counts)}) if datasets is None else datasets
+    return summary, {d: read_dataset(spark, store, d, by_prefix=by_prefix) for d in wanted}
 
 
-def read_dataset(spark: SparkSession, store: str, dataset: str) -> DataFrame:
+def read_layouts(spark: SparkSession, store: str) -> DataFrame:
+    """The layouts of all files in the store that have a header."""
+    if not collection_exists(spark, store, LAYOUTS):
+        return spark.createDataFrame([], LAYOUT_SCHEMA)
+    layouts = spark.read.schema(LAYOUT_SCHEMA).parquet(os.path.join(store, LAYOUTS))
+    return layouts.select(*[c.split()[0] for c in LAYOUT_SCHEMA.split(", ")]).where("columns is not null")
+
+
+def read_documents(spark: SparkSession, store: str) -> DataFrame:
+    """All stored lines, with the columns of ``DOCUMENTS_SCHEMA``."""
+    if not collection_exists(spark, store, DOCUMENTS):
+        return spark.createDataFrame([], DOCUMENTS_SCHEMA)
+    stored = spark.read.schema(DOCUMENTS_SCHEMA).parquet(os.path.join(store, DOCUMENTS))
+    # A partition of the empty name reads back as NULL.
+    return stored.withColumn("dataset", F.coalesce("dataset", F.lit("")))
+
+
+def read_dataset(spark: SparkSession, store: str, dataset: str, *, by_prefix: bool = False) -> DataFrame:
     """A dataset's collection with its columns in collection order (empty when absent). A dataset
     without usual columns has all those stored."""
     columns = DATASET_COLUMNS.get(dataset) or stored_columns(spark, store, dataset)
-    schema = ", ".join(["load_id string, file_name string, line_no bigint", *(f"`{c}` string" for c in columns)])
-    if not collection_exists(spark, store, dataset):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(store, dataset)).select(*LINE_KEY, *(f"`{c}`" for c in columns))
+    own = F.col("file_name").startswith(dataset) if by_prefix else F.col("dataset") == dataset
+    return typed_rows(read_documents(spark, store).where(own), columns)
 
 
 def stored_columns(spark: SparkSession, store: str, dataset: str) -> list[str]:
-    """All document columns that any load has written for ``dataset``, by name."""
-    if not collection_exists(spark, store, dataset):
-        return []
-    stored = spark.read.option("mergeSchema", "true").parquet(os.path.join(store, dataset)).columns
-    return sorted(set(stored) - {*LINE_KEY, "batch_id"})
-
-
-REJECT_SCHEMA = StructType(
-    [
-        StructField("load_id", StringType()),
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("dataset", StringType()),
-        StructField("reason", StringType()),
-    ]
-)
+    """All header names of ``dataset`` in the store that a table can have side by side, the usual ones
+    first. A name that differs from an earlier one only in case is left to the documents, and so are
+    empty ones and those of the line identity."""
+    headers = read_layouts(spark, store).where(F.col("dataset") == dataset)
+    found = {r["name"] for r in headers.select(F.explode("columns").alias("name")).distinct().collect()}
+    names = {c.lower(): None for c in [*LINE_KEY, ""]}
+    for name in [*DATASET_COLUMNS.get(dataset, []), *sorted(found)]:
+        names.setdefault(name.lower(), name)
+    return [name for name in names.values() if name]
 
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
-    """Rejected lines with their reason, as written by :func:`ingest`."""
-    return read_collection(spark, store, REJECTS, schema=REJECT_SCHEMA)
-
-
-def ingest_summary(parsed: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """Per dataset present: accepted and rejected distinct data lines.
-
-    With ``layouts``, a dataset whose files hold only a header line is present too, with
-    zero counts.
-    """
-    counts = parsed.groupBy("dataset").agg(
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    if layouts is None:
-        return counts
-    headed = layouts.select("dataset").distinct()
-    return counts.join(headed, "dataset", "full").select(
-        "dataset",
-        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+    """Rejected lines with their reason. A line that came before its file's header is no longer among them
+    once the header is there."""
+    rejected = read_documents(spark, store).where("reason is not null").select(*LINE_KEY, "dataset", "reason")
+    headed = read_layouts(spark, store).select(*FILE_KEY, F.lit(dl.MISSING_HEADER).alias("reason"))
+    return rejected.join(headed, [*FILE_KEY, "reason"], "left_anti").select(*LINE_KEY, "dataset", "reason")
+
+
+def count_lines(documents: DataFrame) -> DataFrame:
+    """Per dataset present: accepted and rejected data lines, zero where files have only a header."""
+    data = F.col("line_no") > 0
+    return documents.groupBy("dataset").agg(
+        F.count_if(data & F.col("reason").isNull()).alias("accepted"),
+        F.count_if(data & F.col("reason").isNotNull()).alias("rejected"),
     )
 
 
@@ -513,6 +471,14 @@ def run_ingest_plan_attributes(spark: SparkSession, base_dir: str, store: str |
     return _run_ingest_one(spark, base_dir, "PlanAttributes", store)
 
 
+def run_collect_feed_documents(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Load every file of every load, whatever its name and header; return all documents."""
+    store = store or work_folder(spark, "documents", fresh=True)
+    ingest(spark, _feed(spark, base_dir), store, [])
+    documents = read_documents(spark, store).where("reason is null and line_no > 0")
+    return documents.select("dataset", *LINE_KEY, "document")
+
+
 def run_publish_feed_topics(spark: SparkSession, base_dir: str, log: str | None = None) -> DataFrame:
     """Publish every distinct data line to its file's topic in a message log, with each
     file's header kept beside its load; returns the published messages."""

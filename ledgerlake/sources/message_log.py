@@ -123,16 +123,13 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, **options: str) -
     writer.save()
 
 
-def lines_from_kafka(messages: DataFrame) -> DataFrame:
-    """Feed lines from the Kafka source's ``key``, ``value`` and ``timestamp``. The key gives back the
-    line identity; messages without one are not feed lines and are left out."""
+def lines_from_messages(messages: DataFrame) -> DataFrame:
+    """Feed lines from messages with ``key`` and ``value``. The key gives back the line identity; messages
+    without one are not feed lines and are left out."""
     load_id, file_name, line_no = (
         F.regexp_extract(F.col("key").cast("string"), r"(?s)^(.*)/([^/]*)/(\d+)$", i) for i in (1, 2, 3)
     )
-    lines = messages.select(
-        load_id.alias("load_id"), file_name.alias("file_name"), line_no.try_cast("bigint").alias("line_no"), "value",
-        F.col("timestamp").alias("fetched_at"),
-    )
+    lines = messages.select(load_id.alias("load_id"), file_name.alias("file_name"), line_no.try_cast("bigint").alias("line_no"), "value")
     return lines.where("line_no is not null")
 
 
@@ -144,5 +141,5 @@ def subscribe_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[st
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .load()
-        .transform(lines_from_kafka)
+        .transform(lines_from_messages)
     )

@@ -1,102 +1,61 @@
-"""Checkpointed Structured Streaming ingest of the feed line log.
-
-Arriving feed lines (``load_id, file_name, line_no, value, fetched_at``) are processed in
-micro-batches by :class:`FeedBatchProcessor` through ``foreachBatch``. Its state lives in
-Parquet tables under one store folder, every table partitioned by ``batch_id`` (and the
-load) and written with dynamic partition overwrite:
-
-* ``_lines``: per line identity and batch, the first arrival in that batch, the number of
-  deliveries, and whether the batch saw the line for the first time; the bytes are kept
-  only for data lines still waiting for their file's header;
-* ``_layouts``: each file's header layout, saved in the batch the header arrived;
-* one collection per dataset and ``_rejects``: lines parsed in that batch;
-* ``_agg_*`` and ``_arrivals``: per-batch deltas of the running reports.
-
-Exactly-once: the stream's checkpoint records which input a batch covered; a batch that
-is retried after a failure recomputes from the same input and from state of earlier
-batches only (``batch_id < n``), and overwrites its own partitions, so it is written once.
-A redelivered line (even days later) is recognised against ``_lines`` and adds nothing.
-A data line that arrives before its file's header is kept (with its bytes) in ``_lines``
-and parsed in the batch where the header arrives; every other line is parsed straight
-from the micro-batch, so the state does not hold a second copy of the feed. Reads of earlier state are pruned to the loads present in
-the batch, so a batch costs in proportion to its loads, not to the whole history.
-
-Running reports are sums of the per-batch deltas: small tables, cheap to read at any time.
+"""Checkpointed Structured Streaming ingest of feed lines.
+
+Lines arrive in any order and may be delivered again, even days later. Spark's own keyed state
+remembers which lines were seen: it lies in the stream's checkpoint, so a restart knows it too, and a
+batch costs no more when much came before it. What is left, each line once, is parsed and written
+in micro-batches to the collections that the batch jobs write (see :mod:`ledgerlake.plans.feeds`):
+
+* ``documents``: accepted lines with all header columns, and rejected lines with their reason;
+* ``_layouts``: each file's header layout, saved in the batch in which the header arrived;
+* ``_region_counts`` and ``_state_counts``: what a batch adds to the running reports.
+
+Every table is partitioned by batch, and a batch that is retried after a failure replaces exactly what it
+wrote before. A data line whose file's header hasn't arrived yet is stored as rejected, with its bytes.
+The batch in which the header arrives parses it again, and from then on the rejection no longer counts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions import delimited as dl
 from ledgerlake.plans import feeds
 from ledgerlake.plans.marketplace import is_smoker
-from ledgerlake.sources.collections import collection_exists, load_folder, run_concurrently, write_collection
+from ledgerlake.session import work_folder
+from ledgerlake.sources.collections import collection_exists, write_collection
+from ledgerlake.sources.message_log import lines_from_messages, read_headers, subscribe_log
 from ledgerlake.sources.tables import FEED_LINES, table_path
 
 LINE_KEY = feeds.LINE_KEY
 FILE_KEY = feeds.FILE_KEY
 
-FEED_STRUCT = StructType(
-    [
-        StructField("load_id", StringType()),
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("value", BinaryType()),
-        StructField("fetched_at", TimestampType()),
-    ]
-)
-
-LINES = "_lines"
-LAYOUTS = "_layouts"
-REJECTS = "_rejects"
-AGG_INGEST = "_agg_ingest"
-AGG_INSURANCE = "_agg_insurance_region"
-AGG_BENEFITS = "_agg_benefits_state"
+REGION_COUNTS = "_region_counts"
+STATE_COUNTS = "_state_counts"
 ARRIVALS = "_arrivals"
+MESSAGE_COUNTS = "_message_counts"
 CHECKPOINT = "_checkpoint"
 
-# Reports that a stream can keep alone, and how the names of the files they read begin.
-REPORT_FILES = {AGG_INSURANCE: "insurance", AGG_BENEFITS: "BenefitsCostSharing", ARRIVALS: ""}
-
-
-def _schema(*fields: tuple[str, object]) -> StructType:
-    return StructType([StructField(n, t) for n, t in fields])
-
-
 SCHEMAS = {
-    LINES: _schema(
-        ("load_id", StringType()), ("file_name", StringType()), ("line_no", LongType()), ("value", BinaryType()),
-        ("first_fetched_at", TimestampType()), ("deliveries", LongType()), ("is_new", BooleanType()),
-        ("batch_id", LongType()),
-    ),
-    LAYOUTS: _schema(
-        ("load_id", StringType()), ("file_name", StringType()), ("dataset", StringType()), ("topic", StringType()),
-        ("delimiter", StringType()), ("columns", ArrayType(StringType())), ("batch_id", LongType()),
-    ),
-    AGG_INGEST: _schema(("dataset", StringType()), ("accepted", LongType()), ("rejected", LongType()), ("batch_id", LongType())),
-    AGG_INSURANCE: _schema(("region", StringType()), ("rows", LongType()), ("smokers", LongType()), ("batch_id", LongType())),
-    AGG_BENEFITS: _schema(("StateCode", StringType()), ("BenefitName", LongType()), ("batch_id", LongType())),
-    ARRIVALS: _schema(
-        ("dataset", StringType()), ("hour", TimestampType()), ("new_lines", LongType()), ("redeliveries", LongType()),
-        ("batch_id", LongType()),
-    ),
+    REGION_COUNTS: "region string, rows bigint, smokers bigint, batch_id bigint",
+    STATE_COUNTS: "StateCode string, BenefitName bigint, batch_id bigint",
+    ARRIVALS: "dataset string, hour timestamp, new_lines bigint, redeliveries bigint, batch_id bigint",
+    MESSAGE_COUNTS: "topic string, messages bigint, load_id string",
 }
 
+# Reports that a stream can keep alone, and how the names of the files they read begin.
+REPORT_FILES = {REGION_COUNTS: "insurance", STATE_COUNTS: "BenefitsCostSharing"}
+
+# Keeps the state on disk beside the executors' memory, for more keys than fit there.
+_STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def utc_hour(ts: Column) -> Column:
     """The timestamp truncated to the hour in UTC, whatever the session time zone."""
@@ -104,215 +63,85 @@ def utc_hour(ts: Column) -> Column:
 
 
 def read_state(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A state table (empty with its schema when nothing was written yet)."""
-    schema = SCHEMAS[name]
+    """One of the tables in ``SCHEMAS`` (empty when nothing was written yet)."""
     if not collection_exists(spark, store, name):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(store, name))
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(store, name))
+
 
+# --- loading a micro-batch ----------------------------------------------------------
 
-class FeedBatchProcessor:
-    """``foreachBatch`` function that ingests one micro-batch of feed line deliveries.
 
-    ``header_layouts(spark, load_ids)``, when given, supplies file layouts kept outside the
-    stream (the headers published beside topic messages); a layout seen there for the first
-    time counts as that file's header arriving in the batch. ``report``, one of the keys of
-    ``REPORT_FILES``, limits the writes to that report and what it needs.
+def region_counts(documents: DataFrame) -> DataFrame:
+    """Rows and smokers per region among the accepted insurance lines."""
+    people = feeds.typed_rows(documents.where(F.col("file_name").startswith("insurance")), feeds.DATASET_COLUMNS["insurance"])
+    return people.where("region is not null").groupBy("region").agg(F.count("*").alias("rows"), F.count_if(is_smoker()).alias("smokers"))
+
+
+def state_counts(documents: DataFrame) -> DataFrame:
+    """Benefit rows per state among the accepted lines."""
+    own = documents.where(F.col("file_name").startswith("BenefitsCostSharing"))
+    benefits = feeds.typed_rows(own, ["StateCode", "BenefitName"])
+    return benefits.where("StateCode is not null").groupBy("StateCode").agg(F.count("BenefitName").alias("BenefitName"))
+
+
+class FeedBatchLoader:
+    """``foreachBatch`` function that loads lines which no earlier batch had.
+
+    ``header_layouts(spark)``, when given, supplies layouts that are kept outside the stream, for messages
+    without header lines. ``report``, one of ``REPORT_FILES``, limits the writes to that report and
+    what it needs.
     """
 
-    def __init__(
-        self, store: str, header_layouts: Callable[[SparkSession, list[str]], DataFrame] | None = None, report: str | None = None
-    ):
-        self.store = store
-        self.header_layouts = header_layouts
-        self.report = report
-
-    def _earlier(self, spark: SparkSession, name: str, batch_id: int, loads: list[str]) -> DataFrame:
-        """What batches before ``batch_id`` wrote for ``loads``; only the folders of these are listed."""
-        path = os.path.join(self.store, name)
-        folders = [f for f in (load_folder(spark, load) for load in loads) if collection_exists(spark, path, f)]
-        if not folders:
-            return spark.createDataFrame([], SCHEMAS[name])
-        state = spark.read.schema(SCHEMAS[name]).option("basePath", path).parquet(*[os.path.join(path, f) for f in folders])
-        return state.where(F.col("batch_id") < F.lit(batch_id))
-
-    def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
-        spark = deliveries.sparkSession
-        deliveries = deliveries.select(*[f.name for f in FEED_STRUCT.fields]).persist()
-        try:
-            self._process(spark, deliveries, int(batch_id))
-        finally:
-            deliveries.unpersist()
-
-    def _process(self, spark: SparkSession, deliveries: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).cast("bigint")
-        loads = [r["load_id"] for r in deliveries.select("load_id").distinct().collect()]
-        if not loads:
-            return
-        # Line identities of this batch, against what earlier batches saw.
-        prior_first = (
-            self._earlier(spark, LINES, batch_id, loads)
-            .groupBy(*LINE_KEY)
-            .agg(F.min("first_fetched_at").alias("prior_first"))
-        )
-        marked = (
-            feeds.distinct_lines(deliveries)
-            .join(prior_first, LINE_KEY, "left")
-            .withColumn("is_new", F.col("prior_first").isNull())
-            .persist()
-        )
-        arrivals = [lambda: self._write_arrivals(deliveries, prior_first, stamp)]
+    def __init__(self, store: str, header_layouts: Callable[[SparkSession], DataFrame] | None = None, report: str | None = None) -> None:
+        self.store, self.header_layouts, self.report = store, header_layouts, report
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        # The batch is read for its headers and for its data; its state is worked out once.
+        lines = lines.persist()
         try:
-            if self.report == ARRIVALS:
-                seen = marked.select(
-                    *LINE_KEY, F.lit(None).cast("binary").alias("value"), "first_fetched_at", "deliveries", "is_new", stamp.alias("batch_id")
-                )
-                run_concurrently(arrivals + [lambda: write_collection(seen, self.store, LINES, partition_by=("load_id", "batch_id"))])
-            else:
-                self._ingest_new_lines(spark, marked, batch_id, loads, stamp, arrivals if self.report is None else [])
+            self._load(lines, batch_id)
         finally:
-            marked.unpersist()
-
-    def _ingest_new_lines(
-        self, spark: SparkSession, marked: DataFrame, batch_id: int, loads: list[str], stamp, also: list
-    ) -> None:
-        """Save layouts and the line log, parse what can be parsed, and run the writes of
-        this batch (plus ``also``) as concurrent jobs."""
-        store = self.store
-        new_lines = marked.where(F.col("is_new")).select(*LINE_KEY, "value", "first_fetched_at")
-
-        # Layouts: headers first seen now are saved; every header known so far is used.
-        new_layouts = feeds.file_layouts(new_lines.withColumnRenamed("first_fetched_at", "fetched_at"))
+            lines.unpersist()
+
+    def _layouts(self, spark: SparkSession) -> DataFrame:
+        if not collection_exists(spark, self.store, feeds.LAYOUTS):
+            return spark.createDataFrame([], f"{feeds.LAYOUT_SCHEMA}, batch_id bigint")
+        return spark.read.schema(f"{feeds.LAYOUT_SCHEMA}, batch_id bigint").parquet(os.path.join(self.store, feeds.LAYOUTS))
+
+    def _load(self, lines: DataFrame, batch_id: int) -> None:
+        spark, store = lines.sparkSession, self.store
+        arrived = feeds.file_layouts(lines).where("columns is not null")
         if self.header_layouts is not None:
-            known_before = self._earlier(spark, LAYOUTS, batch_id, loads).select(*FILE_KEY)
-            kept = self.header_layouts(spark, loads).select(*FILE_KEY, "dataset", "topic", "delimiter", "columns")
-            new_layouts = new_layouts.unionByName(kept.join(known_before, FILE_KEY, "left_anti")).dropDuplicates(FILE_KEY)
-        write_collection(new_layouts.withColumn("batch_id", stamp), store, LAYOUTS, partition_by=("load_id", "batch_id"))
-        all_layouts = self._earlier(spark, LAYOUTS, batch_id + 1, loads).drop("batch_id")
-        headed = all_layouts.select(*FILE_KEY, F.lit(True).alias("_headed"))
-
-        # The line log keeps identity, first arrival and deliveries per batch; the bytes only
-        # of data lines whose file's header has not arrived yet.
-        pending = F.col("is_new") & (F.col("line_no") > 0) & F.col("_headed").isNull()
-        line_rows = marked.join(headed, FILE_KEY, "left").select(
-            *LINE_KEY,
-            F.when(pending, F.col("value")).alias("value"),
-            "first_fetched_at",
-            "deliveries",
-            "is_new",
-            stamp.alias("batch_id"),
-        )
-        write_collection(line_rows, store, LINES, partition_by=("load_id", "batch_id"))
-
-        # Lines to parse now: new data lines of files with a header, and lines that waited
-        # for a header that arrived in this batch.
-        ready = (
-            new_lines.where(F.col("line_no") > 0).join(headed.drop("_headed"), FILE_KEY, "left_semi").select(*LINE_KEY, "value")
-        )
-        waiting = (
-            self._earlier(spark, LINES, batch_id, loads)
-            .where(F.col("value").isNotNull() & (F.col("line_no") > 0))
-            .join(new_layouts.select(*FILE_KEY), FILE_KEY, "left_semi")
-            .select(*LINE_KEY, "value")
-        )
-        parsed = (
-            feeds.parse_data_lines(ready.unionByName(waiting), all_layouts)
-            .select(*LINE_KEY, "dataset", "reason", "fields")
-            .persist()
-        )
-        try:
-            parsed.count()  # fill the cache once, before the concurrent writes read it
-            present = {r["dataset"] for r in parsed.select("dataset").distinct().collect()}
-            run_concurrently(self._write_parsed(parsed, stamp, all_layouts, new_layouts, present) + also)
-        finally:
-            parsed.unpersist()
-
-    def _write_parsed(
-        self, parsed: DataFrame, stamp, layouts: DataFrame, new_layouts: DataFrame, present: set[str]
-    ) -> list:
-        """Writers for the lines parsed in this batch: collections, rejects, report deltas.
-
-        Only datasets with lines in the batch (``present``, at most one name per dataset)
-        get writes; the others have nothing to add.
-        """
-        store = self.store
-        stamped = parsed.withColumn("batch_id", stamp)
-        writers = {
-            REJECTS: lambda: write_collection(
-                feeds.rejected_lines(parsed).withColumn("batch_id", stamp), store, REJECTS,
-                partition_by=("dataset", "load_id", "batch_id"),
-            ),
-            AGG_INGEST: lambda: write_collection(
-                feeds.ingest_summary(parsed, new_layouts).withColumn("batch_id", stamp), store, AGG_INGEST,
-                partition_by=("batch_id",),
-            ),
-        }
-        columns = feeds.collection_columns(layouts) if self.report is None else {}
-        for dataset in sorted(present & set(columns)):
-            rows = feeds.accepted_rows(
-                stamped.where(F.col("dataset") == dataset), dataset, layouts, columns=columns[dataset]
-            ).withColumn("batch_id", stamp)
-            writers[dataset] = lambda rows=rows, dataset=dataset: write_collection(
-                rows, store, dataset, partition_by=("load_id", "batch_id")
-            )
-
-        insurance = feeds.accepted_rows(stamped.where(F.col("file_name").startswith("insurance")), "insurance", layouts)
-        region_counts = (
-            insurance.where(F.col("region").isNotNull())
-            .groupBy("region")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_smoker()).alias("smokers"))
-            .withColumn("batch_id", stamp)
-        )
-        if any(d.startswith("insurance") for d in present):
-            writers[AGG_INSURANCE] = lambda: write_collection(region_counts, store, AGG_INSURANCE, partition_by=("batch_id",))
-
-        benefits = feeds.accepted_rows(
-            stamped.where(F.col("file_name").startswith("BenefitsCostSharing")), "BenefitsCostSharing", layouts
-        )
-        state_counts = (
-            benefits.where(F.col("StateCode").isNotNull())
-            .groupBy("StateCode")
-            .agg(F.count("BenefitName").alias("BenefitName"))
-            .withColumn("batch_id", stamp)
-        )
-        if any(d.startswith("BenefitsCostSharing") for d in present):
-            writers[AGG_BENEFITS] = lambda: write_collection(state_counts, store, AGG_BENEFITS, partition_by=("batch_id",))
-        return [write for name, write in writers.items() if self.report in (None, name)]
-
-    def _write_arrivals(self, deliveries: DataFrame, prior_first: DataFrame, stamp) -> None:
-        """Per (dataset, hour) deltas of new and repeated deliveries.
-
-        A delivery is new when it is the earliest of its line. The earliest delivery in
-        the batch is new unless an earlier batch saw the line at an earlier or equal time;
-        when it is earlier than what was counted as new before, that earlier count moves
-        to the redeliveries of its hour.
-        """
-        from pyspark.sql import Window
-
-        earliest_first = Window.partitionBy(*LINE_KEY).orderBy("fetched_at", "value")
-        ranked = deliveries.withColumn("_rn", F.row_number().over(earliest_first)).join(prior_first, LINE_KEY, "left")
-        is_new = (F.col("_rn") == 1) & (F.col("prior_first").isNull() | (F.col("fetched_at") < F.col("prior_first")))
-        dataset = dl.dataset_of(F.col("file_name"))
-        hour = utc_hour(F.col("fetched_at"))
-        own = ranked.select(
-            dataset.alias("dataset"),
-            hour.alias("hour"),
-            F.when(is_new, 1).otherwise(0).alias("n"),
-            F.when(is_new, 0).otherwise(1).alias("r"),
-        )
-        moved = ranked.where(is_new & F.col("prior_first").isNotNull()).select(
-            dataset.alias("dataset"), utc_hour(F.col("prior_first")).alias("hour"), F.lit(-1).alias("n"), F.lit(1).alias("r")
-        )
-        deltas = (
-            own.unionByName(moved)
-            .groupBy("dataset", "hour")
-            .agg(F.sum("n").cast("bigint").alias("new_lines"), F.sum("r").cast("bigint").alias("redeliveries"))
-            .withColumn("batch_id", stamp)
-        )
-        write_collection(deltas, self.store, ARRIVALS, partition_by=("batch_id",))
-
-
-# --- running the stream -------------------------------------------------------------
+            before = self._layouts(spark).where(F.col("batch_id") < batch_id)
+            arrived = arrived.unionByName(self.header_layouts(spark).select(*arrived.columns)).join(before, FILE_KEY, "left_anti")
+        write_collection(arrived.withColumn("batch_id", F.lit(batch_id)), store, feeds.LAYOUTS, partition_by=("batch_id",))
+        layouts = self._layouts(spark).where(F.col("batch_id") <= batch_id)
+        arrived = layouts.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+        due = lines.select(*LINE_KEY, "value")
+        if not arrived.isEmpty():
+            waiting = self._stored(spark).where((F.col("reason") == dl.MISSING_HEADER) & (F.col("batch_id") < batch_id))
+            due = due.unionByName(waiting.join(arrived, FILE_KEY, "left_semi").select(*due.columns))
+        rows = feeds.as_documents(feeds.parse_data_lines(due, layouts.drop("batch_id")))
+        headers = arrived.select("dataset", *FILE_KEY, F.lit(0).cast("bigint").alias("line_no"))
+        rows = rows.unionByName(headers, allowMissingColumns=True)
+        kept = rows if self.report is None else rows.where(F.col("reason") == dl.MISSING_HEADER)
+        write_collection(kept.withColumn("batch_id", F.lit(batch_id)), store, feeds.DOCUMENTS, partition_by=("dataset", "batch_id"))
+        if self.report is None:
+            rows = self._stored(spark).where(F.col("batch_id") == batch_id)
+        for name, counted in ((REGION_COUNTS, region_counts), (STATE_COUNTS, state_counts)):
+            if self.report in (None, name):
+                write_collection(counted(rows).withColumn("batch_id", F.lit(batch_id)), store, name, partition_by=("batch_id",))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        schema = f"{feeds.DOCUMENTS_SCHEMA}, batch_id bigint"
+        if not collection_exists(spark, self.store, feeds.DOCUMENTS):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(os.path.join(self.store, feeds.DOCUMENTS))
+
+
+# --- running streams ----------------------------------------------------------------
 
 
 # Landed files that one micro-batch takes in unless stated otherwise.
@@ -325,25 +154,45 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     ``source`` is a folder of Parquet files, or one Parquet file (its folder is watched,
     restricted to that file name).
     """
-    reader = spark.readStream.schema(FEED_STRUCT)
+    reader = spark.readStream.schema(feeds.FEED_SCHEMA)
     reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        reader = reader.option("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
     return reader.parquet(source)
 
 
-def _start(stream: DataFrame, processor: FeedBatchProcessor, store: str, available_now: bool):
-    writer = (
-        stream.writeStream.foreachBatch(processor).option("checkpointLocation", os.path.join(store, CHECKPOINT))
-    )
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state as ``_STATE`` says, unless the session has a setting."""
+    own = {k: v for k, v in _STATE.items() if not spark.sparkContext.getConf().contains(k)}
+    before = {k: spark.conf.get(k) for k in own}
+    for k, v in own.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def _start(stream: DataFrame, load: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str = "append"):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
 
 
+def load_lines(lines: DataFrame, store: str, *, available_now: bool = True, **loader):
+    """Load a stream of feed lines, each once. ``loader`` goes to :class:`FeedBatchLoader`."""
+    once = lines.select(*LINE_KEY, "value").dropDuplicates(LINE_KEY)
+    return _start(once, FeedBatchLoader(store, **loader), os.path.join(store, CHECKPOINT), available_now)
+
+
 def run_feed_stream(
     spark: SparkSession, source: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True,
     report: str | None = None,
@@ -354,7 +203,7 @@ def run_feed_stream(
     stream = feed_stream(spark, source, max_files_per_trigger)
     if report is not None:
         stream = stream.where(F.col("file_name").startswith(REPORT_FILES[report]))
-    return _start(stream, FeedBatchProcessor(store, report=report), store, available_now)
+    return load_lines(stream, store, available_now=available_now, report=report)
 
 
 def run_topic_ingest(
@@ -366,61 +215,112 @@ def run_topic_ingest(
     Messages come from the log, or from ``lines``, such as those of
     :func:`ledgerlake.sources.message_log.subscribe_kafka`. They carry no header line; each
     file's layout comes from the headers kept beside its load in the log. Lines of a file whose
-    layout is not there yet wait in the state until a later batch of the same load finds it.
+    layout is not there yet wait until a later batch finds it.
     """
-    from ledgerlake.sources.message_log import read_headers, subscribe_log
-
     stream = subscribe_log(spark, log, max_files_per_trigger=max_files_per_trigger) if lines is None else lines
-    processor = FeedBatchProcessor(store, header_layouts=lambda s, loads: read_headers(s, log, loads))
-    return _start(stream.select(*[f.name for f in FEED_STRUCT.fields]), processor, store, available_now)
+    return load_lines(stream, store, available_now=available_now, header_layouts=lambda s: read_headers(s, log))
 
 
-# --- running reports over the stream's state ----------------------------------------
+def ingest_messages(messages: DataFrame, layouts: DataFrame, store: str) -> DataFrame:
+    """Load all that a stream of ``topic``, ``key`` and ``value`` has to offer into the collections, and count it.
+
+    ``layouts`` has each file's layout, as :func:`ledgerlake.plans.feeds.file_layouts` gives it. Per topic, the
+    result counts all ``messages``, and the different lines that were ``loaded`` or ``rejected``. It covers
+    everything since the checkpoint in ``store`` began.
+    """
+    spark = messages.sparkSession
+
+    def count(topics: DataFrame, _: int) -> None:
+        write_collection(topics, store, MESSAGE_COUNTS, load_id="current")
+
+    per_topic = messages.groupBy("topic").agg(F.count("*").alias("messages"))
+    _start(per_topic, count, os.path.join(store, f"{CHECKPOINT}{MESSAGE_COUNTS}"), True, mode="complete")
+    load_lines(lines_from_messages(messages), store, header_layouts=lambda _: layouts)
+    lines = current_documents(spark, store).where("line_no > 0").groupBy(dl.topic_of(F.col("file_name")).alias("topic")).agg(
+        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    )
+    counted = read_state(spark, store, MESSAGE_COUNTS).drop("load_id")
+    return counted.join(lines, "topic", "left").select("topic", "messages", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded", "rejected")])
+
+
+# --- arrivals -----------------------------------------------------------------------
+
+# Lines of a file that share one piece of state, and the time of lines that haven't arrived.
+_BLOCK, _NEVER = 4096, np.iinfo(np.int64).max
+
+
+def _count_arrivals(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a block of lines adds to the counts of each hour. The state is the block's first arrivals. When an
+    earlier delivery than the known first turns up, the old one becomes a redelivery of its hour."""
+    first = np.frombuffer(state.get[0], np.int64) if state.exists else np.full(_BLOCK, _NEVER)
+    earliest, hours = first.copy(), []
+    for frame in deliveries:
+        at = frame["micros"].to_numpy()
+        np.minimum.at(earliest, frame["line_no"].to_numpy() % _BLOCK, at)
+        hours.append(at // 3_600_000_000)
+    state.update((earliest.tobytes(),))
+    moved = earliest != first
+    gone, come = first[moved & (first != _NEVER)], earliest[moved]
+    hour = np.concatenate([*hours, gone // 3_600_000_000, come // 3_600_000_000])
+    delivered = sum(map(len, hours))
+    new = np.repeat([0, -1, 1], [delivered, len(gone), len(come)])
+    again = np.repeat([1, 1, -1], [delivered, len(gone), len(come)])
+    counts = pd.DataFrame({"hour": hour, "new_lines": new, "redeliveries": again}).groupby("hour", as_index=False).sum()
+    yield counts.assign(file_name=key[1])
+
+
+def run_arrivals_stream(spark: SparkSession, source: str, store: str, *, max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the stream that counts new lines and redeliveries by dataset and hour of arrival."""
+    micros = F.unix_micros("fetched_at").alias("micros")
+    deliveries = feed_stream(spark, source, max_files_per_trigger).select(*LINE_KEY, F.floor(F.col("line_no") / _BLOCK).alias("block"), micros)
+    counts = deliveries.groupBy("load_id", "file_name", "block").applyInPandasWithState(
+        _count_arrivals, "hour bigint, new_lines bigint, redeliveries bigint, file_name string", "first binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def save(counts: DataFrame, batch_id: int) -> None:
+        hour = F.timestamp_seconds(F.col("hour") * 3600).alias("hour")
+        added = counts.groupBy(dl.dataset_of(F.col("file_name")).alias("dataset"), hour)
+        added = added.agg(F.sum("new_lines").alias("new_lines"), F.sum("redeliveries").alias("redeliveries"))
+        write_collection(added.withColumn("batch_id", F.lit(batch_id)), store, ARRIVALS, partition_by=("batch_id",))
+
+    return _start(counts, save, os.path.join(store, f"{CHECKPOINT}{ARRIVALS}"), available_now)
+
+
+# --- running reports ----------------------------------------------------------------
+
+
+def current_documents(spark: SparkSession, store: str) -> DataFrame:
+    """All lines loaded so far, without rejections that a later header has lifted."""
+    headed = feeds.read_layouts(spark, store).select(*FILE_KEY, F.lit(dl.MISSING_HEADER).alias("reason"))
+    return feeds.read_documents(spark, store).join(headed, [*FILE_KEY, "reason"], "left_anti")
 
 
 def ingest_counts(spark: SparkSession, store: str) -> DataFrame:
     """Per dataset: accepted and rejected distinct data lines so far. Lines that wait for their file's
     header count as rejected until it arrives."""
-    lines = read_state(spark, store, LINES).where(F.col("value").isNotNull() & (F.col("line_no") > 0)).select(*LINE_KEY).distinct()
-    waiting = lines.join(read_state(spark, store, LAYOUTS).select(*FILE_KEY), FILE_KEY, "left_anti")
-    waiting = waiting.groupBy(dl.dataset_of(F.col("file_name")).alias("dataset")).agg(F.lit(0).alias("accepted"), F.count("*").alias("rejected"))
-    return (
-        read_state(spark, store, AGG_INGEST).select("dataset", "accepted", "rejected").unionByName(waiting)
-        .groupBy("dataset")
-        .agg(F.sum("accepted").cast("bigint").alias("accepted"), F.sum("rejected").cast("bigint").alias("rejected"))
-    )
+    return feeds.count_lines(current_documents(spark, store))
 
 
 def insurance_smoker_rate(spark: SparkSession, store: str) -> DataFrame:
-    totals = read_state(spark, store, AGG_INSURANCE).groupBy("region").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.sum("smokers").cast("bigint").alias("smokers")
-    )
+    totals = read_state(spark, store, REGION_COUNTS).groupBy("region").agg(F.sum("rows").alias("rows"), F.sum("smokers").alias("smokers"))
     return totals.withColumn("smoker_rate", F.col("smokers") / F.col("rows"))
 
 
 def benefits_by_state(spark: SparkSession, store: str) -> DataFrame:
-    return read_state(spark, store, AGG_BENEFITS).groupBy("StateCode").agg(
-        F.sum("BenefitName").cast("bigint").alias("BenefitName")
-    )
+    return read_state(spark, store, STATE_COUNTS).groupBy("StateCode").agg(F.sum("BenefitName").alias("BenefitName"))
 
 
 def feed_arrivals(spark: SparkSession, store: str) -> DataFrame:
-    return (
-        read_state(spark, store, ARRIVALS)
-        .groupBy("dataset", "hour")
-        .agg(F.sum("new_lines").cast("bigint").alias("new_lines"), F.sum("redeliveries").cast("bigint").alias("redeliveries"))
-        .where((F.col("new_lines") + F.col("redeliveries")) > 0)
-    )
+    totals = read_state(spark, store, ARRIVALS).groupBy("dataset", "hour").agg(F.sum("new_lines").alias("new_lines"), F.sum("redeliveries").alias("redeliveries"))
+    return totals.where(F.col("new_lines") + F.col("redeliveries") > 0)
 
 
 # --- jobs over a folder of tables ---------------------------------------------------
 
 
 def _stream_folder(spark: SparkSession, base_dir: str, store: str | None, report: str | None = None) -> str:
-    """Stream the line log and return the folder of the state. A single report has a folder, and so a
+    """Stream the line log and return the folder of what it wrote. A single report has a folder, and so a
     checkpoint, of its own within ``store``."""
-    from ledgerlake.session import work_folder
-
     store = store or work_folder(spark, "feed_stream", fresh=True)
     if report is not None:
         store = os.path.join(store, f"report{report}")
@@ -433,12 +333,14 @@ def run_ingest_feeds_stream(spark: SparkSession, base_dir: str, store: str | Non
 
 
 def run_stream_insurance_smoker_rate(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    return insurance_smoker_rate(spark, _stream_folder(spark, base_dir, store, AGG_INSURANCE))
+    return insurance_smoker_rate(spark, _stream_folder(spark, base_dir, store, REGION_COUNTS))
 
 
 def run_stream_benefits_by_state(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    return benefits_by_state(spark, _stream_folder(spark, base_dir, store, AGG_BENEFITS))
+    return benefits_by_state(spark, _stream_folder(spark, base_dir, store, STATE_COUNTS))
 
 
 def run_stream_feed_arrivals(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    return feed_arrivals(spark, _stream_folder(spark, base_dir, store, ARRIVALS))
+    store = store or work_folder(spark, "feed_arrivals", fresh=True)
+    run_arrivals_stream(spark, table_path(base_dir, FEED_LINES), store)
+    return feed_arrivals(spark, store)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from ledgerlake.plans import feeds, migration
 from ledgerlake.sources import jdbc, message_log
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.feed_stream import FeedBatchProcessor, ingest_counts
+from ledgerlake.streaming.feed_stream import FeedBatchLoader, ingest_counts
 
 
 def test_migration_reads_a_database(spark, sf001, tmp_path):
@@ -26,7 +26,7 @@ def test_kafka_messages_go_through_the_ingest(spark, sf0001, tmp_path):
     messages = message_log.kafka_message_frame(message_log.read_log(spark, log)).withColumn("timestamp", F.current_timestamp())
     # A made-up message of another producer, which is no feed line.
     foreign = messages.limit(1).withColumn("key", F.lit("order 7").cast("binary"))
-    lines = message_log.lines_from_kafka(messages.unionByName(foreign))
-    FeedBatchProcessor(store, header_layouts=lambda s, loads: message_log.read_headers(s, log, loads))(lines, 0)
+    lines = message_log.lines_from_messages(messages.unionByName(foreign))
+    FeedBatchLoader(store, header_layouts=lambda s: message_log.read_headers(s, log))(lines, 0)
     want = feeds.run_ingest_all_feeds(spark, sf0001, store=str(tmp_path / "batch")).collect()
     assert sorted(map(tuple, ingest_counts(spark, store).collect())) == sorted(map(tuple, want))

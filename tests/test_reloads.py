@@ -26,6 +26,24 @@ def test_unknown_file_and_extra_column_are_loaded(spark, tmp_path):
     assert "plan" in feeds.stored_columns(spark, store, "insurance")
 
 
+def test_any_header_is_loaded_in_full(spark, tmp_path):
+    # Made-up files: repeated names, names that differ in case, names of the line identity, a header that isn't UTF-8.
+    log = lines(spark, "1", "ServiceArea.csv", "county,County,load_id,County,", "a,b,c,d,e", "short").union(lines(spark, "2", "ServiceArea_b.csv", "State,county", "x,y"))
+    broken = spark.createDataFrame([("1", "Rate.csv", 0, b"a\xff,b", AT), ("1", "Rate.csv", 1, b"1,2", AT), ("1", "Rate.csv", 2, b'"', AT), ("3", "Late.csv", 4, b"", AT)], feeds.FEED_SCHEMA)
+    summary, loaded = feeds.ingest(spark, log.union(broken), str(tmp_path))
+    assert {tuple(r) for r in summary.collect()} == {("ServiceArea", 2, 1), ("Rate", 0, 2), ("Late", 0, 1)}
+    documents = {r.load_id: [tuple(f) for f in r.document] for r in feeds.read_documents(spark, str(tmp_path)).where("reason is null and line_no > 0").collect()}
+    assert documents == {"1": [("county", "a"), ("County", "b"), ("load_id", "c"), ("County", "d"), ("", "e")], "2": [("State", "x"), ("county", "y")]}
+    assert {r.load_id: r.County for r in loaded["ServiceArea"].collect()} == {"1": "b", "2": None}
+    assert {r.reason for r in feeds.read_rejects(spark, str(tmp_path)).where("dataset <> 'ServiceArea'").collect()} == {"missing_header"}
+
+
+def test_a_file_that_lost_its_lines_replaces_them(spark, tmp_path):
+    for texts in (("a,b", "1,2", "bad"), ("a,b",)):
+        feeds.ingest(spark, lines(spark, "1", "Rate.csv", *texts), str(tmp_path))
+    assert feeds.read_dataset(spark, str(tmp_path), "Rate").count() == 0 == feeds.read_rejects(spark, str(tmp_path)).count()
+
+
 def test_parts_and_datasets_loaded_one_by_one_stay(spark, tmp_path):
     store = str(tmp_path)
     for name in ("BenefitsCostSharing_partOne.txt", "BenefitsCostSharing_partTwo.txt", "Rate.csv"):

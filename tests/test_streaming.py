@@ -6,7 +6,9 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import delimited as dl
 from ledgerlake.plans import feeds, marketplace
+from ledgerlake.sources import message_log
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import feed_stream as fs
 
@@ -61,24 +63,47 @@ def test_stream_with_restart_equals_batch(spark, odd, tmp_path):
     assert got_rates == expected_rates
 
 
+def land(lines, folder, name):
+    """Put ``lines`` into a landing folder as one new file."""
+    lines.coalesce(1).write.parquet(os.path.join(folder, name))
+    (part,) = glob.glob(os.path.join(folder, name, "part-*.parquet"))
+    os.rename(part, os.path.join(folder, f"{name}.parquet"))
+
+
+def forget_last_commit(checkpoint):
+    """Make the stream's last micro-batch run again, as after a failure before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_retried_batch_is_written_once(spark, sf0001, tmp_path):
     lines = read_table(spark, sf0001, "feed_lines")
-    store = str(tmp_path / "s")
-    processor = fs.FeedBatchProcessor(store)
-    processor(lines.where(F.col("line_no") > 0), 0)  # data before headers
-    processor(lines.where(F.col("line_no") == 0), 1)
-    before = sorted(tuple(r) for r in fs.ingest_counts(spark, store).collect())
-    processor(lines.where(F.col("line_no") == 0), 1)  # the same batch again
-    processor(lines, 2)  # everything redelivered
-    after = sorted(tuple(r) for r in fs.ingest_counts(spark, store).collect())
-    assert before == after
-    assert after == sorted(tuple(r) for r in feeds.run_ingest_all_feeds(spark, sf0001, store=str(tmp_path / "b")).collect())
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "s")
+    batch = sorted(tuple(r) for r in feeds.run_ingest_all_feeds(spark, sf0001, store=str(tmp_path / "b")).collect())
+    counts = lambda: sorted(tuple(r) for r in fs.ingest_counts(spark, store).collect())
+    land(lines.where(F.col("line_no") > 0), landing, "data")  # data before headers
+    fs.run_feed_stream(spark, landing, store)
+    # Until the headers come, all lines count as rejected, and are listed so.
+    assert {(d, 0, a + r) for d, a, r in batch if a + r} == set(counts())
+    assert {r["reason"] for r in feeds.read_rejects(spark, store).collect()} == {"missing_header"}
+    land(lines.where(F.col("line_no") == 0), landing, "headers")
+    fs.run_feed_stream(spark, landing, store)
+    assert counts() == batch
+    forget_last_commit(os.path.join(store, fs.CHECKPOINT))
+    fs.run_feed_stream(spark, landing, store)  # the same batch again
+    assert counts() == batch
+    land(lines, landing, "again")  # everything redelivered
+    fs.run_feed_stream(spark, landing, store)
+    assert counts() == batch
+    rejects = feeds.read_rejects(spark, store)
+    assert rejects.exceptAll(feeds.read_rejects(spark, str(tmp_path / "b"))).count() == 0 and rejects.count() == sum(r for _, _, r in batch)
 
 
 def test_arrivals_count_each_delivery_once(spark, sf001, tmp_path):
-    store = str(tmp_path / "s")
-    fs.run_feed_stream(spark, os.path.join(sf001, "feed_lines.parquet"), store)
-    rows = fs.feed_arrivals(spark, store).collect()
+    rows = fs.run_stream_feed_arrivals(spark, sf001, str(tmp_path / "s")).collect()
     total = read_table(spark, sf001, "feed_lines").count()
     distinct = read_table(spark, sf001, "feed_lines").select("load_id", "file_name", "line_no").distinct().count()
     assert sum(r["new_lines"] for r in rows) == distinct
@@ -106,9 +131,9 @@ def test_arrivals_with_late_batches_match_brute_force(spark, odd, tmp_path):
     middle = lines.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5, 100000)).collect()[0][0]
     early = lines.where(F.unix_micros("fetched_at") <= middle)
     late = lines.where(F.unix_micros("fetched_at") > middle)
-    processor = fs.FeedBatchProcessor(str(tmp_path / "s"))
-    processor(late, 0)   # the later half arrives first
-    processor(early, 1)  # earlier deliveries turn up afterwards
+    for name, part in (("late", late), ("early", early)):  # earlier deliveries turn up afterwards
+        land(part, str(tmp_path / "landing"), name)
+        fs.run_arrivals_stream(spark, str(tmp_path / "landing"), str(tmp_path / "s"))
     got = sorted((r["dataset"], r["hour"], r["new_lines"], r["redeliveries"])
                  for r in fs.feed_arrivals(spark, str(tmp_path / "s")).collect())
     assert got == brute_force_arrivals(odd)
@@ -141,3 +166,23 @@ def test_arrival_hours_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert len(set(seen)) == 1 and seen[0] % 3600 == 0
+
+
+def test_messages_in_any_order_and_division(spark, odd, tmp_path):
+    lines = read_table(spark, odd, "feed_lines")
+    layouts = feeds.file_layouts(lines)
+    feeds.run_ingest_all_feeds(spark, odd, store=str(tmp_path / "batch"))
+    topic = dl.topic_of(F.col("file_name")).alias("topic")
+    stored = feeds.read_documents(spark, str(tmp_path / "batch")).where("line_no > 0").groupBy(topic)
+    want = stored.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).collect()
+    delivered = dict(lines.where("line_no > 0").groupBy(topic).count().collect())
+    want = sorted((t, delivered[t], loaded, rejected) for t, loaded, rejected in want)
+
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    messages = lines.where("line_no > 0").select(topic, message_log.message_key().cast("binary").alias("key"), "value")
+    for i, part in enumerate(messages.orderBy(F.xxhash64("key", F.rand(3))).randomSplit([0.2, 0.5, 0.3], 1)):
+        land(part, landing, str(i))
+        stream = spark.readStream.schema(messages.schema).parquet(landing)
+        got = fs.ingest_messages(stream, layouts, store)  # goes on from the checkpoint
+    assert sorted(map(tuple, got.collect())) == want
+    assert feeds.read_dataset(spark, store, "insurance").exceptAll(feeds.read_dataset(spark, str(tmp_path / "batch"), "insurance")).count() == 0
