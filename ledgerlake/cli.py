@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerlake.plans import approx, cardbank, feeds, marketplace, migration
+from ledgerlake.plans import approx, cardbank, charges, customers, feeds, marketplace, migration
 from ledgerlake.streaming import feed_stream
 
 JOBS = {
@@ -35,7 +35,9 @@ JOBS = {
     "migrate_creditcard": (migration.run_migrate_creditcard, "Copy transactions: ddMMyyyy time key, corrected type column name."),
     "migrate_customer": (migration.run_migrate_customer, "Copy customers: recased names, joined street, punctuated phone."),
     "migrate_all_tables": (migration.run_migrate_all_tables, "Run the three migrations under one load id; rows written per table."),
-    "upsert_customer_latest": (migration.run_upsert_customer_latest, "Merge customer versions into the current-customer collection by SSN."),
+    "upsert_customer_latest": (customers.run_upsert_customer_latest, "Merge customer versions into the current-customer collection by SSN."),
+    "retire_closed_customers": (customers.run_retire_closed_customers, "The same with account closures: customers who left are removed."),
+    "enrich_transactions_as_of": (customers.run_enrich_transactions_as_of, "Transactions with the customer's address of that day."),
     "customer_version_history": (migration.run_customer_version_history, "Every customer version with its validity interval."),
     "migrate_creditcard_incremental": (migration.run_migrate_creditcard_incremental, "Append transactions above the committed high-water mark."),
     "quarantine_invalid_card_dates": (migration.run_quarantine_invalid_card_dates, "Set aside transactions whose parts form no real date."),
@@ -54,6 +56,7 @@ JOBS = {
     "ingest_insurance": (feeds.run_ingest_insurance, "Load insurance files into their collection."),
     "ingest_network": (feeds.run_ingest_network, "Load Network files into their collection."),
     "ingest_plan_attributes": (feeds.run_ingest_plan_attributes, "Load PlanAttributes files into their collection."),
+    "collect_feed_documents": (feeds.run_collect_feed_documents, "Load every file, whatever its header, as documents."),
     "ingest_all_feeds": (feeds.run_ingest_all_feeds, "Load every fetched file; accepted and rejected lines per dataset."),
     "ingest_feeds_stream": (feed_stream.run_ingest_feeds_stream, "Checkpointed streaming ingest; accepted and rejected per dataset."),
     "stream_insurance_smoker_rate": (feed_stream.run_stream_insurance_smoker_rate, "Streaming regional smoking rate over ingested lines."),
@@ -77,6 +80,9 @@ JOBS = {
     "top_smoker_region": (marketplace.run_top_smoker_region, "The region(s) with the highest smoking rate."),
     "smoking_mothers": (marketplace.run_smoking_mothers, "How many insured mothers smoke."),
     "insurance_charges_by_smoker_region": (marketplace.run_insurance_charges_by_smoker_region, "Per region and smoker value: rows and mean, least and greatest charges."),
+    "conform_benefit_costs": (marketplace.run_conform_benefit_costs, "Benefit rows with typed cost sharing; unreadable rows set aside."),
+    "compare_service_area_loads": (marketplace.run_compare_service_area_loads, "Service areas that came, went or changed between two loads."),
+    "predict_insurance_charges": (charges.run_predict_insurance_charges, "Insured people with the charges to expect for them."),
     "conform_insurance_types": (marketplace.run_conform_insurance_types, "Typed insurance rows; unreadable rows set aside."),
     # approximate
     "approx_distinct_plans_by_state": (approx.run_approx_distinct_plans_by_state, "Estimated distinct plans per state."),

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
@@ -18,3 +19,14 @@ def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     if not parts:
         raise ValueError("no parts to unite")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def compare_copies(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Rows that two tables with the same columns hold in different numbers, and both numbers.
+
+    Rows need no key: all columns count, and NULL equals NULL. Copies are counted where they are read,
+    so one shuffle of the different rows is enough.
+    """
+    both = before.withColumn("_now", F.lit(0)).unionByName(now.withColumn("_now", F.lit(1)))
+    counted = both.groupBy(*before.columns).agg(F.sum(1 - F.col("_now")).alias("copies_before"), F.sum("_now").alias("copies_now"))
+    return counted.where("copies_before <> copies_now")

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.aggregates import count_by, count_where, non_null_keys, rate_by, to_series, top_groups
 from ledgerlake.operators.ranking import top_k_with_ties
-from ledgerlake.sources.tables import BENEFITS, INSURANCE, SERVICE_AREA, read_table
+from ledgerlake.operators.sets import compare_copies
+from ledgerlake.session import work_folder
+from ledgerlake.sources.collections import write_collection
+from ledgerlake.sources.tables import BENEFITS, INSURANCE, SERVICE_AREA, SERVICE_AREA_RELOAD, read_table
 
 # Text of a base-10 integer, and of a plain decimal number (optional sign, no exponent).
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -356,6 +359,44 @@ def conform_insurance_types(insurance: DataFrame) -> tuple[DataFrame, DataFrame]
     return good, set_aside
 
 
+# Cost-sharing columns of the benefits collection, with what an amount looks like.
+NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
+BENEFIT_COSTS = {
+    "CopayInnTier1": rf"\${NUMBER}", "CoinsInnTier1": f"{NUMBER}%", "CopayOutofNet": rf"\${NUMBER}", "CoinsOutofNet": f"{NUMBER}%",
+}
+
+
+def conform_benefit_costs(benefits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Benefit rows with dollars and percentages as numbers, and the rows set aside with an unreadable column.
+
+    'No Charge' is 0; 'Not Applicable', '' and NULL are NULL. Each amount comes with whether it is
+    owed only after the deductible.
+    """
+    typed, bad = [], F.lit(None).cast("string")
+    for name, amount in BENEFIT_COSTS.items():
+        text = F.col(name)
+        free, owed = text.rlike(r"^No Charge( [\s\S]*)?\z"), text.rlike(rf"^{amount}( [\s\S]*)?\z")
+        value = F.when(free, 0.0).when(owed, F.regexp_extract(text, amount, 1).try_cast("double"))
+        typed += [value.alias(name), F.when(value.isNotNull(), text.endswith(" after deductible")).alias(f"{name}AfterDeductible")]
+        bad = F.coalesce(bad, F.when(value.isNull() & text.isNotNull() & ~text.isin("", "Not Applicable"), name))
+    limit = F.col("LimitQty")
+    quantity = F.when(limit.rlike(rf"^{NUMBER}\z"), limit.try_cast("double"))
+    bad = F.coalesce(bad, F.when(quantity.isNull() & (limit != ""), "LimitQty"))
+    good = benefits.where(bad.isNull()).select("BusinessYear", "StateCode", "PlanId", "BenefitName", *typed, quantity.alias("LimitQty"), "LimitUnit")
+    return good, benefits.withColumn("bad_column", bad).where("bad_column is not null")
+
+
+_COSTS_SQL = ", ".join(
+    f"""CASE WHEN starts_with({c}, 'No Charge') THEN 0.0 ELSE try_cast(replace(replace(split_part({c}, ' ', 1), '$', ''), '%', '') AS DOUBLE) END AS {c},
+    CASE WHEN {c} NOT IN ('', 'Not Applicable') THEN {c} LIKE '% after deductible' END AS {c}AfterDeductible"""
+    for c in BENEFIT_COSTS
+)
+CONFORM_BENEFIT_COSTS_SQL = f"""
+SELECT BusinessYear, StateCode, PlanId, BenefitName, {_COSTS_SQL}, try_cast(LimitQty AS DOUBLE) AS LimitQty, LimitUnit
+FROM benefits_cost_sharing
+"""
+
+
 CONFORM_INSURANCE_TYPES_SQL = """
 SELECT CASE WHEN age <> '' THEN TRY_CAST(age AS INTEGER) END AS age, sex,
        CASE WHEN bmi <> '' THEN TRY_CAST(bmi AS DOUBLE) END AS bmi,
@@ -444,10 +485,26 @@ def run_insurance_charges_by_smoker_region(spark: SparkSession, base_dir: str) -
 
 def run_conform_insurance_types(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Type the insurance collection; set-aside rows are written to ``insurance_rejects``."""
-    from ledgerlake.session import work_folder
-    from ledgerlake.sources.collections import write_collection
-
     good, set_aside = conform_insurance_types(read_table(spark, base_dir, INSURANCE))
     store = store or work_folder(spark, "conform_insurance_types", fresh=True)
     write_collection(set_aside, store, "insurance_rejects", load_id="conform")
     return good
+
+
+def run_conform_benefit_costs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Type the benefits' cost sharing; set-aside rows are written to ``benefit_cost_rejects``."""
+    good, set_aside = conform_benefit_costs(read_table(spark, base_dir, BENEFITS))
+    write_collection(set_aside, store or work_folder(spark, "conform_benefit_costs", fresh=True), "benefit_cost_rejects", load_id="conform")
+    return good
+
+
+def run_compare_service_area_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that came, went or changed between two loads of the service areas."""
+    return compare_copies(read_table(spark, base_dir, SERVICE_AREA), read_table(spark, base_dir, SERVICE_AREA_RELOAD))
+
+
+COMPARE_SERVICE_AREA_LOADS_SQL = """
+SELECT * EXCLUDE (n), count(*) FILTER (n = 0) AS copies_before, count(*) FILTER (n = 1) AS copies_now
+FROM (SELECT *, 0 AS n FROM service_area UNION ALL BY NAME SELECT *, 1 AS n FROM service_area_reload)
+GROUP BY ALL HAVING copies_before <> copies_now
+"""

@@ -5,18 +5,16 @@ whole-stage code generation) and is appended to the collection named after the t
 stamped with a load id. Collections are overwritten per load-id partition, so re-running a
 load leaves exactly one copy of its rows.
 
-Beyond the plain copy this module keeps the customer collection current (merge by SSN),
-builds the customer change history, loads transactions incrementally behind a committed
+Beyond the plain copy this module builds the customer change history, loads transactions incrementally behind a committed
 high-water mark, quarantines impossible transaction dates, checks card references, and
 builds a wide enriched transaction table.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -139,11 +137,22 @@ TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def migrate(source: DataFrame, table: str, store: str, load_id: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Clean ``source`` with the transform for ``table`` and write it to the collection named
-    after the table, as load ``load_id``. Returns the collection path; raises on failure."""
+    after the table, as load ``load_id``. Returns the collection path; raises on failure.
+
+    A load of transactions also records the greatest TRANSACTION_ID, seen as it is written, so that
+    incremental loads go on from it."""
     transform = transform or TRANSFORMS.get(table)
     if transform is None:
         raise KeyError(f"no transform for table {table!r}")
-    return write_collection(source.transform(transform), store, table, load_id=load_id)
+    cleaned = source.transform(transform)
+    if table != CREDITCARD:
+        return write_collection(cleaned, store, table, load_id=load_id, source=source)
+    seen = Observation()
+    path = write_collection(cleaned.observe(seen, F.max("TRANSACTION_ID").alias("mark")), store, table, load_id=load_id, source=source)
+    mark = seen.get["mark"]
+    if mark is not None:
+        write_collection(source.sparkSession.createDataFrame([(CREDITCARD, int(mark), load_id)], MARK_SCHEMA), store, MARKS)
+    return path
 
 
 def read_load(spark: SparkSession, store: str, table: str, load_id: str, schema: StructType) -> DataFrame:
@@ -175,135 +184,6 @@ def migrate_all(spark: SparkSession, sources: dict[str, DataFrame], store: str,
     return spark.createDataFrame(counts, schema)
 
 
-# --- current customers --------------------------------------------------------------
-
-
-def latest_versions(customers: DataFrame) -> DataFrame:
-    """One cleaned row per SSN: its version with the greatest LAST_UPDATED."""
-    cleaned = customers.where(F.col("SSN").isNotNull()).select(*clean_customer_columns())
-    cols = cleaned.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("LAST_UPDATED")).alias("_row")
-    return cleaned.groupBy("SSN").agg(latest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge incoming customer rows into the stored current rows, keyed by SSN.
-
-    Unseen SSNs are inserted; a stored row is replaced only by a strictly later version,
-    never by an older or equal one. One ``max_by`` aggregate over (LAST_UPDATED, stored
-    last) decides, so the merge is order-free and any split of the input into successive
-    batches ends in the same collection.
-    """
-    fresh = latest_versions(incoming)
-    cols = fresh.columns
-    candidates = fresh.withColumn("_stored", F.lit(0))
-    if stored is not None:
-        candidates = candidates.unionByName(stored.select(*cols).withColumn("_stored", F.lit(1)))
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("LAST_UPDATED", "_stored")).alias("_row")
-    return candidates.groupBy("SSN").agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-# Hash buckets of a new current-customer collection; a merge rewrites only those it touches,
-# so more buckets make small merges cheaper.
-CURRENT_BUCKETS = 64
-CURRENT = "cdw_sapp_customer_current"
-BUCKETS_SCHEMA = StructType([StructField("buckets", LongType(), False)])
-
-
-def ssn_bucket(buckets: int = CURRENT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col("SSN")), F.lit(buckets)).cast("int")
-
-
-def _committed_versions(spark: SparkSession, path: str) -> dict[int, int]:
-    """Latest committed snapshot version per bucket, from the folder listing alone.
-
-    A ``version=`` folder appears only when its write commits (dynamic partition overwrite
-    moves whole partitions at job commit), so an unfinished merge is never visible.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    latest: dict[int, int] = {}
-    if not fs.exists(root):
-        return latest
-    for bucket_dir in fs.listStatus(root):
-        name = bucket_dir.getPath().getName()
-        if not (bucket_dir.isDirectory() and name.startswith("bucket=")):
-            continue
-        for version_dir in fs.listStatus(bucket_dir.getPath()):
-            vname = version_dir.getPath().getName()
-            if version_dir.isDirectory() and vname.startswith("version="):
-                bucket, version = int(name.split("=", 1)[1]), int(vname.split("=", 1)[1])
-                latest[bucket] = max(version, latest.get(bucket, 0))
-    return latest
-
-
-def _snapshot_filter(versions: dict[int, int]) -> Column:
-    cond = F.lit(False)
-    for bucket, version in sorted(versions.items()):
-        cond = cond | ((F.col("bucket") == bucket) & (F.col("version") == version))
-    return cond
-
-
-def read_current(spark: SparkSession, store: str, name: str = CURRENT) -> DataFrame:
-    """The current-customer collection: the latest snapshot of every bucket."""
-    path = os.path.join(store, name)
-    versions = _committed_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(path)
-    return spark.read.parquet(path).where(_snapshot_filter(versions)).drop("bucket", "version")
-
-
-def upsert_current(spark: SparkSession, incoming: DataFrame, store: str, name: str = CURRENT,
-                   buckets: int = CURRENT_BUCKETS) -> DataFrame:
-    """Merge ``incoming`` into the current-customer collection and return the new state.
-
-    The collection is split into SSN hash buckets, each stored as numbered snapshots. A
-    merge reads the latest snapshot of only the buckets the incoming rows fall in, merges
-    them (:func:`merge_latest`) and writes them as the next snapshot; other buckets are
-    untouched. A failed merge leaves every bucket's last snapshot in place. Only bucket
-    numbers reach the driver. ``buckets`` counts for a new collection; the number is kept
-    beside it and holds for all later merges.
-    """
-    path = os.path.join(store, name)
-    kept = read_collection(spark, store, f"_{name}_buckets", BUCKETS_SCHEMA).first()
-    buckets = kept["buckets"] if kept else buckets
-    touched = sorted(r["b"] for r in incoming.where("SSN is not null").select(ssn_bucket(buckets).alias("b")).distinct().collect())
-    versions = _committed_versions(spark, path)
-    if not touched:
-        return read_current(spark, store, name) if versions else latest_versions(incoming)
-    if not kept:
-        write_collection(spark.createDataFrame([(buckets,)], BUCKETS_SCHEMA), store, f"_{name}_buckets", load_id="made")
-    stored_versions = {b: v for b, v in versions.items() if b in touched}
-    stored = spark.read.parquet(path).where(_snapshot_filter(stored_versions)) if stored_versions else None
-    merged = merge_latest(stored, incoming).withColumn("bucket", ssn_bucket(buckets))
-    next_version = F.lit(0)
-    for bucket in touched:
-        next_version = F.when(F.col("bucket") == bucket, F.lit(versions.get(bucket, 0) + 1)).otherwise(next_version)
-    # Each bucket is written by as many tasks as its size needs, so files are few and not small.
-    snapshot = merged.withColumn("version", next_version).hint("rebalance", "bucket")
-    write_collection(snapshot, store, name, partition_by=("bucket", "version"))
-    return read_current(spark, store, name)
-
-
-UPSERT_CUSTOMER_LATEST_SQL = """
-SELECT SSN, FIRST_NAME, MIDDLE_NAME, LAST_NAME, CREDIT_CARD_NO, CUST_STREET, CUST_CITY, CUST_STATE,
-       CUST_COUNTRY, CUST_ZIP, CUST_PHONE, CUST_EMAIL, LAST_UPDATED FROM (
-  SELECT SSN,
-         list_aggr(list_transform(string_split(FIRST_NAME, ' '),
-             lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS FIRST_NAME,
-         lower(MIDDLE_NAME) AS MIDDLE_NAME,
-         list_aggr(list_transform(string_split(LAST_NAME, ' '),
-             lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS LAST_NAME,
-         CREDIT_CARD_NO, APT_NO || ' ' || STREET_NAME AS CUST_STREET, CUST_CITY, CUST_STATE,
-         CUST_COUNTRY, CUST_ZIP, substring(CUST_PHONE, 1, 3) || '-' || substring(CUST_PHONE, 4, 4) AS CUST_PHONE,
-         CUST_EMAIL, LAST_UPDATED,
-         row_number() OVER (PARTITION BY SSN ORDER BY LAST_UPDATED DESC) AS rn
-  FROM cdw_sapp_customer WHERE SSN IS NOT NULL)
-WHERE rn = 1
-"""
-
-
 # --- change history -----------------------------------------------------------------
 
 
@@ -394,13 +274,6 @@ def committed_mark(spark: SparkSession, store: str, collection: str = CREDITCARD
     return row["m"]
 
 
-def commit_mark(spark: SparkSession, store: str, loaded: DataFrame, load_id: str) -> None:
-    """Record the greatest TRANSACTION_ID of a finished load, so that incremental loads go on from it."""
-    mark = loaded.agg(F.max("TRANSACTION_ID").alias("m")).collect()[0]["m"]
-    if mark is not None:
-        write_collection(spark.createDataFrame([(CREDITCARD, int(mark), load_id)], MARK_SCHEMA), store, MARKS)
-
-
 def migrate_creditcard_incremental(
     spark: SparkSession, source: DataFrame, store: str, mark: int | None = None, *, use_committed: bool = True
 ) -> DataFrame:
@@ -414,11 +287,8 @@ def migrate_creditcard_incremental(
         mark = committed_mark(spark, store)
     fresh = source if mark is None else source.where(F.col("TRANSACTION_ID") > F.lit(mark))
     load_id = f"after-{'start' if mark is None else mark}"
-    cleaned = clean_card_txn(fresh)
-    write_collection(cleaned, store, CREDITCARD, load_id=load_id)
-    appended = read_load(spark, store, CREDITCARD, load_id, cleaned.schema)
-    commit_mark(spark, store, appended, load_id)
-    return appended
+    migrate(fresh, CREDITCARD, store, load_id)
+    return read_load(spark, store, CREDITCARD, load_id, clean_card_txn(fresh).schema)
 
 
 # --- quarantine, reference checks, enrichment ---------------------------------------
@@ -531,10 +401,7 @@ def _run_migrate(spark: SparkSession, base_dir: str, table: str, store: str | No
     store = store or work_folder(spark, "migrate", fresh=True)
     source = read_table(spark, base_dir, table)
     migrate(source, table, store, load_id)
-    loaded = read_load(spark, store, table, load_id, source.transform(TRANSFORMS[table]).schema)
-    if table == CREDITCARD:
-        commit_mark(spark, store, loaded, load_id)
-    return loaded
+    return read_load(spark, store, table, load_id, source.transform(TRANSFORMS[table]).schema)
 
 
 def run_migrate_branch(spark: SparkSession, base_dir: str, store: str | None = None, load_id: str = "initial") -> DataFrame:
@@ -555,11 +422,6 @@ def run_migrate_all_tables(spark: SparkSession, base_dir: str, store: str | None
     return migrate_all(spark, sources, store, load_id)
 
 
-def run_upsert_customer_latest(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    store = store or work_folder(spark, "upsert_customer", fresh=True)
-    return upsert_current(spark, read_table(spark, base_dir, CUSTOMER), store).select(*CUSTOMER_COLUMNS)
-
-
 def run_customer_version_history(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     store = store or work_folder(spark, "customer_history", fresh=True)
     customers = read_table(spark, base_dir, CUSTOMER)

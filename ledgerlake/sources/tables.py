@@ -17,7 +17,9 @@ from ledgerlake.sources.jdbc import read_jdbc_ranges
 BRANCH = "cdw_sapp_branch"
 CREDITCARD = "cdw_sapp_creditcard"
 CUSTOMER = "cdw_sapp_customer"
+CUSTOMER_CLOSURE = "cdw_sapp_customer_closure"
 SERVICE_AREA = "service_area"
+SERVICE_AREA_RELOAD = "service_area_reload"
 BENEFITS = "benefits_cost_sharing"
 INSURANCE = "insurance"
 FEED_LINES = "feed_lines"
@@ -34,7 +36,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 # The columns by whose ranges a database's tables are read in parallel.
-RANGE_COLUMNS = {BRANCH: "BRANCH_CODE", CREDITCARD: "TRANSACTION_ID", CUSTOMER: "LAST_UPDATED"}
+RANGE_COLUMNS = {BRANCH: "BRANCH_CODE", CREDITCARD: "TRANSACTION_ID", CUSTOMER: "LAST_UPDATED", CUSTOMER_CLOSURE: "CLOSURE_ID"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,7 +46,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-PROJECT_TABLES = (BRANCH, CREDITCARD, CUSTOMER, SERVICE_AREA, BENEFITS, INSURANCE, FEED_LINES, FEED_FETCHES, PLAN_ATTRIBUTES)
+PROJECT_TABLES = (
+    BRANCH, CREDITCARD, CUSTOMER, CUSTOMER_CLOSURE, SERVICE_AREA, SERVICE_AREA_RELOAD, BENEFITS, INSURANCE, FEED_LINES, FEED_FETCHES,
+    PLAN_ATTRIBUTES,
+)
 
 
 def register_views(spark: SparkSession, base_dir: str, names: tuple[str, ...] = PROJECT_TABLES) -> list[str]:

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "cdw_sapp_branch", "cdw_sapp_creditcard", "cdw_sapp_customer", "benefits_cost_sharing",
     "service_area", "insurance", "feed_lines", "feed_fetches", "plan_attributes",
+    "cdw_sapp_customer_closure", "service_area_reload",
 ]
 
 

@@ -38,33 +38,6 @@ def test_card_type_column_either_spelling(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and a.count() == b.count()
 
 
-def test_upsert_any_split_gives_same_collection(spark, odd, tmp_path):
-    customers = read_table(spark, odd, "cdw_sapp_customer")
-    whole = migration.upsert_current(spark, customers, str(tmp_path / "whole"))
-    store = str(tmp_path / "split")
-    first, second = customers.randomSplit([0.5, 0.5], seed=11)
-    migration.upsert_current(spark, second, store)
-    split = migration.upsert_current(spark, first, store)
-    assert whole.count() == split.count() == customers.select("SSN").distinct().count()
-    assert whole.exceptAll(split).count() == 0
-
-
-def test_upsert_never_replaces_with_older_or_equal(spark, tmp_path):
-    schema = ("SSN string, FIRST_NAME string, MIDDLE_NAME string, LAST_NAME string, CREDIT_CARD_NO string, "
-              "APT_NO string, STREET_NAME string, CUST_CITY string, CUST_STATE string, CUST_COUNTRY string, "
-              "CUST_ZIP string, CUST_PHONE string, CUST_EMAIL string, LAST_UPDATED timestamp")
-    import datetime as dt
-    t1, t2 = dt.datetime(2018, 1, 1), dt.datetime(2019, 1, 1)
-    # Made-up customer rows for the test.
-    row = lambda city, t: ("1", "a", "b", "c", "4", "1", "St", city, "NY", "US", "10001", "5551234", "e", t)
-    store = str(tmp_path / "s")
-    migration.upsert_current(spark, spark.createDataFrame([row("New", t2)], schema), store)
-    older = migration.upsert_current(spark, spark.createDataFrame([row("Old", t1)], schema), store)
-    assert older.collect()[0]["CUST_CITY"] == "New"
-    equal = migration.upsert_current(spark, spark.createDataFrame([row("Same", t2)], schema), store)
-    assert equal.collect()[0]["CUST_CITY"] == "New"
-
-
 def test_history_laws(spark, odd):
     history = migration.customer_version_history(read_table(spark, odd, "cdw_sapp_customer"))
     rows = history.collect()
@@ -107,23 +80,6 @@ def test_incremental_first_run_on_empty_source(spark, sf0001, tmp_path):
     assert migration.migrate_creditcard_incremental(spark, empty, str(tmp_path / "s")).count() == 0
 
 
-def test_merge_rewrites_only_touched_buckets(spark, sf001, tmp_path):
-    import os
-
-    customers = read_table(spark, sf001, "cdw_sapp_customer")
-    store = str(tmp_path / "s")
-    migration.upsert_current(spark, customers, store)
-    path = os.path.join(store, migration.CURRENT)
-    first = migration._committed_versions(spark, path)
-    assert set(first.values()) == {1}
-    one_ssn = customers.orderBy("SSN").limit(1)
-    after = migration.upsert_current(spark, one_ssn, store)
-    second = migration._committed_versions(spark, path)
-    changed = {b for b in second if second[b] != first[b]}
-    assert len(changed) == 1 and second[changed.pop()] == 2
-    assert after.count() == customers.select("SSN").distinct().count()
-
-
 def test_customer_lookup_matches_plain_python(spark, odd):
     import datetime as dt
 

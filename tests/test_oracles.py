@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import cardbank, feeds, marketplace, migration, plan_market
+from ledgerlake.plans import cardbank, customers, feeds, marketplace, migration, plan_market
 
 from oracle import assert_matches_sql
 
@@ -44,7 +44,11 @@ CASES = [
     (migration.run_migrate_creditcard, migration.CLEAN_CARD_TXN_SQL),
     (migration.run_migrate_customer, migration.CLEAN_CUSTOMER_SQL),
     (migration.run_migrate_creditcard_incremental, migration.CLEAN_CARD_TXN_SQL),
-    (migration.run_upsert_customer_latest, migration.UPSERT_CUSTOMER_LATEST_SQL),
+    (customers.run_upsert_customer_latest, customers.UPSERT_CUSTOMER_LATEST_SQL),
+    (customers.run_retire_closed_customers, customers.RETIRE_CLOSED_CUSTOMERS_SQL),
+    (customers.run_enrich_transactions_as_of, customers.TRANSACTIONS_AS_OF_SQL),
+    (marketplace.run_conform_benefit_costs, marketplace.CONFORM_BENEFIT_COSTS_SQL),
+    (marketplace.run_compare_service_area_loads, marketplace.COMPARE_SERVICE_AREA_LOADS_SQL),
     (migration.run_customer_version_history, migration.CUSTOMER_VERSION_HISTORY_SQL),
     (migration.run_quarantine_invalid_card_dates, migration.QUARANTINE_INVALID_CARD_DATES_SQL),
     (migration.run_card_reference_check, migration.CARD_REFERENCE_CHECK_SQL),

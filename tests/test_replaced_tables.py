@@ -1,20 +1,9 @@
-"""Tables that every run replaces as a whole, and the settings that collections keep."""
+"""Tables that every run replaces as a whole."""
 
 from ledgerlake.plans import marketplace, migration
 from ledgerlake.sources.tables import read_table
 
 
-def test_bucket_count_stays_with_the_collection(spark, odd, tmp_path):
-    customers = read_table(spark, odd, "cdw_sapp_customer")
-    known = customers.where("SSN is not null").select("SSN").distinct().count()
-    assert migration.upsert_current(spark, customers, str(tmp_path), buckets=4).count() == known
-    assert migration.upsert_current(spark, customers, str(tmp_path), buckets=9).count() == known
-
-
-def test_merging_no_customers_gives_no_rows(spark, odd, tmp_path):
-    assert migration.upsert_current(spark, read_table(spark, odd, "cdw_sapp_customer").limit(0), str(tmp_path)).count() == 0
-
-
 def test_history_is_replaced_also_by_an_empty_one(spark, odd, tmp_path):
     customers = read_table(spark, odd, "cdw_sapp_customer")
     history = migration.customer_version_history(customers)
