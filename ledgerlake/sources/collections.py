@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.session import work_folder
+
 
 def collection_path(store: str, name: str) -> str:
     return os.path.join(store, name)
@@ -62,6 +64,13 @@ def write_collection(
     return path
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder: computed once, and there when an executor is lost."""
+    path = work_folder(df.sparkSession, "staged", name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def collection_exists(spark: SparkSession, store: str, name: str) -> bool:
     path = collection_path(store, name)
     jvm = spark.sparkContext._jvm
