@@ -80,6 +80,7 @@ JOBS = {
     "top_smoker_region": (marketplace.run_top_smoker_region, "The region(s) with the highest smoking rate."),
     "smoking_mothers": (marketplace.run_smoking_mothers, "How many insured mothers smoke."),
     "insurance_charges_by_smoker_region": (marketplace.run_insurance_charges_by_smoker_region, "Per region and smoker value: rows and mean, least and greatest charges."),
+    "plan_growth_by_state": (approx.run_plan_growth_by_state, "Plans per state up to each import day, from stored sketches."),
     "conform_benefit_costs": (marketplace.run_conform_benefit_costs, "Benefit rows with typed cost sharing; unreadable rows set aside."),
     "compare_service_area_loads": (marketplace.run_compare_service_area_loads, "Service areas that came, went or changed between two loads."),
     "predict_insurance_charges": (charges.run_predict_insurance_charges, "Insured people with the charges to expect for them."),

@@ -13,11 +13,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators.aggregates import non_null_keys
 from ledgerlake.plans.cardbank import transaction_type_column
+from ledgerlake.session import work_folder
+from ledgerlake.sources.collections import read_collection, write_collection
 from ledgerlake.sources.tables import BENEFITS, CREDITCARD, SERVICE_AREA, read_table
 
 DISTINCT_RSD = 0.01
@@ -66,6 +69,37 @@ def approx_top_issuers(benefits: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     return per_issuer.where(F.col("rows_estimate") >= total * F.lit(share))
 
 
+# --- stored summaries ---------------------------------------------------------------
+
+PLAN_SKETCHES = "plan_sketches"
+# A sketch has 2**14 registers: estimates are off by less than 1 % as a rule, and small numbers are counted exactly.
+SKETCH_BITS = 14
+
+
+def add_plan_days(benefits: DataFrame, store: str) -> None:
+    """Store one summary for each state and import day in ``benefits``: its documents, and a sketch of its plans.
+    A day that is there already is replaced; no other day is read or written."""
+    day = F.left("ImportDate", F.lit(10)).alias("import_day")
+    named = benefits.where("StateCode <> '' and PlanId <> '' and ImportDate <> ''")
+    days = named.groupBy("StateCode", day).agg(F.count("*").alias("documents"), F.hll_sketch_agg("PlanId", SKETCH_BITS).alias("plans"))
+    write_collection(days, store, PLAN_SKETCHES, partition_by=("import_day",))
+
+
+def plan_growth(spark: SparkSession, store: str) -> DataFrame:
+    """Per state and import day, about how many different plans there were up to that day."""
+    schema = "StateCode string, documents bigint, plans binary, import_day string"
+    days = read_collection(spark, store, PLAN_SKETCHES, StructType.fromDDL(schema))
+    so_far = Window.partitionBy("StateCode").orderBy("import_day")
+    plans = F.hll_sketch_estimate(F.hll_union_agg("plans").over(so_far))
+    return days.select("StateCode", "import_day", "documents", plans.cast("double").alias("plans_so_far"))
+
+
+def run_plan_growth_by_state(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    store = store or work_folder(spark, "plan_growth", fresh=True)
+    add_plan_days(read_table(spark, base_dir, BENEFITS), store)
+    return plan_growth(spark, store)
+
+
 def run_approx_distinct_plans_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distinct_plans_by_state(read_table(spark, base_dir, BENEFITS))
 

@@ -49,3 +49,18 @@ def test_heavy_hitters(spark, odd):
     got = {r[0]: r[1] for r in approx.run_approx_top_issuers(spark, odd).collect()}
     assert {k for k, c in counts.items() if c >= 0.05 * n} <= got.keys()
     assert all(counts[k] >= 0.04 * n and abs(v - counts[k]) <= 0.01 * n for k, v in got.items())
+
+
+def test_plan_growth_from_stored_days(spark, sf001, tmp_path):
+    benefits = read_table(spark, sf001, "benefits_cost_sharing")
+    day = F.left("ImportDate", F.lit(10))
+    days = [r[0] for r in benefits.select(day).distinct().collect() if r[0]]
+    for one in [*sorted(days, reverse=True), days[0]]:  # in any order, and one day again
+        approx.add_plan_days(benefits.where(day == one), str(tmp_path))
+    got = {(r.StateCode, r.import_day): (r.documents, r.plans_so_far) for r in approx.plan_growth(spark, str(tmp_path)).collect()}
+    rows = benefits.where("StateCode <> '' and PlanId <> '' and ImportDate <> ''").select("StateCode", day.alias("day"), "PlanId").collect()
+    assert set(got) == {(r.StateCode, r.day) for r in rows}
+    for (state, until), (documents, estimate) in got.items():
+        exact = len({r.PlanId for r in rows if r.StateCode == state and r.day <= until})
+        assert documents == sum(r.StateCode == state and r.day == until for r in rows)
+        assert abs(estimate - exact) <= (0.05 * exact if exact >= 100 else 5)
