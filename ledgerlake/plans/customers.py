@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerlake.functions.cleaning import calendar_date
+from ledgerlake.operators.similar import join_similar
 from ledgerlake.plans.cardbank import transaction_type_column
 from ledgerlake.plans.migration import CLEAN_CUSTOMER_SQL, CUSTOMER_COLUMNS, clean_customer, replace_table
 from ledgerlake.session import work_folder
 from ledgerlake.sources.collections import read_collection, write_collection
-from ledgerlake.sources.tables import CREDITCARD, CUSTOMER, CUSTOMER_CLOSURE, read_table
+from ledgerlake.sources.tables import ACQUIRED_CUSTOMER, CREDITCARD, CUSTOMER, CUSTOMER_CLOSURE, read_table
 
 CURRENT = "cdw_sapp_customer_current"
 
@@ -96,6 +97,20 @@ FROM t ASOF LEFT JOIN v ON v.SSN = t.CUST_SSN AND v.LAST_UPDATED < t.txn_date +
 """
 
 
+def link_customers(acquired: DataFrame, customers: DataFrame, edits: int = 2) -> DataFrame:
+    """Pairs of a ``MEMBER_NO`` of another bank and an ``SSN`` whose names and streets each differ by ``edits``
+    characters at most, with the least sum of both as ``distance``. Any version of a customer may match; case and
+    outer spaces don't count, and a NULL name or street matches nothing."""
+
+    def person(df: DataFrame, key: str) -> DataFrame:
+        first, last, street = (F.lower(F.trim(c)) for c in ("FIRST_NAME", "LAST_NAME", "STREET_NAME"))
+        return df.select(key, F.concat(first, F.lit(" "), last).alias("name"), street.alias("street")).where("street is not null").distinct()
+
+    pairs = join_similar(person(acquired, "MEMBER_NO"), person(customers.where("SSN is not null"), "SSN").withColumnRenamed("street", "other"), "name", edits)
+    pairs = pairs.withColumn("more", F.levenshtein("street", "other", edits)).where("more >= 0")
+    return pairs.groupBy("MEMBER_NO", "SSN").agg(F.min(F.col("edits") + F.col("more")).alias("distance"))
+
+
 # --- jobs over a folder of tables ---------------------------------------------------
 
 
@@ -115,3 +130,7 @@ def run_enrich_transactions_as_of(spark: SparkSession, base_dir: str, store: str
     transactions = read_table(spark, base_dir, CREDITCARD)
     enriched = transactions_as_of(transactions, read_table(spark, base_dir, CUSTOMER))
     return replace_table(enriched, store, "cdw_sapp_creditcard_as_of", transactions)
+
+
+def run_link_acquired_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return link_customers(read_table(spark, base_dir, ACQUIRED_CUSTOMER), read_table(spark, base_dir, CUSTOMER))

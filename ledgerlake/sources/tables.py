@@ -18,6 +18,7 @@ BRANCH = "cdw_sapp_branch"
 CREDITCARD = "cdw_sapp_creditcard"
 CUSTOMER = "cdw_sapp_customer"
 CUSTOMER_CLOSURE = "cdw_sapp_customer_closure"
+ACQUIRED_CUSTOMER = "acquired_customer"
 SERVICE_AREA = "service_area"
 SERVICE_AREA_RELOAD = "service_area_reload"
 BENEFITS = "benefits_cost_sharing"
@@ -36,7 +37,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 # The columns by whose ranges a database's tables are read in parallel.
-RANGE_COLUMNS = {BRANCH: "BRANCH_CODE", CREDITCARD: "TRANSACTION_ID", CUSTOMER: "LAST_UPDATED", CUSTOMER_CLOSURE: "CLOSURE_ID"}
+RANGE_COLUMNS = {BRANCH: "BRANCH_CODE", CREDITCARD: "TRANSACTION_ID", CUSTOMER: "LAST_UPDATED", CUSTOMER_CLOSURE: "CLOSURE_ID", ACQUIRED_CUSTOMER: "MEMBER_NO"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -47,7 +48,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 PROJECT_TABLES = (
-    BRANCH, CREDITCARD, CUSTOMER, CUSTOMER_CLOSURE, SERVICE_AREA, SERVICE_AREA_RELOAD, BENEFITS, INSURANCE, FEED_LINES, FEED_FETCHES,
+    BRANCH, CREDITCARD, CUSTOMER, CUSTOMER_CLOSURE, ACQUIRED_CUSTOMER, SERVICE_AREA, SERVICE_AREA_RELOAD, BENEFITS, INSURANCE, FEED_LINES, FEED_FETCHES,
     PLAN_ATTRIBUTES,
 )
 
