@@ -5,6 +5,9 @@ item of m bytes that a document holds with at most k edits still shares m - q +
 (runs of q bytes) with it, and these lie on diagonals (place in the document minus place in the item)
 that differ by k at most. Shared q-grams are therefore counted in overlapping bands of diagonals; only
 bands that reach this bound are aligned, within the band, to get the true number of edits.
+
+q is seven, and less where a short item would have no q-gram left after its edits. Short items must also
+begin and end with a word.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from ledgerlake.llm.tables import read
 Q = 7
 MOST_EDITS = 0.1
 ITEM_BYTES = 4_000_000
+# Pairs of equal q-grams that are looked at together.
+_PAIRS = 1 << 20
 _TABLE = 1 << 20
 _SHIFT = 1 << 32  # keeps diagonals positive
 
@@ -32,10 +37,10 @@ def plain(text: str | None) -> bytes:
     return re.sub(r"[\W_]+", " ", (text or "").lower()).strip().encode()
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    n = max(0, len(data) - Q + 1)
+def _grams(data: np.ndarray, q: int = Q) -> np.ndarray:
+    n = max(0, len(data) - q + 1)
     out = np.zeros(n, np.uint64)
-    for i in range(Q):
+    for i in range(q):
         out |= data[i : i + n].astype(np.uint64) << np.uint64(8 * i)
     return out
 
@@ -59,21 +64,32 @@ def edits_within(item: np.ndarray, text: np.ndarray, first: int, width: int) ->
     return int(row.min())
 
 
+def gram_length(size: int, most_edits: float = MOST_EDITS) -> int:
+    """The longest q-grams, up to ``Q``, of which an item of ``size`` bytes keeps one whatever its edits. Shorter
+    ones are for items with a space added at both ends."""
+    parts = int(size * most_edits) + 1
+    return Q if size // parts >= Q else min(Q - 1, (size + 2) // parts)
+
+
 @dataclass
 class Items:
-    """A block of benchmark items with the places of their q-grams."""
+    """A block of benchmark items with the places of their q-grams. Items whose q-grams are shorter than ``Q`` have a
+    space before and behind them, as words have in a text."""
 
     ids: list[int]
     texts: list[bytes]
     most_edits: float = MOST_EDITS
+    q: int = Q
     grams: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        sizes = np.array([len(t) for t in self.texts], np.int64)
-        # Each edit spoils q grams, and one at least must be left to find.
-        self.edits = np.minimum((sizes * self.most_edits).astype(np.int64), (sizes - Q) // Q)
-        self.needed = sizes - Q + 1 - self.edits * Q
-        parts = [_grams(np.frombuffer(t, np.uint8)) for t in self.texts]
+        self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.edits = (self.sizes * self.most_edits).astype(np.int64)
+        if self.q < Q:
+            self.texts = [b" %s " % t for t in self.texts]
+        # Each edit spoils q grams, and one at least is left to find.
+        self.needed = np.array([len(t) for t in self.texts], np.int64) - self.q + 1 - self.edits * self.q
+        parts = [_grams(np.frombuffer(t, np.uint8), self.q) for t in self.texts]
         grams, item = np.concatenate([np.zeros(0, np.uint64), *parts]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(p)) for p in parts)])
         order = np.argsort(grams, kind="stable")
@@ -83,45 +99,56 @@ class Items:
         self.table = np.zeros(_TABLE, bool)
         self.table[_slot(self.grams)] = True
 
-    def found_in(self, text: bytes) -> list[tuple[int, int]]:
-        """(item number, edits) of the items that a plain text holds."""
-        data = np.frombuffer(text, np.uint8)
-        hits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    def _shared(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(item, place in it, diagonal) of all pairs of equal q-grams, in parts of bounded size: a text and an
+        item that say one thing over and over have very many."""
         for start in range(0, len(data), 1 << 18):
-            grams = _grams(data[start : start + (1 << 18) + Q - 1])
+            grams = _grams(data[start : start + (1 << 18) + self.q - 1], self.q)
             at = np.flatnonzero(self.table[_slot(grams)])
             row = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
             known = self.grams[row] == grams[at]
             at, row = at[known], row[known]
-            n = self.counts[row]
-            which = np.repeat(self.starts[row] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            hits.append((self.item[which], self.place[which], np.repeat(at + start, n) - self.place[which]))
-        if not hits:
-            return []
-        item, place, diagonal = (np.concatenate([h[i] for h in hits]) for i in range(3))
-        total = np.bincount(item, minlength=len(self.ids))
+            so_far = np.cumsum(self.counts[row])
+            cuts = np.searchsorted(so_far, np.arange(_PAIRS, so_far[-1], _PAIRS)) if len(row) else []
+            for part_at, part_row in zip(np.split(at, cuts), np.split(row, cuts)):
+                n = self.counts[part_row]
+                which = np.repeat(self.starts[part_row] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield self.item[which], self.place[which], np.repeat(part_at + start, n) - self.place[which]
+
+    def found_in(self, text: bytes) -> list[tuple[int, int]]:
+        """(item number, edits) of the items that a plain text holds."""
+        text = text if self.q == Q else b" %s " % text
+        data = np.frombuffer(text, np.uint8)
+        total = np.zeros(len(self.ids), np.int64)
+        for item, _, _ in self._shared(data):
+            total += np.bincount(item, minlength=len(total))
         best = {i: 0 for i in np.flatnonzero(total >= self.needed).tolist() if self.texts[i] in text}
         total[list(best)] = 0
-        if not (total >= self.needed).any():
+        open_ = total >= self.needed
+        if not open_.any():
             return sorted(best.items())
-        open_ = (total >= self.needed)[item]
-        item, place, diagonal = item[open_], place[open_], diagonal[open_]
         # Bands are twice as wide as they are apart, so any k + 1 diagonals lie in one of them.
-        band = (diagonal + _SHIFT) // (self.edits[item] + 1)
-        codes = np.concatenate([item << 44 | band, item << 44 | band - 1])
-        bands, row, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        full = (counts >= self.needed[bands >> 44])[row]
-        if not full.any():
-            return sorted(best.items())
-        # A gram that the text repeats counts once for each place in the item.
-        bands, counts = np.unique(np.unique(np.stack([codes[full], np.tile(place, 2)[full]]), axis=1)[0], return_counts=True)
-        for code in bands[np.argsort(-counts)][np.sort(counts)[::-1] >= self.needed[bands[np.argsort(-counts)] >> 44]].tolist():
+        bands, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for item, _, diagonal in self._shared(data):
+            item, diagonal = item[open_[item]], diagonal[open_[item]]
+            band = (diagonal + _SHIFT) // (self.edits[item] + 1)
+            codes, n = np.unique(np.concatenate([item << 44 | band, item << 44 | band - 1]), return_counts=True)
+            bands, back = np.unique(np.concatenate([bands, codes]), return_inverse=True)
+            counts = np.bincount(back, np.concatenate([counts, n]), len(bands)).astype(np.int64)
+        full = counts >= self.needed[bands >> 44]
+        for code in bands[full][np.argsort(-counts[full], kind="stable")].tolist():
             i, k = code >> 44, int(self.edits[code >> 44])
             if i in best:
                 continue
             first = (code & (1 << 44) - 1) * (k + 1) - _SHIFT
             begin = max(0, first - k)
             part = data[begin : max(begin, first + 3 * k + 2 + len(self.texts[i]))]
+            # A gram that the text repeats counts once for each place in the item.
+            places = np.zeros(len(self.texts[i]), bool)
+            for item, place, diagonal in self._shared(part):
+                places[place[(item == i) & (diagonal + begin >= first) & (diagonal + begin < first + 2 * (k + 1))]] = True
+            if places.sum() < self.needed[i]:
+                continue
             edits = edits_within(np.frombuffer(self.texts[i], np.uint8), part, first - k - begin, 4 * k + 2)
             if edits <= k:
                 best[i] = edits
@@ -129,23 +156,25 @@ class Items:
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """The items (``item_id``, ``text``) in blocks of a few megabytes, one at a time. Items with
-    fewer than seven letters can't identify a passage and are left out."""
+    """The items (``item_id``, ``text``) in blocks of a few megabytes, one at a time. Items without a letter or
+    digit are nowhere."""
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // ITEM_BYTES)
     for block in range(blocks):
-        rows = [(i, t) for i, t in ((r[0], plain(r[1])) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()) if len(t) >= Q]
-        if rows:
-            yield Items(*map(list, zip(*sorted(rows))))
+        by_q: dict[int, list[tuple[int, bytes]]] = {}
+        for item_id, text in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect():
+            if words := plain(text):
+                by_q.setdefault(gram_length(len(words)), []).append((item_id, words))
+        for q, rows in sorted(by_q.items()):
+            yield Items(*map(list, zip(*sorted(rows))), q=q)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: ``doc_id``, ``item_id``, ``edits``
     (in bytes, at the best matching place) and ``item_length``.
 
-    An item counts as found with edits up to a tenth of its length, fewer for items under some 25
-    bytes. Whole texts are searched; NULL and empty ones hold nothing. Each block of items is one
+    An item counts as found with edits up to a tenth of its length. Whole texts are searched; NULL and empty ones hold nothing. Each block of items is one
     pass over the documents.
     """
     schema = "doc_id long, item_id long, edits int, item_length int"
@@ -156,7 +185,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def searched(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             items = sent.value
             for batch in batches:
-                rows = [(doc.as_py(), items.ids[i], edits, len(items.texts[i])) for doc, text in zip(batch.column(0), batch.column(1)) for i, edits in items.found_in(plain(text.as_py()))]
+                rows = [(doc.as_py(), items.ids[i], edits, int(items.sizes[i])) for doc, text in zip(batch.column(0), batch.column(1)) for i, edits in items.found_in(plain(text.as_py()))]
                 columns = list(zip(*rows)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "item_id", "edits", "item_length"])
 

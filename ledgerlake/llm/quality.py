@@ -1,7 +1,7 @@
 """Document quality by co-training two classifiers with separate views.
 
 One classifier sees only the text's own statistics, the other only the page's metadata. Both start from
-the labelled documents. Over several rounds each labels a pool of unlabelled documents, and those it is
+the labelled documents. Over several rounds each labels all unlabelled documents, and those it is
 surest of join the other's training set, so each learns from what the other can see. At the end both
 are calibrated together on labelled documents kept apart from their training, and every document is
 scored from both views.
@@ -10,6 +10,7 @@ scored from both views.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import flat_text, fold, read, slices
+from ledgerlake.llm.tables import flat_text, fold, read, slices, written
 from ledgerlake.llm.words import BETWEEN_SPACES, hash_words
 
 STATISTICS = ("length", "distinct", "repeated", "marks", "capitals", "digits", "word_length", "line_length")
@@ -83,11 +84,11 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_labelled`` and ``max_pool`` bound the documents learned from. In each of ``rounds``, a view
-    passes on up to ``passed_on`` documents of either class that it gives at least ``sure``."""
+    """``max_labelled`` bounds the labelled documents learned from. In each of ``rounds``, a view looks at all
+    unlabelled documents and passes on those it is surest of: up to ``passed_on`` of either class that it
+    gives at least ``sure``."""
 
     max_labelled: int = 20_000
-    max_pool: int = 20_000
     rounds: int = 4
     passed_on: int = 500
     sure: float = 0.95
@@ -117,33 +118,43 @@ def _bins(stats: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.stack([BINS * i + np.searchsorted(edges[i], stats[:, i], side="right") for i in range(len(STATISTICS))], axis=1)
 
 
-def co_train(stats: np.ndarray, places: np.ndarray, labels: np.ndarray, settings: Settings = Settings()) -> Model:
-    """Learn from rows with a label (0 or 1) and a pool without (-1). A fifth of the labelled rows
-    only calibrates. Without labels of both classes every score is 0.5."""
-    edges = np.stack([np.quantile(s, np.linspace(0, 1, BINS + 1)[1:-1]) if len(s) else np.zeros(BINS - 1) for s in stats.T])
-    empty = Model(edges, np.zeros(BINS * len(STATISTICS) + 1), np.zeros(3 * PLACES + 1), np.zeros(3))
-    known = labels >= 0
-    apart = known & (np.cumsum(known) % 5 == 0)
-    if len(set(labels[known & ~apart])) < 2:
-        return empty
-    views = empty.views(stats, places)
-    own = [labels.copy(), labels.copy()]
-    weights = [np.zeros(0), np.zeros(0)]
+def co_train(known: pd.DataFrame, edges: np.ndarray, surest: Callable[[Model, int, int, int], pd.DataFrame], settings: Settings = Settings()) -> Model:
+    """Learn from ``known`` documents (``doc_id``, ``seen``, ``label`` 0 or 1) and those passed on between the views.
+    ``surest`` gives up to so many unlabelled ones that a view of the model takes for a class, surest first. A
+    fifth of the labelled rows only calibrates. Without labels of both classes every score is 0.5."""
+    model = Model(edges, np.zeros(BINS * len(STATISTICS) + 1), np.zeros(3 * PLACES + 1), np.zeros(3))
+    labels, apart = known["label"].to_numpy(), np.arange(len(known)) % 5 == 4
+    if len(set(labels[~apart])) < 2:
+        return model
+    views = model.views(*_split(known["seen"]))
+    # What each view was passed by the other: its features and class, by document.
+    passed: list[dict[int, tuple[np.ndarray, int]]] = [{}, {}]
     for turn in range(settings.rounds + 1):
+        weights = []
         for v in (0, 1):
-            use = (own[v] >= 0) & ~apart
-            weights[v] = _fit(views[v][use], own[v][use])
-        if turn == settings.rounds:
-            break
-        for v in (0, 1):
-            p = 1 / (1 + np.exp(-np.clip(views[v] @ weights[v], -30, 30)))
-            for label, certain in ((1, p), (0, 1 - p)):
-                open_ = np.flatnonzero((own[1 - v] < 0) & (certain >= settings.sure))
-                own[1 - v][open_[np.argsort(-certain[open_], kind="stable")][: settings.passed_on]] = label
-    odds = np.stack([views[0] @ weights[0], views[1] @ weights[1], np.ones(len(labels))], axis=1)
+            x, y = [views[v][~apart]], [labels[~apart]]
+            if passed[v]:
+                x.append(np.stack([features for features, _ in passed[v].values()]))
+                y.append(np.array([label for _, label in passed[v].values()]))
+            weights.append(_fit(np.concatenate(x), np.concatenate(y)))
+        model = Model(edges, *weights, np.zeros(3))
+        for v in (0, 1) if turn < settings.rounds else ():
+            to = passed[1 - v]
+            for label in (1, 0):
+                found = surest(model, v, label, settings.passed_on + len(to))
+                found = found[~found["doc_id"].isin(list(to))][: settings.passed_on]
+                if len(found):
+                    to.update(zip(found["doc_id"], ((features, label) for features in model.views(*_split(found["seen"]))[1 - v])))
+    odds = np.stack([views[0] @ model.text, views[1] @ model.page, np.ones(len(labels))], axis=1)
     # A few labels may leave no class to calibrate with; all labelled rows then do.
-    check = apart if len(set(labels[apart])) > 1 else known
-    return Model(edges, weights[0], weights[1], _fit(odds[check], labels[check]))
+    check = apart if len(set(labels[apart])) > 1 else np.ones(len(labels), bool)
+    return Model(edges, model.text, model.page, _fit(odds[check], labels[check]))
+
+
+def _split(seen: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The statistics and the places of page data in what ``learn_quality`` keeps of each document."""
+    values = np.stack(seen) if len(seen) else np.zeros((0, len(STATISTICS) + 3))
+    return values[:, : len(STATISTICS)], values[:, len(STATISTICS) :].astype(np.int64)
 
 
 def _views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -152,22 +163,35 @@ def _views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Seri
 
 def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, settings: Settings = Settings()) -> Model:
     """Co-train on ``docs`` (``doc_id``, ``text``, ``source``, ``lang``, ``n_chars``) and ``labels``
-    (``doc_id``, ``quality``), which ``usable`` narrows by ``doc_id``. Labelled rows and pool are drawn by
-    hashed ids down to their bounds; only their statistics come to the driver."""
+    (``doc_id``, ``quality``), which ``usable`` narrows by ``doc_id``. Labelled rows are drawn by hashed ids down to
+    their bound; all others are unlabelled and take part in every round. Their features are written once, and only
+    those of labelled and passed-on documents come to the driver."""
     marked = labels.where("quality in (0, 1) and doc_id is not null")
     marked = marked if usable is None else marked.where(usable)
-    drawn = lambda n, most: F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1, most / max(n, 1)))
-    marked = marked.where(drawn(marked.count(), settings.max_labelled)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    pool = drawn(docs.count(), settings.max_pool) if usable is None else drawn(docs.count(), settings.max_pool) & usable
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1, settings.max_labelled / max(marked.count(), 1)))
+    marked = marked.where(drawn).groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
 
     @F.pandas_udf("array<double>")
     def seen(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
         return pd.Series(list(np.concatenate(_views(text, source, lang, n_chars), axis=1)))
 
-    known = docs.join(F.broadcast(marked), "doc_id", "left").where(F.col("label").isNotNull() | pool)
-    rows = known.select("doc_id", F.coalesce("label", F.lit(-1)).alias("label"), seen("text", "source", "lang", "n_chars").alias("seen")).toPandas().sort_values("doc_id", kind="stable")
-    values = np.stack(rows["seen"]) if len(rows) else np.zeros((0, len(STATISTICS) + 3))
-    return co_train(values[:, : len(STATISTICS)], values[:, len(STATISTICS) :].astype(np.int64), rows["label"].to_numpy(), settings)
+    docs = docs if usable is None else docs.where(usable)
+    features = written(docs.select("doc_id", seen("text", "source", "lang", "n_chars").alias("seen")).join(F.broadcast(marked), "doc_id", "left"), "quality_features")
+    cuts = [i / BINS for i in range(1, BINS)]
+    edges = features.agg(*[F.percentile_approx(F.col("seen")[i], cuts, 10_000) for i in range(len(STATISTICS))]).first()
+    edges = np.array([e or [0.0] * (BINS - 1) for e in edges])
+
+    def surest(model: Model, view: int, label: int, most: int) -> pd.DataFrame:
+        @F.pandas_udf("double")
+        def chance(seen: pd.Series) -> pd.Series:
+            return pd.Series(model.scores(*_split(seen))[:, view])
+
+        certain = chance("seen") if label else 1 - chance("seen")
+        found = features.where("label is null").withColumn("certain", certain).where(F.col("certain") >= settings.sure)
+        return found.orderBy(F.desc("certain"), "doc_id").limit(most).select("doc_id", "seen").toPandas()
+
+    known = features.where("label is not null").toPandas().sort_values("doc_id", kind="stable")
+    return co_train(known, edges, surest, settings)
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -64,6 +65,46 @@ def test_edited_passages_are_found(spark, odd_docs):
     assert decontamination.find_passages(odd_docs, items.limit(0)).count() == 0 == decontamination.find_passages(odd_docs, items).count()
 
 
+def test_passages_equal_brute_force():
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, x in enumerate(item, 1):
+            row, before = [i], row
+            for j, y in enumerate(text, 1):
+                row.append(min(row[-1] + 1, before[j] + 1, before[j - 1] + (x != y)))
+        return min(row)
+
+    rnd, found = random.Random(1), 0
+    for _ in range(600):
+        words = lambda n: " ".join(rnd.choices(["ab", "c", "abc", "bca", "d"], k=n))
+        item = decontamination.plain(words(rnd.randint(1, 14)))
+        text = list(f"{words(rnd.randint(0, 8))} {item.decode()} {words(rnd.randint(0, 8))}")
+        for _ in range(rnd.randint(0, 4)):
+            text[rnd.randrange(len(text))] = rnd.choice("abcd ")
+        text, q = decontamination.plain("".join(text)), decontamination.gram_length(len(item))
+        # Short items are words of their own.
+        edits = fewest_edits(item, text) if q == decontamination.Q else fewest_edits(b" %s " % item, b" %s " % text)
+        got = decontamination.Items([1], [item], q=q).found_in(text)
+        assert bool(got) == (edits <= len(item) // 10)
+        found += bool(got)
+    assert 100 < found < 600
+
+
+def test_repetitive_texts_need_little_memory():
+    laughter = decontamination.Items([1], [decontamination.plain("ha " * 70)])
+    tracemalloc.start()
+    assert laughter.found_in(decontamination.plain("ha " * 3_500_000)) == [(0, 0)]
+    assert laughter.found_in(decontamination.plain("ha hah " * 500_000)) == []
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
+def test_short_items_are_found_as_words(spark):
+    docs = spark.createDataFrame([(1, "So it goes."), (2, "Sofa"), (3, "it, so")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "So"), (8, "it goes"), (9, "...")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, items).collect()} == {(1, 7), (1, 8), (3, 7)}
+
+
 def test_language_model_counts_and_improves(spark, odd_docs):
     texts = ["a b a c", "A b", None, "zz"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

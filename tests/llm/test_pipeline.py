@@ -63,6 +63,14 @@ def test_mixing_uses_only_given_rows(spark, docs, base_dir):
     assert uses.where("count != n").count() == 0
 
 
+def test_documents_may_have_columns_named_like_results(spark, docs, base_dir):
+    named = docs.withColumns({c: F.lit("own") for c in ("doc", "score", "lang_pred", "edits", "row", "tokens", "domain", "epoch")})
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, named, base_dir)
+        assert sorted(kept.columns) == sorted(named.columns), name
+        assert kept.count() == stage(spark, docs, base_dir).count() > 0, name
+
+
 def test_empty_documents_give_empty_results(spark, docs, base_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), base_dir).count() == 0
