@@ -50,11 +50,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Half of the tokens, mixed to the default shares. ``epoch`` counts the uses of a document;
-    repeated rows are used together."""
+    repeated rows are used together. A column of the documents named ``domain`` or ``epoch`` is replaced."""
     keyed = _with_key(docs)
     chosen = mixing.mix(keyed.withColumn("doc_id", F.col("_key")), mixing.source_group(F.col("source")), mixing.default_weights(spark))
     uses = chosen.select(F.col("doc_id").alias("_key"), "domain", "epoch").distinct()
-    return keyed.join(uses, "_key").select(*docs.columns, "domain", "epoch")
+    kept = keyed.drop("domain", "epoch")
+    return kept.join(uses, "_key").drop("_key")
 
 
 STAGES = [
