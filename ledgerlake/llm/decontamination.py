@@ -38,11 +38,9 @@ def plain(text: str | None) -> bytes:
 
 
 def _grams(data: np.ndarray, q: int = Q) -> np.ndarray:
-    n = max(0, len(data) - q + 1)
-    out = np.zeros(n, np.uint64)
-    for i in range(q):
-        out |= data[i : i + n].astype(np.uint64) << np.uint64(8 * i)
-    return out
+    # Eight bytes from each place on, as one number each, without those beyond the gram.
+    eights = np.ndarray(max(0, len(data) - q + 1), "<u8", data.tobytes() + bytes(8), strides=(1,))
+    return eights & np.uint64((1 << 8 * q) - 1)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -109,8 +107,11 @@ class Items:
             known = self.grams[row] == grams[at]
             at, row = at[known], row[known]
             so_far = np.cumsum(self.counts[row])
-            cuts = np.searchsorted(so_far, np.arange(_PAIRS, so_far[-1], _PAIRS)) if len(row) else []
-            for part_at, part_row in zip(np.split(at, cuts), np.split(row, cuts)):
+            parts = [(at, row)] if len(row) else []
+            if parts and so_far[-1] > _PAIRS:
+                cuts = np.searchsorted(so_far, np.arange(_PAIRS, so_far[-1], _PAIRS))
+                parts = zip(np.split(at, cuts), np.split(row, cuts))
+            for part_at, part_row in parts:
                 n = self.counts[part_row]
                 which = np.repeat(self.starts[part_row] - np.cumsum(n) + n, n) + np.arange(n.sum())
                 yield self.item[which], self.place[which], np.repeat(part_at + start, n) - self.place[which]
@@ -119,9 +120,12 @@ class Items:
         """(item number, edits) of the items that a plain text holds."""
         text = text if self.q == Q else b" %s " % text
         data = np.frombuffer(text, np.uint8)
-        total = np.zeros(len(self.ids), np.int64)
-        for item, _, _ in self._shared(data):
-            total += np.bincount(item, minlength=len(total))
+        total, seen, pairs = np.zeros(len(self.ids), np.int64), [], 0
+        for part in self._shared(data):
+            total += np.bincount(part[0], minlength=len(total))
+            pairs += len(part[0])
+            # Usually there are few, which needn't be looked up again.
+            seen = [*seen, part] if pairs <= _PAIRS else []
         best = {i: 0 for i in np.flatnonzero(total >= self.needed).tolist() if self.texts[i] in text}
         total[list(best)] = 0
         open_ = total >= self.needed
@@ -129,12 +133,15 @@ class Items:
             return sorted(best.items())
         # Bands are twice as wide as they are apart, so any k + 1 diagonals lie in one of them.
         bands, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for item, _, diagonal in self._shared(data):
-            item, diagonal = item[open_[item]], diagonal[open_[item]]
+        for item, _, diagonal in seen if pairs <= _PAIRS else self._shared(data):
+            rows = open_[item]
+            item, diagonal = item[rows], diagonal[rows]
             band = (diagonal + _SHIFT) // (self.edits[item] + 1)
             codes, n = np.unique(np.concatenate([item << 44 | band, item << 44 | band - 1]), return_counts=True)
-            bands, back = np.unique(np.concatenate([bands, codes]), return_inverse=True)
-            counts = np.bincount(back, np.concatenate([counts, n]), len(bands)).astype(np.int64)
+            if len(bands):
+                codes, back = np.unique(np.concatenate([bands, codes]), return_inverse=True)
+                n = np.bincount(back, np.concatenate([counts, n]), len(codes)).astype(np.int64)
+            bands, counts = codes, n
         full = counts >= self.needed[bands >> 44]
         for code in bands[full][np.argsort(-counts[full], kind="stable")].tolist():
             i, k = code >> 44, int(self.edits[code >> 44])

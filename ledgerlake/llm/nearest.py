@@ -17,6 +17,7 @@ import heapq
 import math
 import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlake.llm.tables import read
+from ledgerlake.llm.tables import read, written
 
 LEVELS = (2, 8)
 QUERY_CELLS = 4_000_000
@@ -145,7 +146,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     that doesn't fit 64 bits is ranked exactly and returned as NULL.
 
     Queries are sent to the executors in blocks of a fixed number of components; each block is one
-    pass over the vectors, in which every task keeps k rows for each query.
+    pass over the vectors, in which every task keeps k rows for each query. Its results are written before the
+    next block is sent, so no more than one is in memory.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
@@ -190,11 +192,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=names)
 
-        return usable.select("vec_id", "v").mapInArrow(offered, "query_id long, vec_id long, score long, reach int, rest binary")
+        found = written(usable.select("vec_id", "v").mapInArrow(offered, "query_id long, vec_id long, score long, reach int, rest binary"), "nearest")
+        sent.destroy()
+        return found
 
-    found = nearest(0)
-    for block in range(1, blocks):
-        found = found.unionByName(nearest(block))
+    found = reduce(DataFrame.union, map(nearest, range(blocks)))
     best = Window.partitionBy("query_id").orderBy(F.desc("reach"), F.desc("score"), F.desc("rest"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -14,7 +14,6 @@ anchors within two bits, 16 at most for each half, out of 67 million.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,6 @@ MOST_BITS = 4
 # An anchor with more fingerprints than this is compared in blocks of about this size, two at a time.
 BLOCK = 4096
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
-_SPACES = re.compile(rb"[\x20\x09-\x0D]+")
 
 
 def fingerprint(text: bytes, words_in_shingle: int = 4, seed: int = 42) -> int:
@@ -115,12 +113,12 @@ def spread(copies: DataFrame) -> DataFrame:
     Such an anchor's fingerprints are dealt into blocks by hash. Each pair of blocks becomes an anchor
     of its own, numbered above the 32 bits of the others, so any two fingerprints still meet.
     """
-    crowded = copies.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    crowded = written(copies.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1"), "crowded_anchors")
     blocks, own = F.col("blocks"), F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != own)
     pairs = F.transform(others, lambda other: F.col("anchor") + (F.least(other, own) * blocks + F.greatest(other, own)) * F.lit(2**32))
     at = F.when(blocks.isNull(), F.array("anchor")).otherwise(pairs)
-    return copies.join(F.broadcast(crowded), "anchor", "left").select(F.explode(at).alias("anchor"), "fingerprint")
+    return copies.join(crowded, "anchor", "left").select(F.explode(at).alias("anchor"), "fingerprint")
 
 
 def links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
@@ -173,7 +171,8 @@ def near_duplicates(docs: DataFrame, words_in_shingle: int = 4, bits: int = MOST
     groups = components(links(prints, bits))
     members = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     members = members.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    first = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    # As tables of their own, both sides can be split where very many fingerprints are in one component.
+    first = written(members.groupBy("component").agg(F.min("first").alias("component_id")), "first_documents")
     of = written(members.join(first, "component").select("fingerprint", "component_id"), "fingerprint_components")
     return prints.join(of, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

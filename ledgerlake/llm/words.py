@@ -84,8 +84,3 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = B
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
-
-
-def hash_word(word: bytes, word_bytes: np.ndarray = BETWEEN_SPACES) -> int:
-    """The hash that ``hash_words`` gives for one word."""
-    return int(hash_words(np.frombuffer(word, np.uint8), np.array([0, len(word)]), word_bytes)[0][0])
