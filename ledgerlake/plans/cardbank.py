@@ -312,9 +312,8 @@ GROUP BY cur.CUST_STATE, t.TANSACTION_TYPE
 def branch_daily_peaks(txn: DataFrame) -> DataFrame:
     """Per branch, the real calendar day(s) with the greatest total value (ties kept).
 
-    Daily totals (cents, exact) are one row per branch-day; the top day per branch comes
-    from the salted top-k, so a branch with a large share of the rows is not ranked in one
-    task. Transactions without a real date are left out.
+    Daily totals (cents, exact) are one row per branch-day, so a branch has no more rows to rank than
+    there are days. Transactions without a real date are left out.
     """
     day = calendar_date("YEAR", "MONTH", "DAY")
     daily = (
