@@ -82,7 +82,7 @@ def add_plan_days(benefits: DataFrame, store: str) -> None:
     day = F.left("ImportDate", F.lit(10)).alias("import_day")
     named = benefits.where("StateCode <> '' and PlanId <> '' and ImportDate <> ''")
     days = named.groupBy("StateCode", day).agg(F.count("*").alias("documents"), F.hll_sketch_agg("PlanId", SKETCH_BITS).alias("plans"))
-    write_collection(days, store, PLAN_SKETCHES, partition_by=("import_day",))
+    write_collection(days.hint("rebalance", "import_day"), store, PLAN_SKETCHES, partition_by=("import_day",))
 
 
 def plan_growth(spark: SparkSession, store: str) -> DataFrame:

@@ -55,12 +55,15 @@ def test_plan_growth_from_stored_days(spark, sf001, tmp_path):
     benefits = read_table(spark, sf001, "benefits_cost_sharing")
     day = F.left("ImportDate", F.lit(10))
     days = [r[0] for r in benefits.select(day).distinct().collect() if r[0]]
-    for one in [*sorted(days, reverse=True), days[0]]:  # in any order, and one day again
-        approx.add_plan_days(benefits.where(day == one), str(tmp_path))
+    days.sort(reverse=True)
+    for some in [*(days[i::4] for i in range(4)), days[:3]]:  # in any order, and three days again
+        approx.add_plan_days(benefits.where(day.isin(some)), str(tmp_path))
     got = {(r.StateCode, r.import_day): (r.documents, r.plans_so_far) for r in approx.plan_growth(spark, str(tmp_path)).collect()}
     rows = benefits.where("StateCode <> '' and PlanId <> '' and ImportDate <> ''").select("StateCode", day.alias("day"), "PlanId").collect()
-    assert set(got) == {(r.StateCode, r.day) for r in rows}
-    for (state, until), (documents, estimate) in got.items():
-        exact = len({r.PlanId for r in rows if r.StateCode == state and r.day <= until})
-        assert documents == sum(r.StateCode == state and r.day == until for r in rows)
-        assert abs(estimate - exact) <= (0.05 * exact if exact >= 100 else 5)
+    plans, documents, want = {}, {}, {}
+    for r in sorted(rows, key=lambda r: r.day):
+        plans.setdefault(r.StateCode, set()).add(r.PlanId)
+        documents[r.StateCode, r.day] = documents.get((r.StateCode, r.day), 0) + 1
+        want[r.StateCode, r.day] = len(plans[r.StateCode])
+    assert set(got) == set(want)
+    assert all(n == documents[key] and within(estimate, want[key]) for key, (n, estimate) in got.items())
