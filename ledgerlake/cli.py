@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerlake.plans import approx, cardbank, charges, customers, feeds, marketplace, migration
+from ledgerlake.plans import approx, cardbank, charges, customers, feeds, marketplace, migration, pseudonyms
 from ledgerlake.streaming import feed_stream
 
 JOBS = {
@@ -37,6 +37,7 @@ JOBS = {
     "migrate_all_tables": (migration.run_migrate_all_tables, "Run the three migrations under one load id; rows written per table."),
     "upsert_customer_latest": (customers.run_upsert_customer_latest, "Merge customer versions into the current-customer collection by SSN."),
     "retire_closed_customers": (customers.run_retire_closed_customers, "The same with account closures: customers who left are removed."),
+    "pseudonymise_bank_tables": (pseudonyms.run_pseudonymise_bank_tables, "Copies of transactions and customers with tokens for SSNs and cards."),
     "link_acquired_customers": (customers.run_link_acquired_customers, "Customers of a bank taken over who bank here already."),
     "enrich_transactions_as_of": (customers.run_enrich_transactions_as_of, "Transactions with the customer's address of that day."),
     "customer_version_history": (migration.run_customer_version_history, "Every customer version with its validity interval."),
