@@ -3,13 +3,17 @@
 Every n-gram of the corpus counts, however rare. The trie therefore grows with the corpus and is
 never whole in one place: a context and all words that follow it lie in the part that the context's
 hash belongs to. Texts are taken in slices. A slice sends each part its different n-grams once, with
-their occurrences among the texts learned from; the part adds them up over all slices and returns to
-each slice the counts it needs. One shuffle so both builds the trie and asks it, and a phrase that
-stands in every text costs one entry a slice. The contexts of a level are rising hashes, which
-Elias-Fano coding stores as their low bytes and about two bits more.
+their occurrences among the texts learned from. The part adds them up to its levels of the trie and
+looks every slice's n-grams up there. One shuffle so both builds the trie and asks it, and a phrase
+that stands in every text costs one entry a slice.
+
+A level holds its contexts as rising hashes and, for each, a pointer to the words that follow it.
+Both are Elias-Fano coded. An n-gram is found by the successor of its context's hash, then by the
+successor of its last word among the words of that context.
 
 Probabilities use absolute discounting: an n-gram's count gives up a fixed amount, and what the
 children of a context give up goes to the shorter context. At the bottom stand the words themselves.
+The trie keeps logarithms of probabilities, rounded to whole steps.
 """
 
 from __future__ import annotations
@@ -20,19 +24,38 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import flat_text, fold, read, slices
+from ledgerlake.llm.tables import flat_text, fold, read, slices, written
 from ledgerlake.llm.words import hash_words, mix
 
 # The end of a text, counted like a word.
 END = np.uint64(0)
 # Bytes of text in a slice, and tokens for each part of the trie.
-SLICE, PART_TOKENS = 16 << 20, 2_000_000
-# Bits of a word's hash that tell it from the other words after the same context.
-_CHILD_BITS = 40
+SLICE, PART_TOKENS = 4 << 20, 2_000_000
+# Steps of a probability's logarithm between one value and its double.
+STEPS = 64
+# Bits of a context's hash beyond those that number all tokens: one unseen context in 65,536 at
+# most is taken for another, whatever the corpus's size. A word's hash has to tell it only from
+# the other words after the same context.
+_SPARE_BITS, _CHILD_BITS = 16, 32
+
+
+def _successor(values: np.ndarray, wanted: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The first place in each range [at, end) whose value isn't below the wanted one, else ``end``."""
+    at, end = at.copy(), end.copy()
+    open_ = np.flatnonzero(at < end)
+    while len(open_):
+        low, high = at[open_], end[open_]
+        middle = (low + high) // 2
+        less = values[middle] < wanted[open_]
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        at[open_], end[open_] = low, high
+        open_ = open_[low < high]
+    return at
 
 
 class EliasFano:
@@ -67,16 +90,11 @@ class EliasFano:
         """The place of the first number that isn't below each value."""
         if not self.n:
             return np.zeros(len(values), np.int64)
-        high, low = values >> self.width, values & ((1 << self.width) - 1)
+        high, low = values >> self.width, (values & ((1 << self.width) - 1)).astype(self.low.dtype)
         last = int(self.zeros[-1]) - 1
         at = np.where(high > 0, self._zero(np.clip(high - 1, 0, last)) - high + 1, 0)
-        end = self._zero(np.clip(high, 0, last)) - high
-        end = np.clip(end, at, self.n)
-        while (open_ := at < end).any():
-            middle = (at + end) // 2
-            less = open_ & (self.low[np.minimum(middle, self.n - 1)] < low)
-            at, end = np.where(less, middle + 1, at), np.where(open_ & ~less, middle, end)
-        return at
+        end = np.clip(self._zero(np.clip(high, 0, last)) - high, at, self.n)
+        return _successor(self.low, low, at, end)
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         """The numbers at the places ``i``."""
@@ -137,6 +155,14 @@ def _numbers(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"<u{len(planes)}").ravel().astype(np.int64)
 
 
+def _joined(rows: list[dict], column: str, size: str, n: int) -> np.ndarray:
+    """The ``n`` numbers that all parts of the trie sent back, in the order of the slice's n-grams."""
+    out = np.concatenate([np.zeros(0, np.int64), *(_numbers(r[column], r[size]) for r in rows)])
+    if len(out) != n:
+        raise ValueError("the texts were not read in the same order twice")
+    return out
+
+
 @dataclass
 class Grams:
     """The different n-grams of one length in a slice, in the order of their contexts' hashes.
@@ -172,71 +198,123 @@ def grams(words: np.ndarray, number: np.ndarray, text: np.ndarray, order: int) -
         before[at] = place[back]
 
 
-_SENT = "part int, slice long, length int, n long, contexts binary, sizes binary, words binary, counts binary, ids array<long>"
-_SENT_TYPE = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("length", pa.int32()), ("n", pa.int64()), *((c, pa.binary()) for c in ("contexts", "sizes", "words", "counts")), ("ids", pa.list_(pa.int64()))])
+_SENT = "part int, slice long, length int, n long, contexts binary, sizes binary, words binary, counts binary"
+_ANSWER = "slice long, length int, part int, contexts long, words long, seen binary, rest binary, chances binary"
+_TEXTS = "slice long, ids array<long>, asked array<boolean>, sizes array<long>, texts binary"
+_TYPES = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
 
 
-def _row(*values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _SENT_TYPE)], schema=_SENT_TYPE)
+def _row(schema: str, *values) -> pa.RecordBatch:
+    names, types = zip(*(column.split(" ") for column in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([v], _TYPES[t]) for v, t in zip(values, types)], names=names)
 
 
-def _sliced(order: int, parts: int):
-    """Cuts texts into slices. Each gives a row of length 1 with its tokens, if any text is to be
-    scored, and for each part of the trie and each greater length a row of n-grams."""
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(number, rows, bytes, offsets) of each slice. The numbers are the same whenever the same table
+    is read from its files."""
+    key = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        data, offsets = flat_text(batch.column(1))
+        for first, last in slices(offsets, SLICE):
+            yield key, batch.slice(first, last - first), data, offsets[first : last + 1]
+            key += 1
 
-    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            data, offsets = flat_text(batch.column(1))
-            learned, scored = (batch.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (2, 3))
-            for first, last in slices(offsets, SLICE):
-                token, text = tokens(data, offsets[first : last + 1])
-                words, number = np.unique(token, return_inverse=True)
-                if scored[first:last].any():
-                    # Twice the number of tokens, one more if the text is to be scored.
-                    ends = np.bincount(text, minlength=last - first) * 2 + scored[first:last]
-                    yield _row(((key >> 32) + key) % parts, key, 1, len(token), EliasFano((words >> np.uint64(1)).astype(np.int64)).packed(), _small(ends), np.packbits((words & np.uint64(1)).astype(bool)).tobytes(), _small(number), batch.column(0).slice(first, last - first).to_pylist())
-                for length, g in enumerate(grams(words, number, text, order), 2):
-                    counted = (g.gram >= 0) & learned[first:last][text]
-                    counts = np.bincount(g.gram[counted], minlength=len(g.words))
-                    child = (g.words >> np.uint64(64 - _CHILD_BITS)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _CHILD_BITS // 8]
-                    begin = np.append(0, np.cumsum(g.sizes))
-                    cut = np.searchsorted(g.contexts, [(i << 63) // parts for i in range(parts)] + [2**63 - 1])
-                    cut[-1] = len(g.contexts)
-                    for part in np.flatnonzero(np.diff(cut)).tolist():
-                        a, b = cut[part], cut[part + 1]
-                        low = (part << 63) // parts
-                        yield _row(part, key, length, int(b - a), EliasFano(g.contexts[a:b] - low).packed(), _small(g.sizes[a:b]), child[begin[a] : begin[b]].tobytes(), _small(counts[begin[a] : begin[b]]), None)
-                key += 1
-
-    return sliced
-
-
-def _added_up(table: pa.Table) -> pa.Table:
-    """One part of the trie: the n-grams of all slices are added up, and each slice gets back, in its
-    own order, how often each n-gram and context occurs and how many words follow the context."""
-    length, out = table["length"].to_numpy(), [table.filter(pa.array(table["length"].to_numpy() == 1))]
-    for level in np.unique(length[length > 1]):
-        rows = table.filter(pa.array(length == level)).to_pylist()
-        contexts, where = np.unique(np.concatenate([EliasFano.unpacked(r["contexts"]) for r in rows]), return_inverse=True)
-        sizes = np.concatenate([_numbers(r["sizes"], r["n"]) for r in rows])
-        children = [np.frombuffer(r["words"], np.uint8).reshape(-1, _CHILD_BITS // 8) for r in rows]
-        ends = np.cumsum([len(c) for c in children])
-        counts = np.concatenate([_numbers(r["counts"], len(c)) for r, c in zip(rows, children)])
-        code = np.zeros((ends[-1], 8), np.uint8)
-        code[:, : _CHILD_BITS // 8] = np.concatenate(children)
-        code = code.view("<u8").ravel() | where.repeat(sizes).astype(np.uint64) << np.uint64(_CHILD_BITS)
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slices that have texts to score, compressed."""
+    for key, rows, data, offsets in _sliced(batches):
+        if pc.any(rows.column(3)).as_py():
+            text = pa.compress(data[offsets[0] : offsets[-1]].tobytes(), "zstd", asbytes=True)
+            yield _row(_TEXTS, key, rows.column(0).to_pylist(), rows.column(3).to_pylist(), np.diff(offsets).tolist(), text)
+
+
+def _sent(order: int, parts: int, bits: int):
+    """For each slice, length and part of the trie a row of n-grams."""
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(i << bits) // parts for i in range(parts + 1)])
+        for key, rows, data, offsets in _sliced(batches):
+            token, text = tokens(data, offsets)
+            words, number = np.unique(token, return_inverse=True)
+            learned = rows.column(2).to_numpy(zero_copy_only=False).astype(bool)[text]
+            for length, g in enumerate(grams(words, number, text, order), 2):
+                counts = np.bincount(g.gram[(g.gram >= 0) & learned], minlength=len(g.words))
+                child = (g.words >> np.uint64(64 - _CHILD_BITS)).astype("<u4")
+                contexts, begin = g.contexts >> (63 - bits), np.append(0, np.cumsum(g.sizes))
+                cut = np.searchsorted(contexts, edges)
+                for part in np.flatnonzero(np.diff(cut)).tolist():
+                    a, b = cut[part], cut[part + 1]
+                    yield _row(_SENT, part, key, length, int(b - a), EliasFano(contexts[a:b] - edges[part]).packed(), _small(g.sizes[a:b]), child[begin[a] : begin[b]].tobytes(), _small(counts[begin[a] : begin[b]]))
+
+    return sent
+
+
+def _rounded(chance: np.ndarray, steps: int) -> np.ndarray:
+    """Probabilities as steps below 1, counted from 1; 0 stands for none."""
+    return np.where(chance > 0, np.rint(-np.log2(np.where(chance > 0, chance, 1)) * steps) + 1, 0).astype(np.int64)
+
+
+def _chances(rounded: np.ndarray, steps: int) -> np.ndarray:
+    return np.where(rounded > 0, np.exp2((1 - rounded.astype(np.int64)) / steps), 0)
+
+
+class Level:
+    """The n-grams of one length in one part of the trie: rising ``contexts``, the rising ``begin`` of
+    each context's words, and these ``words``, rising within their context. ``chances`` are the
+    n-grams' discounted probabilities and ``rest`` what each context leaves to the shorter one."""
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discount: float, steps: int) -> None:
+        """From learned n-grams, given once or more with their occurrences."""
+        different = np.unique(contexts)
+        self.contexts = EliasFano(different)
+        code = np.searchsorted(different, contexts).astype(np.uint64) << np.uint64(_CHILD_BITS) | words
         code, back = np.unique(code, return_inverse=True)
-        seen = np.bincount(back, counts, len(code)).astype(np.int64)
-        parent = (code >> np.uint64(_CHILD_BITS)).astype(np.int64)
-        total = np.bincount(parent, seen, len(contexts)).astype(np.int64)
-        followers = np.bincount(parent, seen > 0, len(contexts)).astype(np.int64)
-        at = 0
-        for r, c, end in zip(rows, children, ends):
-            own = where[at : at + r["n"]]
-            at += r["n"]
-            out.append(pa.Table.from_batches([_row(r["part"], r["slice"], r["length"], r["n"], _small(total[own]), _small(followers[own]), len(c).to_bytes(8, "little"), _small(seen[back[end - len(c) : end]]), None)]))
-    return pa.concat_tables([t.cast(_SENT_TYPE) for t in out])
+        seen, parent = np.bincount(back, counts, len(code)), (code >> np.uint64(_CHILD_BITS)).astype(np.int64)
+        self.words, sizes = code.astype("<u4"), np.bincount(parent, minlength=len(different))
+        self.begin = EliasFano(np.append(0, np.cumsum(sizes)))
+        self.seen = np.bincount(parent, seen, len(different)).astype(np.int64)
+        self.chances = _rounded(np.maximum(seen - discount, 0) / self.seen[parent], steps).astype(np.uint32)
+        self.rest = _rounded(discount * sizes / np.maximum(self.seen, 1), steps).astype(np.uint32)
+
+    def find(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(occurrences and rest of each context, chance of each n-gram), 0 for unseen ones;
+        ``sizes`` is the number of ``words`` asked for after each context."""
+        if not self.contexts.n:
+            return np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64), np.zeros(len(words), np.int64)
+        place = np.minimum(self.contexts.find(contexts), self.contexts.n - 1)
+        known = self.contexts[place] == contexts
+        begin, end = self.begin[place], np.where(known, self.begin[place + 1], 0)
+        end = end.repeat(sizes)
+        at = _successor(self.words, words, begin.repeat(sizes), end)
+        hit = at < end
+        hit[hit] = self.words[at[hit]] == words[hit]
+        chances = np.zeros(len(words), np.int64)
+        chances[hit] = self.chances[at[hit]]
+        return np.where(known, self.seen[place], 0), np.where(known, self.rest[place], 0), chances
+
+
+def _answers(discount: float, steps: int):
+    """One part of the trie: builds each level from all slices' n-grams and looks these up in it."""
+
+    def answers(table: pa.Table) -> pa.Table:
+        out, length = [], table["length"].to_numpy()
+        for level in np.unique(length):
+            rows = table.filter(pa.array(length == level)).to_pylist()
+            asked, learned = [], []
+            for r in rows:
+                contexts, sizes, words = EliasFano.unpacked(r["contexts"]), _numbers(r["sizes"], r["n"]), np.frombuffer(r["words"], "<u4")
+                counts = _numbers(r["counts"], len(words))
+                asked.append((contexts, sizes, words))
+                learned.append((contexts.repeat(sizes)[counts > 0], words[counts > 0], counts[counts > 0]))
+            trie = Level(*(np.concatenate(x) for x in zip(*learned)), discount, steps)
+            del learned
+            for r, grams_ in zip(rows, asked):
+                seen, rest, chances = trie.find(*grams_)
+                # How often words occur is asked for too: they are the contexts of pairs.
+                out.append(_row(_ANSWER, r["slice"], r["length"], r["part"], len(seen), len(chances), _small(seen) if level == 2 else b"", _small(rest), _small(chances)))
+        return pa.Table.from_batches(out)
+
+    return answers
 
 
 def learn(docs: DataFrame, order: int = 3) -> tuple[tuple[DataFrame, int], DataFrame]:
@@ -245,56 +323,57 @@ def learn(docs: DataFrame, order: int = 3) -> tuple[tuple[DataFrame, int], DataF
     return (docs, order), _counted(docs, lambda data, offsets: tokens(data, offsets)[0])
 
 
-def score(docs: DataFrame, model: tuple[DataFrame, int], counts: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: tuple[DataFrame, int], counts: DataFrame, steps: int = STEPS) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were learned from),
     ``train_tokens``, ``base_score`` (add-one smoothed word counts) and ``score`` (this model), both
-    as log10 of the text's probability. NULL and empty texts consist of their end alone."""
+    as log10 of the text's probability. NULL and empty texts consist of their end alone. The trie's
+    probabilities are rounded to ``steps`` values between one and its double."""
     learned, order = model
     asked = docs.select("doc_id", "text", F.lit(False).alias("learned"), F.lit(True).alias("scored"))
-    return _scored(asked.union(learned.select(F.lit(None).cast("long"), "text", F.lit(True), F.lit(False))), order, counts)
+    texts = asked.union(learned.select(F.lit(None).cast("long"), "text", F.lit(True), F.lit(False)))
+    return _scored(written(texts, "language_model"), order, counts, steps)
 
 
-def _scored(texts: DataFrame, order: int, counts: DataFrame) -> DataFrame:
-    """Scores of the texts marked ``scored`` under a model of those marked ``learned``."""
+def _scored(texts: DataFrame, order: int, counts: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Scores of the texts marked ``scored`` under a model of those marked ``learned``. ``texts`` is
+    read twice, so it has to be a table in files, whose rows keep their places."""
     n = F.col("n")
     total, distinct, once, twice, ends = (x or 0 for x in counts.agg(F.sum(n), F.count("*"), F.count_if(n == 1), F.count_if(n == 2), F.sum(F.when(F.col("key") == int(END), n))).first())
     discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
     unknown = max(discount * distinct, 1.0) / max(total, 1)
-    parts = total // PART_TOKENS + 1
-
-    def finished(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: (r["length"], r["part"]))
-        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        if not rows or rows[0]["length"] != 1:
-            return pa.table([pa.array([], t) for t in [pa.int64()] * 4 + [pa.float64()] * 2], names=names)
-        own = rows[0]
-        words = EliasFano.unpacked(own["contexts"]).astype(np.uint64) << np.uint64(1)
-        words |= np.unpackbits(np.frombuffer(own["words"], np.uint8), count=len(words)).astype(np.uint64)
-        number, sizes = _numbers(own["counts"], own["n"]), _numbers(own["sizes"], len(own["ids"]))
-        text = np.arange(len(sizes)).repeat(sizes >> 1)
-        # Something follows every word but the end, so a word occurs as often as it is a context.
-        seen = np.where(words == END, ends, 0)
-        chance = None
-        for length, g in enumerate(grams(words, number, text, order), 2):
-            of = [r for r in rows if r["length"] == length]
-            context, followers, count = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ([_numbers(r["contexts"], r["n"]) for r in of], [_numbers(r["sizes"], r["n"]) for r in of], [_numbers(r["counts"], int.from_bytes(r["words"], "little")) for r in of]))
-            if chance is None:
-                seen[words != END] = context
-                chance = np.where(seen > 0, np.maximum(seen - discount, 1e-9) / max(total, 1), unknown)[number]
-            at = np.flatnonzero(g.gram >= 0)
-            gram = g.gram[at]
-            after = g.context[gram]
-            known = context[after] > 0
-            at, gram, after = at[known], gram[known], after[known]
-            chance[at] = np.maximum(count[gram] - discount, 0) / context[after] + discount * followers[after] / context[after] * chance[at]
-        base = np.log10((seen + 1) / (total + distinct + 1))
-        asked, size = (sizes & 1).astype(bool), len(sizes)
-        sums = [sizes >> 1, np.bincount(text, seen[number] > 0, size).astype(np.int64), np.full(size, total), np.bincount(text, base[number], size), np.bincount(text, np.log10(chance), size)]
-        return pa.table([pa.array(own["ids"], pa.int64()).filter(pa.array(asked)), *(pa.array(x[asked]) for x in sums)], names=names)
-
-    sent = texts.select("doc_id", "text", "learned", "scored").mapInArrow(_sliced(order, parts), _SENT)
-    answers = sent.groupBy("part").applyInArrow(_added_up, _SENT)
-    return answers.groupBy("slice").applyInArrow(finished, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    parts, bits = total // PART_TOKENS + 1, min(62, total.bit_length() + _SPARE_BITS)
+
+    def finished(of: pa.Table, answers: pa.Table) -> pa.Table:
+        names, out = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"], []
+        answers = sorted(answers.to_pylist(), key=lambda r: (r["length"], r["part"]))
+        for own in of.to_pylist():
+            offsets = np.append(0, np.cumsum(np.array(own["sizes"], np.int64)))
+            data = np.frombuffer(pa.decompress(own["texts"], int(offsets[-1]), "zstd", asbytes=True), np.uint8)
+            token, text = tokens(data, offsets)
+            words, number = np.unique(token, return_inverse=True)
+            # Something follows every word but the end, so a word occurs as often as it is a context.
+            seen = np.where(words == END, ends, 0)
+            chance = None
+            for length, g in enumerate(grams(words, number, text, order), 2):
+                rows = [r for r in answers if r["length"] == length]
+                if chance is None:
+                    seen[words != END] = _joined(rows, "seen", "contexts", len(g.contexts))
+                    chance = np.where(seen > 0, np.maximum(seen - discount, 1e-9) / max(total, 1), unknown)[number]
+                rest, first = (_chances(_joined(rows, *x), steps) for x in (("rest", "contexts", len(g.contexts)), ("chances", "words", len(g.words))))
+                at = np.flatnonzero(g.gram >= 0)
+                left = rest[g.context[g.gram[at]]]
+                at, left = at[left > 0], left[left > 0]
+                chance[at] = first[g.gram[at]] + left * chance[at]
+            base, size = np.log10((seen + 1) / (total + distinct + 1)), len(offsets) - 1
+            asked = np.array(own["asked"], bool)
+            sums = [np.bincount(text, minlength=size), np.bincount(text, seen[number] > 0, size).astype(np.int64), np.full(size, total), np.bincount(text, base[number], size), np.bincount(text, np.log10(chance), size)]
+            out.append(pa.table([pa.array(own["ids"], pa.int64()).filter(pa.array(asked)), *(pa.array(x[asked]) for x in sums)], names=names))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in [pa.int64()] * 4 + [pa.float64()] * 2], names=names)
+
+    texts = texts.select("doc_id", "text", "learned", "scored")
+    answers = texts.mapInArrow(_sent(order, parts, bits), _SENT).groupBy("part").applyInArrow(_answers(discount, steps), _ANSWER)
+    own = texts.mapInArrow(_texts, _TEXTS)
+    return own.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(finished, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_score_language(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -139,8 +139,19 @@ def test_language_model_keeps_every_ngram(spark, monkeypatch):
 
     want = [sum(np.log10(chance(tuple([*words, None][max(0, i - 2) : i + 1]))) for i in range(len(words) + 1)) for words in asked]
     table = [spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string") for texts in (learned, asked)]
-    got = {r.doc_id: r.score for r in language_model.score(table[1], *language_model.learn(table[0])).collect()}
+    got = {r.doc_id: r.score for r in language_model.score(table[1], *language_model.learn(table[0]), steps=1 << 24).collect()}
     assert [got[i] for i in range(len(asked))] == pytest.approx(want)
+    rounded = {r.doc_id: r.score for r in language_model.score(table[1], *language_model.learn(table[0])).collect()}
+    assert [rounded[i] for i in range(len(asked))] == pytest.approx(want, rel=2e-3)
+
+
+def test_trie_level_finds_learned_ngrams_only():
+    contexts, words, counts = np.array([5, 5, 9, 5]), np.array([7, 3, 3, 7], np.uint32), np.array([2, 1, 4, 1])
+    level = language_model.Level(contexts, words, counts, 0.5, 1 << 20)
+    seen, rest, chances = level.find(np.array([4, 5, 9, 10]), np.array([1, 3, 2, 1]), np.array([3, 3, 4, 7, 3, 7, 3], np.uint32))
+    assert seen.tolist() == [0, 4, 4, 0]
+    assert language_model._chances(rest, 1 << 20) == pytest.approx([0, 0.25, 0.125, 0], rel=1e-5)
+    assert language_model._chances(chances, 1 << 20) == pytest.approx([0, 0.125, 0, 0.625, 0.875, 0, 0], rel=1e-5)
 
 
 def test_elias_fano_finds_and_returns():
