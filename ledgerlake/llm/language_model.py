@@ -35,9 +35,9 @@ from ledgerlake.llm.words import hash_words, mix
 # The end of a text, counted like a word.
 END = np.uint64(0)
 # Bytes of text in a slice, and tokens for each part of the trie.
-SLICE, PART_TOKENS = 4 << 20, 2_000_000
+SLICE, PART_TOKENS = 8 << 20, 2_000_000
 # Steps of a probability's logarithm between one value and its double.
-STEPS = 64
+STEPS = 16
 # Bits of a context's hash beyond those that number all tokens: one unseen context in 65,536 at
 # most is taken for another, whatever the corpus's size. A word's hash has to tell it only from
 # the other words after the same context.
@@ -132,22 +132,10 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, text
 
 
-def _counted(docs: DataFrame, keys) -> DataFrame:
-    """(``key``, ``n``) over all texts; ``keys`` gives the keys of a run of texts."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = flat_text(batch.column(0))
-            for first, last in slices(offsets, 16 << 20):
-                key, n = np.unique(keys(data, offsets[first : last + 1]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
-
-    return docs.select("text").mapInArrow(partial, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def _small(values: np.ndarray) -> bytes:
     """Whole numbers, most of them small, as compressed planes of bytes."""
-    return zlib.compress(values.astype("<u4" if values.max(initial=0) < 2**32 else "<u8").view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    top = int(values.max(initial=0))
+    return zlib.compress(values.astype(np.min_scalar_type(top)).view(np.uint8).reshape(len(values), -1).T.tobytes(), 6)
 
 
 def _numbers(data: bytes, n: int) -> np.ndarray:
@@ -222,9 +210,10 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The slices that have texts to score, compressed."""
+    packer = pa.Codec("zstd", compression_level=5)
     for key, rows, data, offsets in _sliced(batches):
         if pc.any(rows.column(3)).as_py():
-            text = pa.compress(data[offsets[0] : offsets[-1]].tobytes(), "zstd", asbytes=True)
+            text = packer.compress(data[offsets[0] : offsets[-1]].tobytes(), asbytes=True)
             yield _row(_TEXTS, key, rows.column(0).to_pylist(), rows.column(3).to_pylist(), np.diff(offsets).tolist(), text)
 
 
@@ -317,10 +306,40 @@ def _answers(discount: float, steps: int):
     return answers
 
 
+_COUNTED = "part int, n long, keys binary, counts binary"
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(``key``, ``n``) of every token. Keys are 56 bits of the word's hash. There are as many groups
+    of words as parts of the input, so a group gets about as much as one of these sends."""
+    parts = docs.rdd.getNumPartitions()
+    edges = np.array([(i << 56) // max(parts, 1) for i in range(parts + 1)])
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_text(batch.column(0))
+            for first, last in slices(offsets, 16 << 20):
+                keys, n = np.unique(tokens(data, offsets[first : last + 1])[0] >> np.uint64(8), return_counts=True)
+                keys = keys.astype(np.int64)
+                cut = np.searchsorted(keys, edges)
+                for part in np.flatnonzero(np.diff(cut)).tolist():
+                    a, b = cut[part], cut[part + 1]
+                    yield _row(_COUNTED, part, int(b - a), EliasFano(keys[a:b] - edges[part]).packed(), _small(n[a:b]))
+
+    def summed(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        keys, back = np.unique(np.concatenate([EliasFano.unpacked(r["keys"]) for r in rows]), return_inverse=True)
+        n = np.zeros(len(keys), np.int64)
+        np.add.at(n, back, np.concatenate([_numbers(r["counts"], r["n"]) for r in rows]))
+        return pa.table({"key": keys + edges[rows[0]["part"]], "n": n})
+
+    return docs.select("text").mapInArrow(partial, _COUNTED).groupBy("part").applyInArrow(summed, "key long, n long")
+
+
 def learn(docs: DataFrame, order: int = 3) -> tuple[tuple[DataFrame, int], DataFrame]:
     """A model of ``text`` in all rows of ``docs``, with n-grams of up to ``order`` words, and the table
     of word counts (``key``, ``n``). The n-grams are counted when texts are scored."""
-    return (docs, order), _counted(docs, lambda data, offsets: tokens(data, offsets)[0])
+    return (docs, order), _word_counts(docs)
 
 
 def score(docs: DataFrame, model: tuple[DataFrame, int], counts: DataFrame, steps: int = STEPS) -> DataFrame:

@@ -142,7 +142,9 @@ def test_language_model_keeps_every_ngram(spark, monkeypatch):
     got = {r.doc_id: r.score for r in language_model.score(table[1], *language_model.learn(table[0]), steps=1 << 24).collect()}
     assert [got[i] for i in range(len(asked))] == pytest.approx(want)
     rounded = {r.doc_id: r.score for r in language_model.score(table[1], *language_model.learn(table[0])).collect()}
-    assert [rounded[i] for i in range(len(asked))] == pytest.approx(want, rel=2e-3)
+    # A token's probability is made of up to three rounded factors, each at most half a step off.
+    for i, words in enumerate(asked):
+        assert abs(rounded[i] - want[i]) <= (len(words) + 1) * 3 * np.log10(2) / (2 * language_model.STEPS)
 
 
 def test_trie_level_finds_learned_ngrams_only():
