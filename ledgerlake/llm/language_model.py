@@ -18,7 +18,6 @@ The trie keeps logarithms of probabilities, rounded to whole steps.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -132,14 +131,20 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, text
 
 
+def _packer() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=5)
+
+
 def _small(values: np.ndarray) -> bytes:
-    """Whole numbers, most of them small, as compressed planes of bytes."""
-    top = int(values.max(initial=0))
-    return zlib.compress(values.astype(np.min_scalar_type(top)).view(np.uint8).reshape(len(values), -1).T.tobytes(), 6)
+    """Whole numbers, most of them small, as compressed planes of bytes behind the number of planes."""
+    planes = values.astype(np.min_scalar_type(int(values.max(initial=0)))).view(np.uint8).reshape(len(values), -1)
+    return bytes([planes.shape[1]]) + _packer().compress(planes.T.tobytes(), asbytes=True) if len(values) else b""
 
 
 def _numbers(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(-1, n) if n else np.zeros((8, 0), np.uint8)
+    if not n:
+        return np.zeros(0, np.int64)
+    planes = np.frombuffer(_packer().decompress(memoryview(data)[1:], data[0] * n, asbytes=True), np.uint8).reshape(-1, n)
     return np.ascontiguousarray(planes.T).view(f"<u{len(planes)}").ravel().astype(np.int64)
 
 
@@ -169,7 +174,7 @@ class Grams:
 def grams(words: np.ndarray, number: np.ndarray, text: np.ndarray, order: int) -> Iterator[Grams]:
     """The n-grams of two to ``order`` words; ``number`` is each token's place in the rising ``words``."""
     before, hashes = number, (words >> np.uint64(1)).astype(np.int64)
-    for _ in range(2, order + 1):
+    for length in range(2, order + 1):
         at = np.flatnonzero((text[1:] == text[:-1]) & (before[:-1] >= 0)) + 1
         codes, back = np.unique(before[at - 1] * len(words) + number[at], return_inverse=True)
         parent, word = codes // len(words), codes % len(words)
@@ -178,6 +183,8 @@ def grams(words: np.ndarray, number: np.ndarray, text: np.ndarray, order: int) -
         gram = np.full(len(number), -1)
         gram[at] = back
         yield Grams(hashes[parent[first]], np.diff(np.append(first, len(codes))), words[word], gram, np.cumsum(new) - 1)
+        if length == order:
+            return
         longer = (mix(mix(hashes[parent].astype(np.uint64)) + words[word]) >> np.uint64(1)).astype(np.int64)
         by = np.argsort(longer)
         place = np.empty(len(by), np.int64)
@@ -210,10 +217,9 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The slices that have texts to score, compressed."""
-    packer = pa.Codec("zstd", compression_level=5)
     for key, rows, data, offsets in _sliced(batches):
         if pc.any(rows.column(3)).as_py():
-            text = packer.compress(data[offsets[0] : offsets[-1]].tobytes(), asbytes=True)
+            text = _packer().compress(data[offsets[0] : offsets[-1]].tobytes(), asbytes=True)
             yield _row(_TEXTS, key, rows.column(0).to_pylist(), rows.column(3).to_pylist(), np.diff(offsets).tolist(), text)
 
 
@@ -254,7 +260,8 @@ class Level:
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discount: float, steps: int) -> None:
         """From learned n-grams, given once or more with their occurrences."""
-        different = np.unique(contexts)
+        different = np.sort(contexts)
+        different = different[np.diff(different, prepend=-1) > 0]
         self.contexts = EliasFano(different)
         code = np.searchsorted(different, contexts).astype(np.uint64) << np.uint64(_CHILD_BITS) | words
         code, back = np.unique(code, return_inverse=True)
@@ -367,7 +374,7 @@ def _scored(texts: DataFrame, order: int, counts: DataFrame, steps: int = STEPS)
         answers = sorted(answers.to_pylist(), key=lambda r: (r["length"], r["part"]))
         for own in of.to_pylist():
             offsets = np.append(0, np.cumsum(np.array(own["sizes"], np.int64)))
-            data = np.frombuffer(pa.decompress(own["texts"], int(offsets[-1]), "zstd", asbytes=True), np.uint8)
+            data = np.frombuffer(_packer().decompress(own["texts"], int(offsets[-1]), asbytes=True), np.uint8)
             token, text = tokens(data, offsets)
             words, number = np.unique(token, return_inverse=True)
             # Something follows every word but the end, so a word occurs as often as it is a context.
