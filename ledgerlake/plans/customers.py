@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerlake.functions.cleaning import calendar_date
+from ledgerlake.operators.groups import connected_groups
 from ledgerlake.operators.similar import join_similar
 from ledgerlake.plans.cardbank import transaction_type_column
 from ledgerlake.plans.migration import CLEAN_CUSTOMER_SQL, CUSTOMER_COLUMNS, clean_customer, replace_table
@@ -111,6 +112,18 @@ def link_customers(acquired: DataFrame, customers: DataFrame, edits: int = 2) ->
     return pairs.groupBy("MEMBER_NO", "SSN").agg(F.min(F.col("edits") + F.col("more")).alias("distance"))
 
 
+def card_sharing_groups(txn: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers connected through credit cards that they used or held, with their group's least SSN and its
+    numbers of customers and cards. Customers connected with nobody are left out."""
+    used = txn.select(F.col("CUST_SSN").cast("string").alias("SSN"), F.col("CREDIT_CARD_NO").cast("string").alias("card"))
+    held = customers.select(F.col("SSN").cast("string"), F.col("CREDIT_CARD_NO").cast("string").alias("card"))
+    links = used.unionByName(held).where("SSN != '' and card != ''").distinct()
+    members = connected_groups(links, "SSN", "card")
+    groups = members.groupBy("label").agg(F.min("SSN").alias("group_id"), F.count("*").alias("customers")).where("customers > 1")
+    cards = links.join(members, "SSN").select("label", "card").distinct().groupBy("label").agg(F.count("*").alias("cards"))
+    return members.join(groups.join(cards, "label"), "label").select("SSN", "group_id", "customers", "cards")
+
+
 # --- jobs over a folder of tables ---------------------------------------------------
 
 
@@ -134,3 +147,7 @@ def run_enrich_transactions_as_of(spark: SparkSession, base_dir: str, store: str
 
 def run_link_acquired_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return link_customers(read_table(spark, base_dir, ACQUIRED_CUSTOMER), read_table(spark, base_dir, CUSTOMER))
+
+
+def run_card_sharing_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return card_sharing_groups(read_table(spark, base_dir, CREDITCARD), read_table(spark, base_dir, CUSTOMER))

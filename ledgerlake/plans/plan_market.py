@@ -103,6 +103,51 @@ GROUP BY 1, 2, 3
 """
 
 
+def plan_successors(benefits: DataFrame) -> DataFrame:
+    """For each plan that its issuer doesn't offer in the next year any more, the issuer's plan of that year whose
+    covered benefits are most similar (shared benefits by benefits of either), for members who must switch.
+
+    Many plans of an issuer cover the same benefits, so plans are compared once for each different set of them.
+    """
+    issuer = ["StateCode", "IssuerId"]
+    name = F.lower(F.trim("BenefitName"))
+    rows = benefits.where(_filled(*issuer, "PlanId") & F.col("BusinessYear").rlike(r"^[0-9]{4}\z"))
+    covered = F.collect_set(F.when((F.col("IsCovered") == "Covered") & (name != ""), name))
+    plans = rows.groupBy("BusinessYear", *issuer, "PlanId").agg(F.sort_array(covered).alias("covered"))
+    plans = plans.withColumn("next", F.format_string("%04d", F.col("BusinessYear").cast("int") + 1))
+
+    offered = rows.select(F.col("BusinessYear").alias("next"), *issuer, "PlanId").distinct()
+    ended = plans.join(rows.select(F.col("BusinessYear").alias("next")).distinct(), "next", "left_semi").join(offered, ["next", *issuer, "PlanId"], "left_anti")
+    choices = plans.groupBy(F.col("BusinessYear").alias("next"), *issuer, F.col("covered").alias("offers")).agg(F.min("PlanId").alias("SuccessorPlanId"))
+    shared = F.size(F.array_intersect("covered", "offers"))
+    similarity = shared / (F.size("covered") + F.size("offers") - shared)
+    best = (
+        ended.select("next", *issuer, "covered").distinct().join(choices, ["next", *issuer]).where(F.arrays_overlap("covered", "offers"))
+        .groupBy("next", *issuer, "covered").agg(F.min(F.struct((-similarity).alias("order"), "SuccessorPlanId")).alias("best"))
+    )
+    return ended.join(best, ["next", *issuer, "covered"], "left").select(
+        "BusinessYear", *issuer, "PlanId", "best.SuccessorPlanId", F.coalesce(-F.col("best.order"), F.lit(0.0)).alias("similarity")
+    )
+
+
+PLAN_SUCCESSORS_SQL = """
+WITH p AS (
+  SELECT BusinessYear, try_cast(BusinessYear AS INT) AS y, StateCode, IssuerId, PlanId,
+         coalesce(list(DISTINCT lower(trim(BenefitName))) FILTER (IsCovered = 'Covered' AND trim(BenefitName) <> ''), []) AS s
+  FROM benefits_cost_sharing
+  WHERE regexp_full_match(BusinessYear, '[0-9]{4}') AND StateCode <> '' AND IssuerId <> '' AND PlanId <> '' GROUP BY ALL),
+pairs AS (
+  SELECT a.BusinessYear, a.StateCode, a.IssuerId, a.PlanId, b.PlanId AS other, len(list_intersect(a.s, b.s)) AS n, len(a.s) + len(b.s) AS total
+  FROM p a LEFT JOIN p b ON b.y = a.y + 1 AND b.StateCode = a.StateCode AND b.IssuerId = a.IssuerId
+  WHERE a.y + 1 IN (SELECT y FROM p)
+    AND NOT EXISTS (SELECT 1 FROM p c WHERE c.y = a.y + 1 AND c.StateCode = a.StateCode AND c.IssuerId = a.IssuerId AND c.PlanId = a.PlanId))
+SELECT BusinessYear, StateCode, IssuerId, PlanId, CASE WHEN n > 0 THEN other END AS SuccessorPlanId,
+       CASE WHEN n > 0 THEN n / (total - n) ELSE 0 END AS similarity
+FROM pairs QUALIFY row_number() OVER (PARTITION BY BusinessYear, StateCode, IssuerId, PlanId
+                                      ORDER BY CASE WHEN n > 0 THEN n / (total - n) ELSE 0 END DESC, other) = 1
+"""
+
+
 def run_plan_benefit_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan_benefit_coverage_gaps(read_table(spark, base_dir, PLAN_ATTRIBUTES), read_table(spark, base_dir, BENEFITS))
 
@@ -113,3 +158,7 @@ def run_plan_benefit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_plan_choice_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan_choice_by_county(read_table(spark, base_dir, SERVICE_AREA), read_table(spark, base_dir, PLAN_ATTRIBUTES))
+
+
+def run_plan_successors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plan_successors(read_table(spark, base_dir, BENEFITS))

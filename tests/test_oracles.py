@@ -56,6 +56,7 @@ CASES = [
     (feeds.run_audit_feed_fetches, feeds.AUDIT_FEED_FETCHES_SQL),
     (plan_market.run_plan_benefit_coverage_gaps, plan_market.PLAN_BENEFIT_COVERAGE_GAPS_SQL),
     (plan_market.run_plan_benefit_changes, plan_market.PLAN_BENEFIT_CHANGES_SQL),
+    (plan_market.run_plan_successors, plan_market.PLAN_SUCCESSORS_SQL),
     (plan_market.run_plan_choice_by_county, plan_market.PLAN_CHOICE_BY_COUNTY_SQL),
 ]
 
