@@ -147,6 +147,12 @@ def test_language_model_keeps_every_ngram(spark, monkeypatch):
         assert abs(rounded[i] - want[i]) <= (len(words) + 1) * 3 * np.log10(2) / (2 * language_model.STEPS)
 
 
+def test_language_model_without_texts(spark, odd_docs):
+    none = odd_docs.limit(0)
+    model = language_model.learn(odd_docs)
+    assert language_model.score(none, *model).isEmpty() and language_model.score(none, *language_model.learn(none)).isEmpty()
+
+
 def test_trie_level_finds_learned_ngrams_only():
     contexts, words, counts = np.array([5, 5, 9, 5]), np.array([7, 3, 3, 7], np.uint32), np.array([2, 1, 4, 1])
     level = language_model.Level(contexts, words, counts, 0.5, 1 << 20)
