@@ -29,8 +29,8 @@ BATCH_LINES = 10_000
 
 
 class FeedFilesDataSource(DataSource):
-    """Options: ``base_url``, ``files`` (JSON list of names), optional ``load_id``,
-    ``timeout`` (seconds) and ``batch_lines`` (lines per Arrow batch)."""
+    """Options: ``base_url``, ``files`` (JSON list of names, or of pairs of a load id and a name),
+    optional ``load_id``, ``timeout`` (seconds) and ``batch_lines`` (lines per Arrow batch)."""
 
     @classmethod
     def name(cls) -> str:
@@ -52,15 +52,20 @@ class FeedFilesReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "60"))
         self.batch_lines = int(options.get("batch_lines", BATCH_LINES))
 
+    def __getstate__(self):
+        # A task knows its file from its partition; the list of all files stays behind.
+        return {**self.__dict__, "files": None}
+
     def partitions(self):
-        return [InputPartition(name) for name in self.files]
+        named = lambda file: (self.load_id, file, file) if isinstance(file, str) else (*file, "/".join(file))
+        return [InputPartition(named(file)) for file in self.files]
 
     def read(self, partition):
         """Stream one file, yielding Arrow record batches of up to ``batch_lines`` lines."""
         import pyarrow as pa
 
-        name = partition.value
-        url = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(name)}"
+        load_id, name, path = partition.value
+        url = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(path)}"
         schema = pa.schema(
             [("load_id", pa.string()), ("file_name", pa.string()), ("line_no", pa.int64()),
              ("value", pa.binary()), ("fetched_at", pa.timestamp("us", tz="UTC"))]
@@ -70,7 +75,7 @@ class FeedFilesReader(DataSourceReader):
             n = len(lines)
             now = dt.datetime.now(dt.timezone.utc)
             return pa.RecordBatch.from_arrays(
-                [pa.array([self.load_id] * n), pa.array([name] * n), pa.array(range(first, first + n), pa.int64()),
+                [pa.array([load_id] * n), pa.array([name] * n), pa.array(range(first, first + n), pa.int64()),
                  pa.array(lines, pa.binary()), pa.array([now] * n, pa.timestamp("us", tz="UTC"))],
                 schema=schema,
             )
@@ -101,9 +106,12 @@ def register(spark: SparkSession) -> None:
 
 
 def fetch_feed_files(
-    spark: SparkSession, base_url: str, files: list[str], load_id: str | None = None, batch_lines: int = BATCH_LINES
+    spark: SparkSession, base_url: str, files: list[str] | list[tuple[str, str]], load_id: str | None = None, batch_lines: int = BATCH_LINES
 ) -> DataFrame:
-    """Fetch ``files`` under ``base_url`` in parallel (one task per file) as numbered lines."""
+    """Fetch ``files`` under ``base_url`` in parallel (one task per file) as numbered lines.
+
+    Files of many loads are given as pairs of load id and name, and lie in a folder for each load. One
+    scan fetches them all: in a union of scans, each task would report on every scan."""
     register(spark)
     reader = (
         spark.read.format(FeedFilesDataSource.name())

@@ -160,6 +160,19 @@ def test_fetcher_numbers_lines_and_keeps_bytes(spark, tmp_path):
         http_lines.fetch_feed_files(spark, f"file://{served}/", ["missing.csv"]).collect()
 
 
+def test_one_scan_fetches_the_files_of_many_loads(spark, tmp_path):
+    from ledgerlake.sources import http_lines
+
+    # Made-up loads; both hold a file of the same name.
+    for load_id, name, text in [("L 1", "a.csv", b"x\n1\n"), ("L2", "a.csv", b"x\n2\n"), ("L2", "b%20.csv", b"y\n")]:
+        (tmp_path / load_id).mkdir(exist_ok=True)
+        (tmp_path / load_id / name).write_bytes(text)
+    lines = http_lines.fetch_feed_files(spark, f"file://{tmp_path}", [("L 1", "a.csv"), ("L2", "a.csv"), ("L2", "b%20.csv")])
+    assert lines.rdd.getNumPartitions() == 3
+    got = sorted((r["load_id"], r["file_name"], r["line_no"], bytes(r["value"])) for r in lines.collect())
+    assert got == [("L 1", "a.csv", 0, b"x"), ("L 1", "a.csv", 1, b"1"), ("L2", "a.csv", 0, b"x"), ("L2", "a.csv", 1, b"2"), ("L2", "b%20.csv", 0, b"y")]
+
+
 def test_mongo_options_name_the_collection():
     from ledgerlake.sources.collections import mongo_options
 
