@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,12 +59,14 @@ Model = dict[tuple[str, str, bool], Counts]
 def learn_columns(accepted: DataFrame) -> Model:
     """What the columns of ``accepted`` lines (``dataset``, ``columns``, ``fields``) hold. Values seen once count by
     their shape: they show what new values of the column look like."""
-    fields = without_spaces(F.col("fields"))
-    lines = accepted.select("dataset", fold_of(F.array_join(fields, ",")).alias("fold"), F.explode(F.arrays_zip("columns", fields.alias("fields"))).alias("f"))
-    pieces = lines.select("dataset", "fold", F.col("f.columns").alias("name"), F.posexplode(F.split("f.fields", ",", -1)).alias("at", "piece"))
+    lines = accepted.select("dataset", "columns", "fields", fold_of(F.array_join(without_spaces(F.col("fields")), ",")).alias("fold"))
+    lines = lines.select("dataset", "fold", "columns", F.posexplode("fields").alias("column", "field"))
+    cut = F.split(F.replace("field", F.lit(", "), F.lit(",")), ",", -1)
+    pieces = lines.select("dataset", "fold", F.get("columns", "column").alias("name"), F.posexplode(cut).alias("at", "piece"))
     by_fold = [F.count_if(F.col("fold") == i).alias(f"n{i}") for i in range(FOLDS)]
     seen = ["dataset", "name", "later"]
-    values = pieces.groupBy("dataset", "name", (F.col("at") > 0).alias("later"), "piece").agg(*by_fold)
+    # Read several times below, but counted once.
+    values = staged(pieces.groupBy("dataset", "name", (F.col("at") > 0).alias("later"), "piece").agg(*by_fold), "pieces")
     n = sum((F.col(f"n{i}") for i in range(FOLDS)), F.lit(0))
     commonest = Window.partitionBy(*seen, "common").orderBy(n.desc(), "piece")
     ranked = values.where(n > 1).withColumn("common", F.lit(True)).withColumn("rank", F.row_number().over(commonest))
@@ -81,41 +84,66 @@ def learn_columns(accepted: DataFrame) -> Model:
     return model
 
 
-def _log_chance(counts: Counts | None, piece: str, form: str, fold: int) -> float:
-    """Log-likelihood of a piece in a column, from what was learned outside ``fold``."""
-    if counts is None:
+class Seen(NamedTuple):
+    """A column's counts outside one fold."""
+
+    values: dict[str, int]
+    shapes: dict[str, int]
+    total: int
+
+
+class Known(NamedTuple):
+    """What is known about a column outside one fold: pieces that begin a field, those after a comma, and the
+    log-likelihoods that a field goes on after a piece and that it ends."""
+
+    first: Seen | None
+    later: Seen | None
+    on: float
+    end: float
+
+
+def outside(counts: Counts | None, fold: int) -> Seen | None:
+    rest = lambda own: sum(own) - own[fold]
+    return counts and Seen({v: rest(n) for v, n in counts.values.items()}, {s: rest(n) for s, n in counts.shapes.items()}, rest(counts.total))
+
+
+def known_column(model: Model, dataset: str, name: str, fold: int) -> Known:
+    first, later = (outside(model.get((dataset, name, after)), fold) for after in (False, True))
+    n, more = (seen.total if seen else 0 for seen in (first, later))
+    return Known(first, later, math.log(more / (n + more)) if more else -math.inf, math.log((n or 1) / (n + more or 1)))
+
+
+def _log_chance(seen: Seen | None, piece: str, form: str) -> float:
+    """Log-likelihood of a piece in a column."""
+    if seen is None:
         return -math.inf
-    rest = lambda own: sum(own) - own[fold] if own else 0
     # A known value is at least as likely as a new one of its shape.
-    seen = rest(counts.values.get(piece)) + rest(counts.shapes.get(form))
-    return math.log((seen + 1e-3) / (rest(counts.total) + 1))
+    return math.log((seen.values.get(piece, 0) + seen.shapes.get(form, 0) + 1e-3) / (seen.total + 1))
 
 
-def divide(pieces: list[str], forms: list[str], dataset: str, columns: list[str], fold: int, model: Model) -> list[str] | None:
+def divide(pieces: list[str], forms: list[str], columns: list[Known]) -> list[str] | None:
     """The pieces joined to one field for each column, or None if that isn't clear."""
-    if len(pieces) < len(columns):
+    spare = len(pieces) - len(columns)
+    if spare < 0:
         return None
     # The two most likely ways to divide the pieces so far, by the column that holds the last one: their
     # log-likelihood and where fields begin, linked from the last to the first.
     best: list[list[tuple]] = [[] for _ in columns]
-    known = [[model.get((dataset, name, later)) for later in (False, True)] for name in columns]
-    goes_on = []
-    for first, later in known:
-        n, more = (sum(c.total) - c.total[fold] if c else 0 for c in (first, later))
-        goes_on.append((math.log(more / (n + more)) if more else -math.inf, math.log((n or 1) / (n + more or 1))))
     for i, (whole, form) in enumerate(zip(pieces, forms)):
         piece = whole.split(",", 1)[0]  # a field that kept its quotes is known by its beginning
-        now: list[list[tuple]] = []
-        for j, (first, later) in enumerate(known):
-            ways = []
-            begin = _log_chance(first, piece, form, fold)
-            if begin > UNFIT and (best[j - 1] if j else i == 0):
-                ways += [(chance + goes_on[j - 1][1] + begin, (i, starts)) for chance, starts in best[j - 1]] if j else [(begin, (0, None))]
-            if best[j] and goes_on[j][0] > -math.inf:
-                after = _log_chance(later, piece.lstrip(" "), form.lstrip(" "), fold)
+        now: list[list[tuple]] = [[] for _ in columns]
+        # Every column takes at least one piece, which leaves few columns for this one.
+        for j in range(max(0, i - spare), min(i + 1, len(columns))):
+            column, ways = columns[j], []
+            if best[j - 1] if j else i == 0:
+                begin = _log_chance(column.first, piece, form)
+                if begin > UNFIT:
+                    ways += [(chance + columns[j - 1].end + begin, (i, starts)) for chance, starts in best[j - 1]] if j else [(begin, (0, None))]
+            if best[j] and column.on > -math.inf:
+                after = _log_chance(column.later, piece.lstrip(" "), form.lstrip(" "))
                 if after > UNFIT:
-                    ways += [(chance + goes_on[j][0] + after, starts) for chance, starts in best[j]]
-            now.append(sorted(ways, key=lambda w: -w[0])[:2])
+                    ways += [(chance + column.on + after, starts) for chance, starts in best[j]]
+            now[j] = sorted(ways, key=lambda w: -w[0])[:2]
         best = now
     if not best[-1] or (len(best[-1]) > 1 and best[-1][0][0] - best[-1][1][0] < MARGIN):
         return None
@@ -134,8 +162,10 @@ def recover_fields(lines: DataFrame, model: Model) -> DataFrame:
     names = lines.columns
 
     def divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = cache(lambda dataset, name, fold: known_column(model, dataset, name, fold))
         for batch in batches:
-            fields = [divide(*row, model) for row in zip(*(batch.column(c).to_pylist() for c in ("pieces", "forms", "dataset", "columns", "fold")))]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("pieces", "forms", "dataset", "columns", "fold")))
+            fields = [divide(pieces, forms, [known(dataset, name, fold) for name in columns]) for pieces, forms, dataset, columns, fold in rows]
             yield pa.RecordBatch.from_arrays([*batch.select(names).columns, pa.array(fields, pa.list_(pa.string()))], names=[*names, "fields"])
 
     asked = lines.select("*", F.transform("pieces", lambda p: shape(F.substring_index(p, ",", 1))).alias("forms"), fold_of(F.array_join("pieces", ",")).alias("fold"))

@@ -1,6 +1,7 @@
 """Lines that lost their quotes are repaired or left alone. All lines are made up for the test."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -27,6 +28,19 @@ def test_own_rejects_are_repaired_in_place(spark, tmp_path):
     assert overwide.recover_rejects(spark, str(tmp_path)).count() == 0
 
 
+def test_pieces_are_tried_in_few_columns(monkeypatch):
+    tried, chance = [], overwide._log_chance
+    monkeypatch.setattr(overwide, "_log_chance", lambda *asked: tried.append(asked) or chance(*asked))
+    seen = lambda value: overwide.Seen({value: 99}, {}, 99)
+    columns = [overwide.Known(seen(f"v{i}"), None, -math.inf, 0.0) for i in range(60)]
+    columns[30] = overwide.Known(seen("v30"), seen("more"), math.log(0.5), math.log(0.5))
+    fields = [f"v{i}" for i in range(60)]
+    fields[30] = "v30,more"
+    pieces = ",".join(fields).split(",")
+    assert overwide.divide(pieces, ["a"] * 61, columns) == fields
+    assert len(tried) <= 4 * len(pieces)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_lines_without_quotes_come_out_as_before(spark, data_dir, folder):
     parsed = feeds.parse_feed(read_table(spark, f"{data_dir}/{folder}", "feed_lines"))[1].where("reason is null and delimiter = ','")
