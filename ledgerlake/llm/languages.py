@@ -104,11 +104,9 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     names = np.array([*prototypes, UNDETERMINED], object)
     matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS, np.float32)])
 
-    @F.pandas_udf("lang string, score double")
-    def nearest(texts):
-        import pandas as pd
-
-        data, offsets = flat_text(pa.array(texts, pa.large_string(), from_pandas=True))
+    @F.arrow_udf("lang string, score double")
+    def nearest(texts: pa.Array) -> pa.Array:
+        data, offsets = flat_text(texts)
         best, scores = [], []
         for first, last in slices(offsets):
             vectors = _vectors().bundles(data, offsets[first : last + 1])
@@ -116,7 +114,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
             pick = np.where(vectors.any(axis=1) & (len(names) > 1), cosines[:, : max(1, len(names) - 1)].argmax(axis=1), len(names) - 1)
             best.append(names[pick])
             scores.append(np.clip(cosines[np.arange(len(pick)), pick], 0, 1))
-        return pd.DataFrame({"lang": np.concatenate(best) if best else [], "score": np.concatenate(scores).astype(float) if scores else []})
+        found = [pa.array(np.concatenate(best) if best else [], pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())]
+        return pa.StructArray.from_arrays(found, ["lang", "score"])
 
     # Not to be repeated for each use of its result, as Spark does with what it takes for cheap.
     found = docs.select("*", nearest.asNondeterministic()(F.col(text)).alias("_found"))

@@ -23,6 +23,8 @@ from ledgerlake.llm.words import LETTERS_DIGITS, hash_words, mix
 
 COORDINATES = 1 << 20
 STEM = 5
+# Bytes of text worked on at once: their features take some forty times as much memory.
+SLICE = 1 << 20
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ class Model:
         dense = np.zeros(COORDINATES, np.float32)
         dense[self.at] = self.weight
         out = []
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, SLICE):
             at, text = features(data, offsets[first : last + 1])
             kept = dense[at] != 0
             pairs = np.unique(text[kept] * COORDINATES + at[kept])
@@ -93,19 +95,26 @@ class Model:
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def examples(batches: Iterator[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """(coordinates, bounds, labels) for each slice of the texts: text i of a slice has the distinct
+    ``coordinates[bounds[i]:bounds[i + 1]]``."""
+    seen = []
+    for batch in batches:
+        data, offsets = flat_text(batch.column(0))
+        labels = batch.column(1).to_pylist()
+        for first, last in slices(offsets, SLICE):
+            found = [np.unique(np.append(features(data, offsets[i : i + 2])[0], 0)).astype(np.int32) for i in range(first, last)]
+            seen.append((np.concatenate(found), np.cumsum([0, *map(len, found)]), labels[first:last]))
+    return seen
+
+
 def train(labelled: DataFrame, settings: Settings = Settings()) -> Model:
     """Learn from rows (``key``, ``text``, ``label`` 0 or 1), of which at most about ``max_rows``
     are expected. They are learned one after the other, in an order drawn from their keys. Without rows every text scores 0.5."""
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = FollowTheLeader(settings)
-        # The texts' coordinates lie behind one another in one array for each batch.
-        seen: list[tuple[np.ndarray, np.ndarray, list[int]]] = []
-        for batch in batches:
-            data, offsets = flat_text(batch.column(0))
-            found = [np.unique(np.append(features(data, offsets[i : i + 2])[0], 0)).astype(np.int32) for i in range(len(offsets) - 1)]
-            if found:
-                seen.append((np.concatenate(found), np.cumsum([0, *map(len, found)]), batch.column(1).to_pylist()))
+        seen = examples(batches)
         for _ in range(settings.passes):
             for coordinates, bounds, labels in seen:
                 for i, label in enumerate(labels):
@@ -140,11 +149,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     read; an empty or NULL text gets the score of a text without features."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(shared.value.scores(*flat_text(pa.array(texts, pa.large_string(), from_pandas=True))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(*flat_text(texts)), pa.float64())
 
     return docs.withColumn("score", score.asNondeterministic()("text"))
 

@@ -11,6 +11,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -105,6 +106,18 @@ def test_short_items_are_found_as_words(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, items).collect()} == {(1, 7), (1, 8), (3, 7)}
 
 
+def test_toxicity_needs_little_memory_for_many_texts():
+    # Made-up words, 4 MB in all.
+    texts = pa.array([" ".join(f"w{(i * j) % 9973}" for j in range(700)) for i in range(1000)])
+    model = toxicity.Model(np.arange(1, 1000), np.ones(999))
+    batch = pa.RecordBatch.from_arrays([texts, pa.array([0, 1] * 500)], names=["text", "label"])
+    for work, most in ((lambda: model.scores(*toxicity.flat_text(texts)), 64e6), (lambda: toxicity.examples([batch]), 20e6)):
+        tracemalloc.start()
+        work()
+        assert tracemalloc.get_traced_memory()[1] < most
+        tracemalloc.stop()
+
+
 def test_language_model_counts_and_improves(spark, odd_docs):
     texts = ["a b a c", "A b", None, "zz"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
